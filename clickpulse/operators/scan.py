@@ -97,11 +97,11 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     Rows of a key are bucketed on the first order column; inside a bucket a bounded
     window frame gives the previous rows, and the first rows of a bucket take the tail
     of the key's earlier buckets (the last ``k`` rows of the previous ``k`` non-empty
-    buckets, which always hold enough rows).
+    buckets, which always hold enough rows). Null values are kept as null elements.
     """
     keys = list(keys)
     order = [F.col(c) for c in order_cols]
-    d = df.withColumn(_BUCKET, F.floor(F.col(order_cols[0]) / F.lit(width))).withColumn("_scan_v", value)
+    d = df.withColumn(_BUCKET, F.floor(F.col(order_cols[0]) / F.lit(width))).withColumn("_scan_v", F.struct(value.alias("v")))
     part = keys + [_BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
     win = (
@@ -119,5 +119,6 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     merged = F.concat(F.coalesce("_scan_carry", F.array()), "_scan_prev")
     return joined.select(
         *[c for c in df.columns],
-        F.slice(merged, F.greatest(F.size(merged) - k + 1, F.lit(1)), k).alias(name),
+        F.transform(F.slice(merged, F.greatest(F.size(merged) - k + 1, F.lit(1)), k),
+                    lambda s: s["v"]).alias(name),
     )
