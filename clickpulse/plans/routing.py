@@ -12,7 +12,7 @@ from clickpulse.functions.lateral import register_split_parts
 from clickpulse.functions.task_map import map_with_setup
 from clickpulse.functions.text import trim_ws
 from clickpulse.plans.common import sql_trim
-from clickpulse.plans.feeds import click_log_ingest
+from clickpulse.plans.feeds import CLICK_LOG_INGEST_SQL, click_log_ingest
 from clickpulse.sources import tables
 
 COLS = ("seq", "user_name", "url", "ts_ms")
@@ -186,3 +186,18 @@ def map_with_task_setup(spark: SparkSession, base_dir: str) -> DataFrame:
     return map_with_setup(tables.page_clicks(spark, base_dir, "seq", "ts_ms"), to_event_time,
                           "seq long, ts_ms long, task_index int",
                           setup=lambda index: {"task": index}, teardown=lambda resource: None)
+
+
+UNION_CLICK_STREAMS_SQL = f"""
+SELECT 'log' AS source, seq AS id, user_name, url, ts_ms FROM page_clicks
+UNION ALL SELECT 'feed', line_id, user_name, url, ts_ms FROM ({CLICK_LOG_INGEST_SQL})
+"""
+
+URL_SPLIT_LATERAL_SQL = """
+WITH t AS (SELECT seq, url, regexp_replace(url, '\\?+$', '') AS s FROM page_clicks WHERE url IS NOT NULL),
+a AS (SELECT seq, url, CASE WHEN url = '' THEN [''] WHEN s = '' THEN [] ELSE string_split(s, '?') END AS parts FROM t),
+e AS (SELECT seq, url, parts, unnest(generate_series(1, len(parts))) AS i FROM a WHERE len(parts) > 0)
+SELECT seq, url, CAST(i - 1 AS INTEGER) AS pos, parts[i] AS word,
+       CAST(length(parts[i]) + length(regexp_replace(parts[i], '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) AS INTEGER) AS len
+FROM e
+"""
