@@ -26,16 +26,21 @@ _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _BUCKET = "_scan_bucket"
 
 
-def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-    """Width of order-column buckets holding about ``rows_per_bucket`` rows on average.
+def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 min_buckets: int | None = None) -> int:
+    """Width of order-column buckets holding at most about ``rows_per_bucket`` rows on average.
 
-    Runs one small aggregate (min, max, count of one column).
+    There are at least ``min_buckets`` buckets (default: four per core of the cluster),
+    so a scan over the whole input still spreads over every core. Runs one small
+    aggregate (min, max, count of one column).
     """
     row = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
     lo, hi, n = row[0], row[1], row[2]
     if not n:
         return 1
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
+    if min_buckets is None:
+        min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
+    buckets = max(min_buckets, math.ceil(n / max(1, rows_per_bucket)))
     return max(1, math.ceil((hi - lo + 1) / buckets))
 
 
@@ -66,28 +71,37 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     max, min. With ``inclusive`` the current row counts; otherwise only earlier rows do
     (null, or 0 for count, when there are none). ``width`` buckets the first order column
     (see :func:`bucket_width`); ``keys`` may be empty for a scan over the whole input.
+
+    The input is shuffled once, on (keys, bucket). The window over each (key, bucket)
+    gives the in-bucket running values; its last row per bucket is the bucket total, so
+    the totals need no second pass over the input. Totals are scanned per key (one row
+    per key and bucket) and joined back to the windowed rows, which are already
+    partitioned on the join key.
     """
     keys = list(keys)
     order = [F.col(c) for c in order_cols]
     d = df.withColumn(_BUCKET, F.floor(F.col(order_cols[0]) / F.lit(width)))
     part = keys + [_BUCKET]
-
-    # Per (key, bucket) totals, partially aggregated before the shuffle.
-    totals = d.groupBy(*part).agg(*[_AGG[k](e).alias(f"_t_{n}") for n, (k, e) in aggs.items()])
+    w = Window.partitionBy(*part).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    in_bucket = [_AGG[k](e).over(upto).alias(f"_i_{n}") for n, (k, e) in aggs.items()]
+    if not inclusive:
+        in_bucket += [_AGG[k](e).over(before).alias(f"_x_{n}") for n, (k, e) in aggs.items()]
+    win = d.select("*", *in_bucket, F.lead(F.lit(1)).over(w).isNull().alias("_scan_last"))
+
+    totals = win.where("_scan_last").select(*part, *[F.col(f"_i_{n}").alias(f"_t_{n}") for n in aggs])
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*part, *[
         (F.sum if k == "count" else _AGG[k])(F.col(f"_t_{n}")).over(earlier).alias(f"_c_{n}")
         for n, (k, _) in aggs.items()
     ])
-
-    within = Window.partitionBy(*part).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, 0 if inclusive else -1)
-    joined = _join_on(d, carry, part, [f"_c_{n}" for n in aggs])
-    out = joined.select(
-        *[c for c in d.columns if c != _BUCKET],
-        *[_combine(k, F.col(f"_c_{n}"), _AGG[k](e).over(within)).alias(n) for n, (k, e) in aggs.items()],
+    joined = _join_on(win, carry, part, [f"_c_{n}" for n in aggs])
+    src = "_i_" if inclusive else "_x_"
+    return joined.select(
+        *[c for c in df.columns],
+        *[_combine(k, F.col(f"_c_{n}"), F.col(f"{src}{n}")).alias(n) for n, (k, _) in aggs.items()],
     )
-    return out
 
 
 def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],

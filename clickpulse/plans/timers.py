@@ -49,40 +49,88 @@ UNION ALL SELECT DISTINCT 'followup', user_name, at_ms + 10000, CAST(NULL AS BIG
 
 
 def _periodic_reports(pdf: pd.DataFrame, period_ms: int) -> pd.DataFrame:
-    """Reports of one user from their (ts_ms, n) click counts, sorted by ts_ms.
-
-    The first click schedules a report at ts + period; a report at T counts clicks with
-    ts <= T; the next schedule comes from the first click after T. Each step is a binary
-    search, so a user costs O(reports * log(distinct times)).
+    """Reports of one user from all their (ts_ms, n) click counts."""
+    out = _chain(pdf.sort_values("ts_ms")["ts_ms"].to_numpy(np.int64),
+                 pdf.sort_values("ts_ms")["n"].to_numpy(np.int64), 0, period_ms, complete=True)[0]
+    user = pdf["user_name"].iloc[0] if len(pdf) else None
+    return pd.DataFrame({"user_name": user, "report_ts_ms": np.asarray([t for t, _ in out], dtype=np.int64),
+                         "cnt": np.asarray([c for _, c in out], dtype=np.int64)})
+
+
+def _chain(times: np.ndarray, counts: np.ndarray, base: int, period_ms: int, complete: bool):
+    """Follow the report chain over one user's sorted click times.
+
+    The first pending click schedules a report at its time + period; the report counts
+    ``base`` plus the clicks up to it; the next schedule starts at the first click after
+    it. Returns the reports and the index of the first click not yet resolved: a report
+    whose time reaches past the last known click waits for more rows unless the user is
+    ``complete``.
     """
-    pdf = pdf.sort_values("ts_ms")
-    times = pdf["ts_ms"].to_numpy(dtype=np.int64)
-    cum = np.cumsum(pdf["n"].to_numpy(dtype=np.int64))
-    out_t, out_c = [], []
-    i = 0
+    cum = np.cumsum(counts)
+    out, i = [], 0
     while i < len(times):
         report = times[i] + period_ms
         j = int(np.searchsorted(times, report, side="right"))
-        out_t.append(report)
-        out_c.append(cum[j - 1])
+        if j == len(times) and not complete:
+            break
+        out.append((int(report), int(base + cum[j - 1])))
         i = j
-    return pd.DataFrame({"user_name": pdf["user_name"].iloc[0] if len(pdf) else None,
-                         "report_ts_ms": np.asarray(out_t, dtype=np.int64),
-                         "cnt": np.asarray(out_c, dtype=np.int64)})
+    return out, i
+
+
+def _periodic_scan(batches, period_ms: int):
+    """Reports over rows sorted by (user, ts_ms), streamed batch by batch.
+
+    Only the unresolved tail of the current user is carried between batches -- the
+    clicks since its last report -- so memory stays bounded however many clicks a user has.
+    """
+    tail = None   # unresolved rows of the user that ended the previous batch
+    base = 0      # clicks of that user already counted in emitted reports
+
+    def emit(user, reports):
+        return pd.DataFrame({"user_name": [user] * len(reports),
+                             "report_ts_ms": np.asarray([t for t, _ in reports], dtype=np.int64),
+                             "cnt": np.asarray([c for _, c in reports], dtype=np.int64)})
+
+    for batch in batches:
+        if tail is not None:
+            batch = pd.concat([tail, batch], ignore_index=True)
+        users = batch["user_name"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, users[1:] != users[:-1]])
+        ends = np.r_[starts[1:], len(batch)]
+        t_all = batch["ts_ms"].to_numpy(np.int64)
+        n_all = batch["n"].to_numpy(np.int64)
+        frames = []
+        for k, (a, b) in enumerate(zip(starts, ends)):
+            last = k == len(starts) - 1
+            user_base = base if (k == 0 and tail is not None) else 0
+            reports, i = _chain(t_all[a:b], n_all[a:b], user_base, period_ms, complete=not last)
+            if reports:
+                frames.append(emit(users[a], reports))
+            if last:
+                base = user_base + int(n_all[a:a + i].sum())
+                tail = batch.iloc[a + i:b].reset_index(drop=True)
+        if frames:
+            yield pd.concat(frames, ignore_index=True)
+    if tail is not None and len(tail):
+        reports, _ = _chain(tail["ts_ms"].to_numpy(np.int64), tail["n"].to_numpy(np.int64), base, period_ms, True)
+        if reports:
+            yield emit(tail["user_name"].iloc[0], reports)
 
 
 def periodic_user_pv(spark: SparkSession, base_dir: str, period_ms: int = FOLLOWUP_MS) -> DataFrame:
     """Per user, lifetime click counts reported ``period_ms`` after a click that finds no
     report pending.
 
-    The report chain is sequential per user, so it runs in ``applyInPandas``; clicks are
-    first counted per (user, millisecond), so a user's group holds one row per distinct
-    click time, not one per click.
+    The report chain is sequential per user. Clicks are counted per (user, millisecond),
+    laid out by user and sorted by time, and each task walks its users in one streaming
+    pass (``mapInPandas``) carrying only the unresolved clicks of the current user.
     """
     per_ms = clicks(spark, base_dir, with_ts=False).groupBy("user_name", "ts_ms").agg(
         F.count(F.lit(1)).alias("n"))
-    return per_ms.groupBy("user_name").applyInPandas(
-        lambda pdf: _periodic_reports(pdf, period_ms), "user_name string, report_ts_ms long, cnt long")
+    laid_out = per_ms.repartition("user_name").sortWithinPartitions("user_name", "ts_ms")
+    return laid_out.mapInPandas(lambda it: _periodic_scan(it, period_ms),
+                                "user_name string, report_ts_ms long, cnt long")
 
 
 PERIODIC_USER_PV_SQL = f"""

@@ -235,3 +235,17 @@ def test_window_reduce_sums_ones(spark):
         .withColumn("ts", event_time("ts_ms"))
     got = windows.window_reduce_sum(df, ["user_name"], "5 seconds", F.lit(1)).first()
     assert got.total == 3
+
+
+def test_periodic_reports_across_small_batches(spark):
+    import os
+    from clickpulse.plans import timers
+    from conftest import data_root
+    tables_dir = os.path.join(data_root(), "odd")
+    expected = timers.periodic_user_pv(spark, tables_dir).collect()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = timers.periodic_user_pv(spark, tables_dir).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(got) == sorted(expected) and len(got) > 1000
