@@ -284,3 +284,203 @@ def user_count_changelog(clicks: DataFrame, path: str, checkpoint: str,
         _changelog, "seq long, op string, user_name string, cnt long", "count long", "append",
         GroupStateTimeout.NoTimeout)
     return _start(out, "parquet", path, checkpoint, trigger=trigger)
+
+
+def interval_join_stream(orders: DataFrame, clicks: DataFrame, path: str, checkpoint: str,
+                         lower_ms: int = -5000, upper_ms: int = 10000, delay: str = "10 seconds",
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Pair each order with the buyer's clicks in ``[order + lower, order + upper]``.
+
+    Both inputs carry event-time watermarks and the join has a time-range condition, so
+    Spark evicts join state once no future row can match it.
+    """
+    o = (orders.select("order_id", "user_name", F.col("ts_ms").alias("order_ts_ms"))
+         .withColumn("order_ts", F.timestamp_millis("order_ts_ms")).withWatermark("order_ts", delay).alias("o"))
+    c = (clean_clicks(clicks).select(F.col("seq").alias("click_seq"), F.col("user_name").alias("c_user"), "url",
+                                     F.col("ts_ms").alias("click_ts_ms"))
+         .withColumn("click_ts", F.timestamp_millis("click_ts_ms")).withWatermark("click_ts", delay))
+    cond = ((F.col("user_name") == F.col("c_user"))
+            & (F.col("click_ts") >= F.col("order_ts") + F.expr(f"INTERVAL {lower_ms} MILLISECONDS"))
+            & (F.col("click_ts") <= F.col("order_ts") + F.expr(f"INTERVAL {upper_ms} MILLISECONDS")))
+    out = o.join(c, cond, "inner").select("order_id", "user_name", "order_ts_ms", "click_seq", "url", "click_ts_ms")
+    return _start(out, "parquet", path, checkpoint, trigger=trigger)
+
+
+def full_history_join_stream(orders: DataFrame, clicks: DataFrame, path: str, checkpoint: str,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Pair every order with every click of the same user, whichever arrives first.
+
+    With no watermark the join keeps both sides' history for all time (state grows with
+    the input); add watermarks and a time condition to bound it.
+    """
+    o = orders.select("order_id", "user_name", F.col("ts_ms").alias("order_ts_ms"))
+    c = clean_clicks(clicks).select(F.col("seq").alias("click_seq"), F.col("user_name").alias("c_user"),
+                                    F.col("ts_ms").alias("click_ts_ms"))
+    out = o.join(c, F.col("user_name") == F.col("c_user"), "inner").drop("c_user")
+    return _start(out, "parquet", path, checkpoint, trigger=trigger)
+
+
+def _followup_timers(period_ms: int):
+    """Per user: emit arrivals at once and keep pending follow-up times in state; the
+    group's event-time timeout is the earliest pending time, and follow-ups at or below
+    the watermark are emitted (each distinct time once)."""
+    import json
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user = key[0]
+        pending = set(json.loads(state.get[0])) if state.exists else set()
+        rows = []
+        for pdf in pdfs:
+            for seq, ts in zip(pdf["seq"], pdf["ts_ms"]):
+                rows.append(("arrival", user, int(ts), int(seq)))
+                pending.add(int(ts) + period_ms)
+        wm = state.getCurrentWatermarkMs()
+        due = sorted(t for t in pending if t <= wm)
+        rows += [("followup", user, t, None) for t in due]
+        pending -= set(due)
+        if pending:
+            state.update((json.dumps(sorted(pending)),))
+            state.setTimeoutTimestamp(max(min(pending), wm + 1))
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame(rows, columns=["kind", "user_name", "ts_ms", "seq"]).astype({"seq": "Int64"})
+
+    return fn
+
+
+def event_time_followups_stream(clicks: DataFrame, path: str, checkpoint: str, after_ms: int = 10_000,
+                                delay: str = "2 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Arrival records at once, and per user and instant one follow-up ``after_ms`` later,
+    fired by keyed event-time timers when the watermark passes it."""
+    ev = click_events(clicks, delay).select("seq", "user_name", "ts_ms", "ts")
+    out = ev.groupBy("user_name").applyInPandasWithState(
+        _followup_timers(after_ms), "kind string, user_name string, ts_ms long, seq long", "pending string",
+        "append", GroupStateTimeout.EventTimeTimeout)
+    return _start(out, "parquet", path, checkpoint, trigger=trigger)
+
+
+def _periodic_state(period_ms: int):
+    """Per user: buffered clicks, lifetime count and the pending report time live in
+    state (surviving restarts). Clicks are taken in time order once the watermark has
+    passed them; a report at T is emitted when the first later click arrives or the
+    watermark passes T."""
+    import json
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user = key[0]
+        if state.exists:
+            buf_json, count, pending = state.get
+            buffer = json.loads(buf_json)
+        else:
+            buffer, count, pending = [], 0, None
+        for pdf in pdfs:
+            buffer += [int(t) for t in pdf["ts_ms"]]
+        wm = state.getCurrentWatermarkMs()
+        buffer.sort()
+        ready = [t for t in buffer if t <= wm]
+        buffer = [t for t in buffer if t > wm]
+        reports = []
+        for t in ready:
+            if pending is not None and t > pending:
+                reports.append((user, pending, count))
+                pending = None
+            if pending is None:
+                pending = t + period_ms
+            count += 1
+        if pending is not None and pending <= wm and not any(t <= pending for t in buffer):
+            reports.append((user, pending, count))
+            pending = None
+        wake = [x for x in ([pending] if pending is not None else []) + buffer[:1]]
+        if wake:
+            state.update((json.dumps(buffer), count, pending))
+            state.setTimeoutTimestamp(max(min(wake), wm + 1))
+        else:
+            state.update((json.dumps(buffer), count, None))
+        yield pd.DataFrame(reports, columns=["user_name", "report_ts_ms", "cnt"])
+
+    return fn
+
+
+def periodic_user_pv_stream(clicks: DataFrame, path: str, checkpoint: str, period_ms: int = 10_000,
+                            delay: str = "2 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Per user, lifetime click counts reported ``period_ms`` after a click that finds no
+    report pending; count, pending timer and unsettled clicks are keyed state."""
+    ev = click_events(clicks, delay).select("user_name", "ts_ms", "ts")
+    out = ev.groupBy("user_name").applyInPandasWithState(
+        _periodic_state(period_ms), "user_name string, report_ts_ms long, cnt long",
+        "buffer string, count long, pending long", "append", GroupStateTimeout.EventTimeTimeout)
+    return _start(out, "parquet", path, checkpoint, trigger=trigger)
+
+
+def late_window_updates_stream(clicks: DataFrame, table_path: str, checkpoint: str,
+                               delay: str = "2 seconds", lateness: str = "1 minute",
+                               trigger: dict | None = None) -> StreamingQuery:
+    """Per-url 10 s window counts in ``update`` mode: a window's count is re-emitted when
+    late clicks within the allowed lateness change it. Each micro-batch's updates are
+    upserted into a merge-on-read table (keyed by url and window, the newest batch wins);
+    :func:`read_window_updates` gives the current counts."""
+    ev = clicks.withColumn("ts", F.timestamp_millis("ts_ms"))
+    ev = clean_clicks(ev).withWatermark("ts", _add_durations(delay, lateness))
+    counts = ev.groupBy(F.window("ts", "10 seconds").alias("w"), "url").agg(F.count(F.lit(1)).alias("cnt")) \
+        .select("url", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+            .parquet(f"{table_path}/batch_id={batch_id}")
+
+    w = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(**trigger) if trigger else w).start()
+
+
+def read_window_updates(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current per-url window counts: the latest update of each (url, window)."""
+    t = spark.read.parquet(table_path)
+    return t.groupBy("url", "window_start", "window_end").agg(F.max(F.struct("batch_id", "cnt")).alias("_m")) \
+        .select("url", "window_start", "window_end", F.col("_m.cnt").alias("cnt"))
+
+
+def _add_durations(a: str, b: str) -> str:
+    def ms(text: str) -> int:
+        n, unit = text.split()
+        scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
+        return int(float(n) * scale[unit.rstrip("s")])
+    return f"{ms(a) + ms(b)} milliseconds"
+
+
+def write_route_outputs(routed: DataFrame, route_col: str, path: str, checkpoint: str | None = None):
+    """Write each route (or branch, or lateness class) to its own folder in one pass over the
+    input: ``path/<route_col>=<value>``. Works for batch and streaming DataFrames."""
+    if routed.isStreaming:
+        return _start(routed, "parquet", path, checkpoint, partition_by=[route_col])
+    routed.write.mode("append").partitionBy(route_col).parquet(path)
+    return None
+
+
+def apply_changelog(feed: DataFrame, table_path: str, checkpoint: str, key: str = "user_name",
+                    order: str = "seq", trigger: dict | None = None) -> StreamingQuery:
+    """A sink applying an insert/retract/update feed to a table keyed by ``key``.
+
+    Each batch stores, per key, its last +I/+U row under its batch id (replays replace
+    it); -U rows only retract and carry no new value. :func:`read_changelog_table` folds
+    the batches: the row with the largest ``order`` per key.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upserts = batch.where(F.col("op").isin("+I", "+U"))
+        latest = upserts.groupBy(key).agg(F.max(F.struct(order, "cnt")).alias("_m")) \
+            .select(key, F.col(f"_m.{order}").alias(order), F.col("_m.cnt").alias("cnt"))
+        latest.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+
+    w = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(**trigger) if trigger else w).start()
+
+
+def read_changelog_table(spark: SparkSession, table_path: str, key: str = "user_name", order: str = "seq") -> DataFrame:
+    t = spark.read.parquet(table_path)
+    return t.groupBy(key).agg(F.max(F.struct(order, "cnt")).alias("_m")).select(key, F.col("_m.cnt").alias("cnt"))
+
+
+def sql_over_view(df: DataFrame, view: str, sql: str, **args) -> DataFrame:
+    """Register ``df`` (batch or stream) as ``view`` and run caller-given SQL over it; over a
+    stream the result is itself a stream, usable as a new view."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql, args=args or None)

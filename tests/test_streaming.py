@@ -150,3 +150,75 @@ def test_reconcile_stream_outcomes(spark, tables_dir, scratch_dir):
     batch = reconcile(a, p, "order_id", 5000)
     assert got.count() == batch.count()
     assert got.select(batch.columns).exceptAll(batch).count() == 0
+
+
+def test_timer_jobs_equal_batch(spark, tables_dir, scratch_dir):
+    from clickpulse.plans import timers
+    src = split_table(f"{tables_dir}/page_clicks.parquet", f"{scratch_dir}/clicks", "seq", 3, _far_future_click())
+    run(jobs.event_time_followups_stream(jobs.read_stream(spark, src, jobs.CLICK_SCHEMA, 1), f"{scratch_dir}/fu",
+                                         f"{scratch_dir}/ck1", delay="12 hours", trigger=AVAILABLE_NOW))
+    got = spark.read.parquet(f"{scratch_dir}/fu").where("user_name <> 'closer'")
+    batch = timers.event_time_followups(spark, tables_dir)
+    assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
+
+    run(jobs.periodic_user_pv_stream(jobs.read_stream(spark, src, jobs.CLICK_SCHEMA, 1), f"{scratch_dir}/pv",
+                                     f"{scratch_dir}/ck2", delay="12 hours", trigger=AVAILABLE_NOW))
+    got = spark.read.parquet(f"{scratch_dir}/pv").where("user_name <> 'closer'")
+    batch = timers.periodic_user_pv(spark, tables_dir)
+    assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
+
+
+def test_stream_joins_equal_batch(spark, tables_dir, scratch_dir):
+    from clickpulse.plans import joins as join_jobs
+    clicks = split_table(f"{tables_dir}/page_clicks.parquet", f"{scratch_dir}/clicks", "seq", 2, _far_future_click())
+    orders = split_table(f"{tables_dir}/shop_orders.parquet", f"{scratch_dir}/orders", "ts_ms", 2)
+    order_schema = "order_id string, user_name string, ts_ms long"
+    run(jobs.interval_join_stream(jobs.read_stream(spark, orders, order_schema), jobs.read_stream(spark, clicks, jobs.CLICK_SCHEMA),
+                                  f"{scratch_dir}/ij", f"{scratch_dir}/ck1", delay="12 hours", trigger=AVAILABLE_NOW))
+    got = spark.read.parquet(f"{scratch_dir}/ij")
+    batch = join_jobs.interval_join_orders_clicks(spark, tables_dir)
+    assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
+
+    run(jobs.full_history_join_stream(jobs.read_stream(spark, orders, order_schema),
+                                      jobs.read_stream(spark, clicks, jobs.CLICK_SCHEMA),
+                                      f"{scratch_dir}/fh", f"{scratch_dir}/ck2", trigger=AVAILABLE_NOW))
+    got = spark.read.parquet(f"{scratch_dir}/fh")
+    batch = join_jobs.full_history_join(spark, tables_dir)
+    assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
+
+
+def test_update_and_changelog_sinks(spark, tables_dir, scratch_dir):
+    src = split_table(f"{tables_dir}/page_clicks.parquet", f"{scratch_dir}/clicks", "seq", 3, _far_future_click())
+    run(jobs.late_window_updates_stream(jobs.read_stream(spark, src, jobs.CLICK_SCHEMA, 1), f"{scratch_dir}/upd",
+                                        f"{scratch_dir}/ck1", delay="12 hours", trigger=AVAILABLE_NOW))
+    got = jobs.read_window_updates(spark, f"{scratch_dir}/upd").where("url <> './closer'")
+    batch = windowed.tumbling_url_counts(spark, tables_dir)
+    assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
+
+    feed_out, ck = f"{scratch_dir}/feed", f"{scratch_dir}/ck2"
+    run(jobs.user_count_changelog(jobs.read_stream(spark, src, jobs.CLICK_SCHEMA, 1), feed_out, ck, AVAILABLE_NOW))
+    run(jobs.apply_changelog(jobs.read_stream(spark, feed_out, "seq long, op string, user_name string, cnt long"),
+                             f"{scratch_dir}/applied", f"{scratch_dir}/ck3", trigger=AVAILABLE_NOW))
+    got = jobs.read_changelog_table(spark, f"{scratch_dir}/applied").where("user_name <> 'closer'")
+    totals = per_user.user_click_totals_merge(spark, tables_dir).select("user_name", "cnt")
+    assert got.count() == totals.count() and got.exceptAll(totals).count() == 0
+
+
+def test_sql_over_stream_and_side_outputs(spark, tables_dir, scratch_dir):
+    from clickpulse.functions.text import CONTROL_AND_SPACE
+    from clickpulse.plans import lateness, routing
+    src = split_table(f"{tables_dir}/page_clicks.parquet", f"{scratch_dir}/clicks", "seq", 2)
+    stream = jobs.read_stream(spark, src, jobs.CLICK_SCHEMA)
+    guest = jobs.sql_over_view(stream, "click_stream", "SELECT seq, btrim(user_name, :ws) AS user_name, url, ts_ms "
+                               "FROM click_stream WHERE btrim(user_name, :ws) = :user", user="guest", ws=CONTROL_AND_SPACE)
+    assert guest.isStreaming
+    run(guest.writeStream.format("parquet").option("path", f"{scratch_dir}/guest")
+        .option("checkpointLocation", f"{scratch_dir}/ck").trigger(availableNow=True).start())
+    got = spark.read.parquet(f"{scratch_dir}/guest")
+    batch = routing.sql_over_click_view(spark, tables_dir)
+    assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
+
+    classes = lateness.late_click_classes(spark, tables_dir)
+    jobs.write_route_outputs(classes, "lateness", f"{scratch_dir}/classes")
+    too_late = spark.read.parquet(f"{scratch_dir}/classes/lateness=too_late")
+    assert too_late.count() == classes.where("lateness = 'too_late'").count()
