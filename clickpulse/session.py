@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Shuffles start wide (set ``spark.sql.shuffle.partitions`` to about the shuffled bytes
+# / 128 MiB of the largest job) and adaptive execution coalesces them to ~128 MiB
+# partitions by size, not by core count, so tasks fit executor memory at any scale.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

@@ -180,6 +180,12 @@ def read_user_totals(spark: SparkSession, table_path: str) -> DataFrame:
         F.sum("cnt").alias("cnt"), F.max("last_seq").alias("last_seq"))
 
 
+def compact_user_totals(spark: SparkSession, table_path: str, snapshot_path: str) -> None:
+    """Fold the merged batches into one snapshot folder chosen by the caller; new batches
+    can then be merged on top of the snapshot (read both and fold again)."""
+    read_user_totals(spark, table_path).write.mode("overwrite").parquet(snapshot_path)
+
+
 def upsert_latest_urls(clicks: DataFrame, table_path: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Keep each user's latest-arrived url: each batch stores its per-user latest (url,
