@@ -9,7 +9,7 @@ DEFAULT_MAX_ROWS_PER_FILE = 5_000_000
 
 
 def write_text_lines(df: DataFrame, line_col: str, path: str, max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE,
-                     writers: int | None = None, checkpoint: str | None = None):
+                     writers: int | None = None, checkpoint: str | None = None, trigger: dict | None = None):
     """Write one UTF-8 line per row into files under ``path``.
 
     Files roll at ``max_rows_per_file`` rows (Spark writers roll by rows, not bytes; size
@@ -21,8 +21,9 @@ def write_text_lines(df: DataFrame, line_col: str, path: str, max_rows_per_file:
     if writers:
         out = out.repartition(writers)
     if df.isStreaming:
-        return (out.writeStream.format("text").option("path", path).option("checkpointLocation", checkpoint)
-                .option("maxRecordsPerFile", max_rows_per_file).start())
+        w = (out.writeStream.format("text").option("path", path).option("checkpointLocation", checkpoint)
+             .option("maxRecordsPerFile", max_rows_per_file))
+        return (w.trigger(**trigger) if trigger else w).start()
     out.write.mode("append").option("maxRecordsPerFile", max_rows_per_file).text(path)
     return None
 

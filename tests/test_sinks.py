@@ -147,3 +147,38 @@ def test_route_outputs_one_pass(spark, tables_dir, scratch_dir):
     expected = {f"route={r.route}" for r in routes.select("route").distinct().collect()}
     assert written == expected
     assert spark.read.parquet(out).count() == routes.count()
+
+
+def test_word_count_from_text_folder(spark, tables_dir, scratch_dir):
+    from clickpulse.operators import words
+    from clickpulse.plans import words as word_jobs
+    src = spark.read.parquet(f"{tables_dir}/word_lines.parquet").orderBy("line_id").select("line")
+    folder = os.path.join(scratch_dir, "text")
+    src.coalesce(1).write.text(folder)
+    got = words.word_count(text.text_scan(spark, folder), line_col="value")
+    batch = word_jobs.batch_word_count(spark, tables_dir)
+    assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
+
+
+def test_text_archive_stream_resumes_without_duplicates(spark, tables_dir, scratch_dir):
+    import pyarrow.parquet as pq
+    t = pq.read_table(f"{tables_dir}/page_clicks.parquet").sort_by("seq")
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    half = t.num_rows // 2
+    pq.write_table(t.slice(0, half), f"{landing}/a.parquet")
+    out, ck = os.path.join(scratch_dir, "archive"), os.path.join(scratch_dir, "ck")
+    schema = "seq long, user_name string, url string, ts_ms long, ingest_ts timestamp"
+
+    def run_once():
+        stream = spark.readStream.schema(schema).parquet(landing)
+        lines = stream.select(feeds.event_line().alias("line"))
+        files.write_text_lines(lines, "line", out, checkpoint=ck, trigger={"availableNow": True}).awaitTermination()
+
+    run_once()
+    pq.write_table(t.slice(half), f"{landing}/b.parquet")
+    run_once()
+    run_once()  # a restart with nothing new adds nothing
+    back = spark.read.text(out)
+    expected = feeds.click_text_archive(spark, tables_dir).select(F.col("line").alias("value"))
+    assert back.count() == expected.count() and back.exceptAll(expected).count() == 0
