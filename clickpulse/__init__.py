@@ -12,3 +12,16 @@ Streaming do the work. Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Send this package's functions to Python workers by value, so tasks run where the
+    package is not installed (workers started outside the project folder)."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()
