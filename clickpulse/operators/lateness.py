@@ -10,7 +10,7 @@ allowed lateness would treat them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.operators import scan
@@ -87,21 +87,22 @@ def late_classes(df: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int,
 
 
 def late_window_updates(classified: DataFrame, keys: list[str], size_ms: int,
-                        order_col: str = "seq") -> DataFrame:
+                        order_col: str = "seq", width: int | None = None,
+                        rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Window counts as a stream with allowed lateness emits them.
 
     One ``on_time`` row per key and window with on-time rows (order null, the on-time
     count), then one ``late`` row per allowed row: the on-time count plus the allowed
     rows of the window up to this one. Too-late rows are dropped. Input comes from
-    :func:`late_classes`. The running count of allowed rows is partitioned by key and
-    window, which time bounds.
+    :func:`late_classes`. The running count of allowed rows per key and window is a
+    bucketed scan, so even a window holding a huge share of late rows is spread out.
     """
     part = keys + ["window_start_ms"]
     on_time = (classified.where(F.col("lateness") == "on_time")
                .groupBy(*part).agg(F.count(F.lit(1)).alias("_on_time")))
     allowed = classified.where(F.col("lateness") == "allowed").select(*part, order_col)
-    w = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    late = (allowed.withColumn("_late_so_far", F.count(F.lit(1)).over(w))
+    w = width if width is not None else scan.bucket_width(allowed, order_col, rows_per_bucket)
+    late = (scan.running(allowed, part, [order_col], {"_late_so_far": ("count", F.lit(1))}, w)
             .join(on_time, on=part, how="left")
             .select(*part, F.lit("late").alias("kind"), F.col(order_col),
                     (F.coalesce("_on_time", F.lit(0)) + F.col("_late_so_far")).alias("cnt")))

@@ -76,9 +76,11 @@ SIZE_MS, DELAY_MS, LATENESS_MS = 10_000, 2_000, 60_000
 
 
 def classified_clicks(spark: SparkSession, base_dir: str, size_ms: int = SIZE_MS, delay_ms: int = DELAY_MS,
-                      lateness_ms: int = LATENESS_MS, rows_per_bucket: int = RPB) -> DataFrame:
+                      lateness_ms: int = LATENESS_MS, rows_per_bucket: int = RPB,
+                      width: int | None = None) -> DataFrame:
     c = clicks(spark, base_dir, with_ts=False)
-    return lateness.late_classes(c, size_ms, delay_ms, lateness_ms, rows_per_bucket=rows_per_bucket)
+    w = width if width is not None else scan.bucket_width(c, "seq", rows_per_bucket)
+    return lateness.late_classes(c, size_ms, delay_ms, lateness_ms, width=w)
 
 
 def late_click_classes(spark: SparkSession, base_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
@@ -128,8 +130,9 @@ FROM k GROUP BY 1
 def late_window_updates(spark: SparkSession, base_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
     """Per url, 10 s window counts when the watermark passes, then one correction per
     allowed late click."""
-    k = classified_clicks(spark, base_dir, rows_per_bucket=rows_per_bucket)
-    return lateness.late_window_updates(k, ["url"], SIZE_MS)
+    width = scan.bucket_width(clicks(spark, base_dir, with_ts=False), "seq", rows_per_bucket)
+    k = classified_clicks(spark, base_dir, width=width)
+    return lateness.late_window_updates(k, ["url"], SIZE_MS, width=width)
 
 
 LATE_WINDOW_UPDATES_SQL = f"""
