@@ -108,29 +108,31 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                   value: Column, k: int, width: int, name: str = "prev") -> DataFrame:
     """Add ``name``: the values of up to ``k`` previous rows per key, oldest first.
 
-    Rows of a key are bucketed on the first order column; inside a bucket a bounded
-    window frame gives the previous rows, and the first rows of a bucket take the tail
-    of the key's earlier buckets (the last ``k`` rows of the previous ``k`` non-empty
-    buckets, which always hold enough rows). Null values are kept as null elements.
+    Rows of a key are bucketed on the first order column. Inside a bucket, ``k`` lags
+    give the previous rows; the first rows of a bucket take the tail of the key's
+    earlier buckets -- the last ``k`` rows of each of the previous ``k`` non-empty buckets,
+    which always hold enough rows. Only the last ``k`` rows of each bucket feed the tail
+    table, so it stays small. Null values are kept as null elements.
     """
     keys = list(keys)
     order = [F.col(c) for c in order_cols]
-    d = df.withColumn(_BUCKET, F.floor(F.col(order_cols[0]) / F.lit(width))).withColumn("_scan_v", F.struct(value.alias("v")))
+    d = df.withColumn(_BUCKET, F.floor(F.col(order_cols[0]) / F.lit(width))).withColumn(
+        "_scan_v", F.struct(value.alias("v")))
     part = keys + [_BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
-    win = (
-        d.withColumn("_scan_prev", F.collect_list("_scan_v").over(w.rowsBetween(-k, -1)))
-        .withColumn("_scan_tail", F.collect_list("_scan_v").over(w.rowsBetween(-(k - 1), 0)))
-        .withColumn("_scan_last", F.lead(F.lit(1)).over(w).isNull())
-    )
-    tails = win.where("_scan_last").select(*part, "_scan_tail")
+    # Lags hold struct(v), so a missing row (null) differs from a null value (struct(null)).
+    win = d.select("*", *[F.lag("_scan_v", j).over(w).alias(f"_scan_lag{j}") for j in range(1, k + 1)],
+                   F.lead(F.lit(1), k).over(w).isNull().alias("_scan_tail_row"))
+
+    tails = (win.where("_scan_tail_row")
+             .groupBy(*part).agg(F.sort_array(F.collect_list(F.struct(*order, F.col("_scan_v")))).alias("_t"))
+             .select(*part, F.transform("_t", lambda e: e["_scan_v"]).alias("_scan_tail")))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(-k, -1)
-    carry = tails.select(
-        *part,
-        F.flatten(F.collect_list("_scan_tail").over(before)).alias("_scan_carry"),
-    )
+    carry = tails.select(*part, F.flatten(F.collect_list("_scan_tail").over(before)).alias("_scan_carry"))
     joined = _join_on(win, carry, part, ["_scan_carry"])
-    merged = F.concat(F.coalesce("_scan_carry", F.array()), "_scan_prev")
+
+    own = F.filter(F.array(*[F.col(f"_scan_lag{j}") for j in range(k, 0, -1)]), lambda x: x.isNotNull())
+    merged = F.concat(F.coalesce("_scan_carry", F.array()), own)
     return joined.select(
         *[c for c in df.columns],
         F.transform(F.slice(merged, F.greatest(F.size(merged) - k + 1, F.lit(1)), k),
