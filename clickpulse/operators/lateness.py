@@ -88,7 +88,8 @@ def late_classes(df: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int,
 
 def late_window_updates(classified: DataFrame, keys: list[str], size_ms: int,
                         order_col: str = "seq", width: int | None = None,
-                        rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                        rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET,
+                        stats: tuple[int, int] | None = None) -> DataFrame:
     """Window counts as a stream with allowed lateness emits them.
 
     One ``on_time`` row per key and window with on-time rows (order null, the on-time
@@ -101,8 +102,12 @@ def late_window_updates(classified: DataFrame, keys: list[str], size_ms: int,
     on_time = (classified.where(F.col("lateness") == "on_time")
                .groupBy(*part).agg(F.count(F.lit(1)).alias("_on_time")))
     allowed = classified.where(F.col("lateness") == "allowed").select(*part, order_col)
-    w = width if width is not None else scan.bucket_width(allowed, order_col, rows_per_bucket)
-    late = (scan.running(allowed, part, [order_col], {"_late_so_far": ("count", F.lit(1))}, w)
+    if width is not None:
+        args = {"width": width}
+    else:
+        w, n = stats if stats is not None else scan.bucket_stats(allowed, order_col, rows_per_bucket)
+        args = {"width": w, "hot_rows": rows_per_bucket, "rows": n}
+    late = (scan.running(allowed, part, [order_col], {"_late_so_far": ("count", F.lit(1))}, **args)
             .join(on_time, on=part, how="left")
             .select(*part, F.lit("late").alias("kind"), F.col(order_col),
                     (F.coalesce("_on_time", F.lit(0)) + F.col("_late_so_far")).alias("cnt")))

@@ -21,27 +21,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
+# The hot-key list is broadcast only while its proven size bound stays below this.
+MAX_BROADCAST_HOT_KEYS = 1_000_000
 
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _BUCKET = "_scan_bucket"
 
 
-def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 min_buckets: int | None = None) -> int:
-    """Width of order-column buckets holding at most about ``rows_per_bucket`` rows on average.
+def bucket_stats(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 min_buckets: int | None = None) -> tuple[int, int]:
+    """``(width, rows)``: the bucket width of :func:`bucket_width` and the input row count.
 
-    There are at least ``min_buckets`` buckets (default: four per core of the cluster),
-    so a scan over the whole input still spreads over every core. Runs one small
-    aggregate (min, max, count of one column).
+    Runs one small aggregate (min, max, count of one column).
     """
     row = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
     lo, hi, n = row[0], row[1], row[2]
     if not n:
-        return 1
+        return 1, 0
     if min_buckets is None:
         min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
     buckets = max(min_buckets, math.ceil(n / max(1, rows_per_bucket)))
-    return max(1, math.ceil((hi - lo + 1) / buckets))
+    return max(1, math.ceil((hi - lo + 1) / buckets)), n
+
+
+def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                 min_buckets: int | None = None) -> int:
+    """Width of order-column buckets holding at most about ``rows_per_bucket`` rows on average.
+
+    There are at least ``min_buckets`` buckets (default: four per core of the cluster),
+    so a scan over the whole input still spreads over every core.
+    """
+    return bucket_stats(df, order_col, rows_per_bucket, min_buckets)[0]
+
+
+def _bucketed(df: DataFrame, keys: list[str], order_col: str, width: int, hot_rows: int | None,
+              rows: int | None) -> DataFrame:
+    """Add the scan bucket. Without ``hot_rows`` every key (or the whole input) is cut into
+    order buckets. With it, only keys holding more than ``hot_rows`` rows are cut; all
+    other keys keep one bucket (-1), so they need no carry. At most ``rows / hot_rows``
+    keys can be hot, which bounds the broadcast of the hot-key list."""
+    cut = F.floor(F.col(order_col) / F.lit(width))
+    if not keys or hot_rows is None:
+        return df.withColumn(_BUCKET, cut)
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_scan_n")).where(F.col("_scan_n") > hot_rows)
+           .select(*keys, F.lit(True).alias("_scan_hot")))
+    if rows is not None and rows // (hot_rows + 1) <= MAX_BROADCAST_HOT_KEYS:
+        hot = F.broadcast(hot)
+    tagged = _left_join_on(df, hot, keys, ["_scan_hot"])
+    return tagged.withColumn(_BUCKET, F.when(F.col("_scan_hot"), cut).otherwise(F.lit(-1).cast("long"))) \
+        .drop("_scan_hot")
 
 
 def _combine(kind: str, carry: Column, within: Column) -> Column:
@@ -62,15 +90,24 @@ def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], extra: Sequ
     return l.join(r, on=cond, how="inner").select("_l.*", *[F.col(f"_r.{c}") for c in extra])
 
 
+def _left_join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], extra: Sequence[str]) -> DataFrame:
+    """Null-safe left join keeping the left columns plus ``extra`` right columns."""
+    l, r = left.alias("_l"), right.alias("_r")
+    cond = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in cols]
+    return l.join(r, on=cond, how="left").select("_l.*", *[F.col(f"_r.{c}") for c in extra])
+
+
 def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
             aggs: dict[str, tuple[str, Column]], width: int,
-            inclusive: bool = True) -> DataFrame:
+            inclusive: bool = True, hot_rows: int | None = None, rows: int | None = None) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order_cols`` order.
 
     ``aggs`` maps an output name to ``(kind, expression)`` with kind one of sum, count,
     max, min. With ``inclusive`` the current row counts; otherwise only earlier rows do
     (null, or 0 for count, when there are none). ``width`` buckets the first order column
     (see :func:`bucket_width`); ``keys`` may be empty for a scan over the whole input.
+    With ``hot_rows``, only keys with more rows than that are cut into buckets (``rows``,
+    the input size, bounds how many keys can be hot).
 
     The input is shuffled once, on (keys, bucket). The window over each (key, bucket)
     gives the in-bucket running values; its last row per bucket is the bucket total, so
@@ -80,7 +117,7 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     """
     keys = list(keys)
     order = [F.col(c) for c in order_cols]
-    d = df.withColumn(_BUCKET, F.floor(F.col(order_cols[0]) / F.lit(width)))
+    d = _bucketed(df, keys, order_cols[0], width, hot_rows, rows)
     part = keys + [_BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -105,19 +142,20 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
 
 def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
-                  value: Column, k: int, width: int, name: str = "prev") -> DataFrame:
+                  value: Column, k: int, width: int, name: str = "prev",
+                  hot_rows: int | None = None, rows: int | None = None) -> DataFrame:
     """Add ``name``: the values of up to ``k`` previous rows per key, oldest first.
 
     Rows of a key are bucketed on the first order column. Inside a bucket, ``k`` lags
     give the previous rows; the first rows of a bucket take the tail of the key's
     earlier buckets -- the last ``k`` rows of each of the previous ``k`` non-empty buckets,
     which always hold enough rows. Only the last ``k`` rows of each bucket feed the tail
-    table, so it stays small. Null values are kept as null elements.
+    table, so it stays small. Null values are kept as null elements. ``hot_rows`` and
+    ``rows`` limit the cutting to hot keys, as in :func:`running`.
     """
     keys = list(keys)
     order = [F.col(c) for c in order_cols]
-    d = df.withColumn(_BUCKET, F.floor(F.col(order_cols[0]) / F.lit(width))).withColumn(
-        "_scan_v", F.struct(value.alias("v")))
+    d = _bucketed(df, keys, order_cols[0], width, hot_rows, rows).withColumn("_scan_v", F.struct(value.alias("v")))
     part = keys + [_BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
     # Lags hold struct(v), so a missing row (null) differs from a null value (struct(null)).

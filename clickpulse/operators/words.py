@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.text import split_drop_trailing
-from clickpulse.operators import running, scan
+from clickpulse.operators import scan
 
 
 def tokens(lines: DataFrame, line_col: str = "line", sep: str = " ") -> DataFrame:
@@ -30,5 +30,9 @@ def running_word_count(lines: DataFrame, order_col: str, line_col: str = "line",
     Frequent words are hot keys; the bucketed scan spreads each over many tasks.
     """
     t = tokens(lines.select(order_col, line_col), line_col, sep).select(order_col, "pos", "word")
-    w = width if width is not None else scan.bucket_width(lines, order_col, rows_per_bucket)
-    return scan.running(t, ["word"], [order_col, "pos"], {"cnt": ("count", F.lit(1))}, w)
+    if width is not None:
+        args = {"width": width}
+    else:
+        w, n = scan.bucket_stats(t, order_col, rows_per_bucket)
+        args = {"width": w, "hot_rows": rows_per_bucket, "rows": n}
+    return scan.running(t, ["word"], [order_col, "pos"], {"cnt": ("count", F.lit(1))}, **args)

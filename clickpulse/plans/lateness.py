@@ -130,9 +130,10 @@ FROM k GROUP BY 1
 def late_window_updates(spark: SparkSession, base_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
     """Per url, 10 s window counts when the watermark passes, then one correction per
     allowed late click."""
-    width = scan.bucket_width(clicks(spark, base_dir, with_ts=False), "seq", rows_per_bucket)
-    k = classified_clicks(spark, base_dir, width=width)
-    return lateness.late_window_updates(k, ["url"], SIZE_MS, width=width)
+    # Stats of all clicks: their count bounds the allowed-late rows, so no extra pass is needed.
+    stats = scan.bucket_stats(clicks(spark, base_dir, with_ts=False), "seq", rows_per_bucket)
+    k = classified_clicks(spark, base_dir, width=stats[0])
+    return lateness.late_window_updates(k, ["url"], SIZE_MS, rows_per_bucket=rows_per_bucket, stats=stats)
 
 
 LATE_WINDOW_UPDATES_SQL = f"""
