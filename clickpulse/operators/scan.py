@@ -59,16 +59,22 @@ def _bucketed(df: DataFrame, keys: list[str], order_col: str, width: int, hot_ro
     """Add the scan bucket. Without ``hot_rows`` every key (or the whole input) is cut into
     order buckets. With it, only keys holding more than ``hot_rows`` rows are cut; all
     other keys keep one bucket (-1), so they need no carry. At most ``rows / hot_rows``
-    keys can be hot, which bounds the broadcast of the hot-key list."""
+    keys can be hot, which bounds the broadcast of the hot-key list. Rows with a null key
+    always keep one bucket, so every carry join is a plain equi-join."""
     cut = F.floor(F.col(order_col) / F.lit(width))
-    if not keys or hot_rows is None:
+    if not keys:
         return df.withColumn(_BUCKET, cut)
+    keyed = F.lit(True)
+    for k in keys:
+        keyed = keyed & F.col(k).isNotNull()
+    if hot_rows is None:
+        return df.withColumn(_BUCKET, F.when(keyed, cut).otherwise(F.lit(-1).cast("long")))
     hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_scan_n")).where(F.col("_scan_n") > hot_rows)
            .select(*keys, F.lit(True).alias("_scan_hot")))
     if rows is not None and rows // (hot_rows + 1) <= MAX_BROADCAST_HOT_KEYS:
         hot = F.broadcast(hot)
-    tagged = _left_join_on(df, hot, keys, ["_scan_hot"])
-    return tagged.withColumn(_BUCKET, F.when(F.col("_scan_hot"), cut).otherwise(F.lit(-1).cast("long"))) \
+    tagged = df.join(hot, on=keys, how="left")
+    return tagged.withColumn(_BUCKET, F.when(keyed & F.col("_scan_hot"), cut).otherwise(F.lit(-1).cast("long"))) \
         .drop("_scan_hot")
 
 
@@ -83,20 +89,6 @@ def _combine(kind: str, carry: Column, within: Column) -> Column:
     return F.least(carry, within)
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], extra: Sequence[str]) -> DataFrame:
-    """Null-safe equi-join keeping the left columns plus ``extra`` right columns."""
-    l, r = left.alias("_l"), right.alias("_r")
-    cond = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in cols]
-    return l.join(r, on=cond, how="inner").select("_l.*", *[F.col(f"_r.{c}") for c in extra])
-
-
-def _left_join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], extra: Sequence[str]) -> DataFrame:
-    """Null-safe left join keeping the left columns plus ``extra`` right columns."""
-    l, r = left.alias("_l"), right.alias("_r")
-    cond = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in cols]
-    return l.join(r, on=cond, how="left").select("_l.*", *[F.col(f"_r.{c}") for c in extra])
-
-
 def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
             aggs: dict[str, tuple[str, Column]], width: int,
             inclusive: bool = True, hot_rows: int | None = None, rows: int | None = None) -> DataFrame:
@@ -133,7 +125,8 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         (F.sum if k == "count" else _AGG[k])(F.col(f"_t_{n}")).over(earlier).alias(f"_c_{n}")
         for n, (k, _) in aggs.items()
     ])
-    joined = _join_on(win, carry, part, [f"_c_{n}" for n in aggs])
+    # Both sides are keyed on exactly the window's partition columns: no new shuffle of rows.
+    joined = win.join(carry, on=part, how="left")
     src = "_i_" if inclusive else "_x_"
     return joined.select(
         *[c for c in df.columns],
@@ -167,7 +160,7 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
              .select(*part, F.transform("_t", lambda e: e["_scan_v"]).alias("_scan_tail")))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(-k, -1)
     carry = tails.select(*part, F.flatten(F.collect_list("_scan_tail").over(before)).alias("_scan_carry"))
-    joined = _join_on(win, carry, part, ["_scan_carry"])
+    joined = win.join(carry, on=part, how="left")
 
     own = F.filter(F.array(*[F.col(f"_scan_lag{j}") for j in range(k, 0, -1)]), lambda x: x.isNotNull())
     merged = F.concat(F.coalesce("_scan_carry", F.array()), own)
