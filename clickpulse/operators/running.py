@@ -14,33 +14,37 @@ from clickpulse.operators import scan
 
 
 def _scan_args(df: DataFrame, order_col: str, width: int | None, rows_per_bucket: int,
-               stats: tuple[int, int] | None = None) -> dict:
+               stats: tuple | None = None, key: str | None = None) -> dict:
     """Bucketing for a keyed scan. An explicit ``width`` cuts every key into buckets;
     otherwise the width and row count come from ``stats`` (see
     :func:`clickpulse.operators.scan.bucket_stats`) or one small aggregate, and only keys
     holding more than ``rows_per_bucket`` rows are cut."""
     if width is not None:
         return {"width": width}
-    w, n = stats if stats is not None else scan.bucket_stats(df, order_col, rows_per_bucket)
-    return {"width": w, "hot_rows": rows_per_bucket, "rows": n}
+    if stats is None:
+        stats = scan.bucket_stats(df, order_col, rows_per_bucket, keys=[key] if key else ())
+    args = {"width": stats[0], "hot_rows": rows_per_bucket, "rows": stats[1]}
+    if len(stats) > 2:
+        args["max_key_rows"] = stats[2]
+    return args
 
 
 def running_count(df: DataFrame, key: str, order_col: str = "seq", name: str = "cnt",
                   width: int | None = None,
                   rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET,
-                  stats: tuple[int, int] | None = None) -> DataFrame:
+                  stats: tuple | None = None) -> DataFrame:
     """Rows of the key up to and including this one."""
-    args = _scan_args(df, order_col, width, rows_per_bucket, stats)
+    args = _scan_args(df, order_col, width, rows_per_bucket, stats, key)
     return scan.running(df, [key], [order_col], {name: ("count", F.lit(1))}, **args)
 
 
 def running_first_and_sum(df: DataFrame, key: str, value: str, keep: str, order_col: str = "seq",
                           width: int | None = None,
                           rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET,
-                  stats: tuple[int, int] | None = None) -> DataFrame:
+                  stats: tuple | None = None) -> DataFrame:
     """Exact running sum of ``value`` (as decimal(38,0), which cannot overflow for
     longs) plus ``keep`` taken from the key's first row in order."""
-    args = _scan_args(df, order_col, width, rows_per_bucket, stats)
+    args = _scan_args(df, order_col, width, rows_per_bucket, stats, key)
     out = scan.running(df, [key], [order_col], {
         "_first": ("min", F.struct(F.col(order_col), F.col(keep))),
         "running_sum": ("sum", F.col(value).cast("decimal(38,0)")),
@@ -51,9 +55,9 @@ def running_first_and_sum(df: DataFrame, key: str, value: str, keep: str, order_
 def running_min_max(df: DataFrame, key: str, value: str, keep: str, order_col: str = "seq",
                     width: int | None = None,
                     rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET,
-                  stats: tuple[int, int] | None = None) -> DataFrame:
+                  stats: tuple | None = None) -> DataFrame:
     """Running maximum and minimum of ``value``, plus ``keep`` from the key's first row."""
-    args = _scan_args(df, order_col, width, rows_per_bucket, stats)
+    args = _scan_args(df, order_col, width, rows_per_bucket, stats, key)
     out = scan.running(df, [key], [order_col], {
         "_first": ("min", F.struct(F.col(order_col), F.col(keep))),
         "running_max": ("max", F.col(value)),
@@ -65,12 +69,12 @@ def running_min_max(df: DataFrame, key: str, value: str, keep: str, order_col: s
 def running_max_by(df: DataFrame, key: str, value: str, payload: list[str], order_col: str = "seq",
                    width: int | None = None,
                    rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET,
-                  stats: tuple[int, int] | None = None) -> DataFrame:
+                  stats: tuple | None = None) -> DataFrame:
     """The whole row holding the largest ``value`` so far; the earlier row wins ties.
 
     Adds ``holder``: a struct of value, negated order and the payload columns.
     """
-    args = _scan_args(df, order_col, width, rows_per_bucket, stats)
+    args = _scan_args(df, order_col, width, rows_per_bucket, stats, key)
     holder = F.struct(F.col(value).alias("value"), (-F.col(order_col)).alias("neg_order"),
                       *[F.col(c) for c in payload])
     return scan.running(df, [key], [order_col], {"holder": ("max", holder)}, **args)
@@ -79,7 +83,7 @@ def running_max_by(df: DataFrame, key: str, value: str, payload: list[str], orde
 def running_leader(counted: DataFrame, key: str, cnt_col: str = "cnt", order_col: str = "seq",
                    width: int | None = None,
                    rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET,
-                   stats: tuple[int, int] | None = None) -> DataFrame:
+                   stats: tuple | None = None) -> DataFrame:
     """After each row, the key with the highest running count over the whole input.
 
     Counts only grow, so the leader is the prefix maximum of (count, order, key): among
@@ -110,9 +114,9 @@ def count_changelog(counted: DataFrame, cnt_col: str = "cnt") -> DataFrame:
 def every_nth_mean(df: DataFrame, key: str, value: str, n: int, order_col: str = "seq",
                    width: int | None = None,
                    rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET,
-                  stats: tuple[int, int] | None = None) -> DataFrame:
+                  stats: tuple | None = None) -> DataFrame:
     """On each key's n-th, 2n-th, ... row, the truncated integer mean of all its values so far."""
-    args = _scan_args(df, order_col, width, rows_per_bucket, stats)
+    args = _scan_args(df, order_col, width, rows_per_bucket, stats, key)
     out = scan.running(df, [key], [order_col], {
         "n": ("count", F.lit(1)),
         "_sum": ("sum", F.col(value).cast("decimal(38,0)")),
@@ -124,9 +128,9 @@ def every_nth_mean(df: DataFrame, key: str, value: str, n: int, order_col: str =
 def moving_mean(df: DataFrame, key: str, value: str, order_cols: list[str], preceding: int,
                 width: int | None = None,
                 rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET, name: str = "avg",
-                stats: tuple[int, int] | None = None) -> DataFrame:
+                stats: tuple | None = None) -> DataFrame:
     """Truncated integer mean of the current row and up to ``preceding`` earlier rows per key."""
-    args = _scan_args(df, order_cols[0], width, rows_per_bucket, stats)
+    args = _scan_args(df, order_cols[0], width, rows_per_bucket, stats, key)
     prev = scan.previous_rows(df, [key], order_cols, F.col(value), preceding, name="_prev", **args)
     total = F.aggregate("_prev", F.col(value).cast("decimal(38,0)"), lambda acc, x: acc + x)
     return prev.withColumn("_total", total) \

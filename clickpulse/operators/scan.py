@@ -29,19 +29,27 @@ _BUCKET = "_scan_bucket"
 
 
 def bucket_stats(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 min_buckets: int | None = None) -> tuple[int, int]:
+                 min_buckets: int | None = None, keys: Sequence[str] = ()) -> tuple[int, int] | tuple[int, int, int]:
     """``(width, rows)``: the bucket width of :func:`bucket_width` and the input row count.
 
-    Runs one small aggregate (min, max, count of one column).
+    With ``keys``, also the largest number of rows any key holds, as a third element;
+    counting per key first keeps it to one job. Runs one small aggregate.
     """
-    row = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
-    lo, hi, n = row[0], row[1], row[2]
+    if keys:
+        per_key = df.groupBy(*keys).agg(F.count(order_col).alias("_n"), F.min(order_col).alias("_lo"),
+                                        F.max(order_col).alias("_hi"))
+        row = per_key.agg(F.min("_lo"), F.max("_hi"), F.sum("_n"), F.max("_n")).first()
+    else:
+        row = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
+    lo, hi, n = row[0], row[1], row[2] or 0
     if not n:
-        return 1, 0
-    if min_buckets is None:
-        min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
-    buckets = max(min_buckets, math.ceil(n / max(1, rows_per_bucket)))
-    return max(1, math.ceil((hi - lo + 1) / buckets)), n
+        width = 1
+    else:
+        if min_buckets is None:
+            min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
+        buckets = max(min_buckets, math.ceil(n / max(1, rows_per_bucket)))
+        width = max(1, math.ceil((hi - lo + 1) / buckets))
+    return (width, n, row[3] or 0) if keys else (width, n)
 
 
 def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
@@ -91,7 +99,8 @@ def _combine(kind: str, carry: Column, within: Column) -> Column:
 
 def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
             aggs: dict[str, tuple[str, Column]], width: int,
-            inclusive: bool = True, hot_rows: int | None = None, rows: int | None = None) -> DataFrame:
+            inclusive: bool = True, hot_rows: int | None = None, rows: int | None = None,
+            max_key_rows: int | None = None) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order_cols`` order.
 
     ``aggs`` maps an output name to ``(kind, expression)`` with kind one of sum, count,
@@ -99,7 +108,8 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     (null, or 0 for count, when there are none). ``width`` buckets the first order column
     (see :func:`bucket_width`); ``keys`` may be empty for a scan over the whole input.
     With ``hot_rows``, only keys with more rows than that are cut into buckets (``rows``,
-    the input size, bounds how many keys can be hot).
+    the input size, bounds how many keys can be hot). When ``max_key_rows`` shows that no
+    key is hot, the scan is a plain keyed window: every key fits one task.
 
     The input is shuffled once, on (keys, bucket). The window over each (key, bucket)
     gives the in-bucket running values; its last row per bucket is the bucket total, so
@@ -109,6 +119,11 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     """
     keys = list(keys)
     order = [F.col(c) for c in order_cols]
+    if keys and hot_rows is not None and max_key_rows is not None and max_key_rows <= hot_rows:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        return df.select("*", *[(F.coalesce(_AGG[k](e).over(frame), F.lit(0)) if k == "count"
+                                 else _AGG[k](e).over(frame)).alias(n) for n, (k, e) in aggs.items()])
     d = _bucketed(df, keys, order_cols[0], width, hot_rows, rows)
     part = keys + [_BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
@@ -136,7 +151,8 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
 def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                   value: Column, k: int, width: int, name: str = "prev",
-                  hot_rows: int | None = None, rows: int | None = None) -> DataFrame:
+                  hot_rows: int | None = None, rows: int | None = None,
+                  max_key_rows: int | None = None) -> DataFrame:
     """Add ``name``: the values of up to ``k`` previous rows per key, oldest first.
 
     Rows of a key are bucketed on the first order column. Inside a bucket, ``k`` lags
@@ -148,6 +164,12 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     """
     keys = list(keys)
     order = [F.col(c) for c in order_cols]
+    if keys and hot_rows is not None and max_key_rows is not None and max_key_rows <= hot_rows:
+        # No hot key: lags over a plain keyed window give the previous rows.
+        w = Window.partitionBy(*keys).orderBy(*order)
+        v = F.struct(value.alias("v"))
+        lags = F.filter(F.array(*[F.lag(v, j).over(w) for j in range(k, 0, -1)]), lambda x: x.isNotNull())
+        return df.select("*", F.transform(lags, lambda x: x["v"]).alias(name))
     d = _bucketed(df, keys, order_cols[0], width, hot_rows, rows).withColumn("_scan_v", F.struct(value.alias("v")))
     part = keys + [_BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)

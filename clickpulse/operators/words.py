@@ -33,6 +33,6 @@ def running_word_count(lines: DataFrame, order_col: str, line_col: str = "line",
     if width is not None:
         args = {"width": width}
     else:
-        w, n = scan.bucket_stats(t, order_col, rows_per_bucket)
-        args = {"width": w, "hot_rows": rows_per_bucket, "rows": n}
+        w, n, top = scan.bucket_stats(t, order_col, rows_per_bucket, keys=["word"])
+        args = {"width": w, "hot_rows": rows_per_bucket, "rows": n, "max_key_rows": top}
     return scan.running(t, ["word"], [order_col, "pos"], {"cnt": ("count", F.lit(1))}, **args)

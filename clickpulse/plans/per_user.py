@@ -35,7 +35,7 @@ SELECT seq, user_name, count(*) OVER (PARTITION BY user_name ORDER BY seq) AS cn
 def running_leader(spark: SparkSession, base_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
     """After each click, the most active user so far over the whole stream, and their count."""
     c = clicks(spark, base_dir, with_ts=False)
-    stats = scan.bucket_stats(c, "seq", rows_per_bucket)
+    stats = scan.bucket_stats(c, "seq", rows_per_bucket, keys=["user_name"])
     counted = running.running_count(c, "user_name", rows_per_bucket=rows_per_bucket, stats=stats)
     return running.running_leader(counted, "user_name", stats=stats) \
         .select("seq", "leader", F.col("leader_cnt").alias("cnt"))

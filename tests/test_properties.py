@@ -25,8 +25,13 @@ def _java_hash(s: str) -> int:
     return h - (1 << 32) if h >= (1 << 31) else h
 
 
+def _largest_key(data):
+    from collections import Counter
+    return max(Counter(row[1] for row in data).values())
+
+
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy, width=st.integers(1, 25), hot=st.sampled_from([None, 0, 3, 10]))
+@given(rows=rows_strategy, width=st.integers(1, 25), hot=st.sampled_from([None, 0, 3, 10, 100]))
 def test_running_scan_matches_brute_force(spark, rows, width, hot):
     # seq is unique; ts may tie and values may be null-free negatives.
     data = [(i * 3 + 1, k, t, v) for i, (k, t, v) in enumerate(rows)]
@@ -34,7 +39,7 @@ def test_running_scan_matches_brute_force(spark, rows, width, hot):
     # hot=None cuts every key into buckets; otherwise only keys with more than hot rows.
     out = scan.running(df, ["k"], ["seq"], {"s": ("sum", F.col("v")), "n": ("count", F.lit(1)),
                                             "mx": ("max", F.col("t")), "mn": ("min", F.col("t"))}, width,
-                       hot_rows=hot, rows=len(data))
+                       hot_rows=hot, rows=len(data), max_key_rows=_largest_key(data))
     got = {r.seq: (r.s, r.n, r.mx, r.mn) for r in out.collect()}
     for seq, k, _, _ in data:
         prefix = [(t, v) for s2, k2, t, v in data if k2 == k and s2 <= seq]
@@ -48,11 +53,12 @@ def test_running_scan_matches_brute_force(spark, rows, width, hot):
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy, width=st.integers(1, 25), k=st.integers(1, 4), hot=st.sampled_from([None, 0, 5]))
+@given(rows=rows_strategy, width=st.integers(1, 25), k=st.integers(1, 4), hot=st.sampled_from([None, 0, 5, 100]))
 def test_previous_rows_matches_brute_force(spark, rows, width, k, hot):
     data = [(i, key, t, None if v == 0 else v) for i, (key, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "seq long, k string, t long, v long")
-    out = scan.previous_rows(df, ["k"], ["t", "seq"], F.col("v"), k, width, hot_rows=hot, rows=len(data))
+    out = scan.previous_rows(df, ["k"], ["t", "seq"], F.col("v"), k, width, hot_rows=hot, rows=len(data),
+                             max_key_rows=_largest_key(data))
     got = {r.seq: r.prev for r in out.collect()}
     for seq, key, t, _ in data:
         ordered = sorted((t2, s2, v2) for s2, k2, t2, v2 in data if k2 == key and (t2, s2) < (t, seq))
