@@ -28,9 +28,27 @@ def write_text_lines(df: DataFrame, line_col: str, path: str, max_rows_per_file:
     return None
 
 
-def write_csv(df: DataFrame, path: str):
-    """Replace the headerless CSV output under ``path`` with ``df``."""
-    df.write.mode("overwrite").option("header", "false").csv(path)
+def write_csv(df: DataFrame, path: str, run_id: str | None = None) -> str:
+    """Write ``df`` as headerless CSV into a new run folder ``path/run=<run_id>``.
+
+    Each run replaces the earlier output for readers (:func:`read_latest_csv` reads the
+    newest run) without deleting anything. ``run_id`` defaults to a UTC time stamp,
+    which sorts in time order. Returns the run folder.
+    """
+    import datetime
+    import uuid
+    run = run_id or datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + \
+        "-" + uuid.uuid4().hex[:8]
+    folder = f"{path.rstrip('/')}/run={run}"
+    df.write.mode("errorifexists").option("header", "false").csv(folder)
+    return folder
+
+
+def read_latest_csv(spark, path: str, schema: str) -> DataFrame:
+    """The newest run written by :func:`write_csv` under ``path``, with ``schema``."""
+    runs = spark.read.schema(f"{schema}, run string").option("header", "false").csv(path)
+    latest = runs.agg(F.max("run").alias("run"))
+    return runs.join(F.broadcast(latest), "run").drop("run")
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "append"):

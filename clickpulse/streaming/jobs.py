@@ -3,8 +3,8 @@
 Every job takes streaming DataFrames (from :func:`read_stream` or a message topic) and
 output and checkpoint folders chosen by the caller, and returns the started queries.
 Checkpoints make each job resume after a stop without writing a row twice: file sinks
-commit through their own log, and ``foreachBatch`` writers overwrite the output of
-their batch id, so a replayed batch replaces rather than repeats.
+commit through their own log, and ``foreachBatch`` writers store each batch id once,
+so a replayed batch is skipped rather than repeated. No writer deletes anything.
 """
 
 from __future__ import annotations
@@ -47,14 +47,20 @@ def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, mode: str = "app
     return w.start()
 
 
-def _batch_writer(path: str, partition_by: list[str] | None = None):
-    """``foreachBatch`` writer replacing the folder of its batch id: replays are harmless."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        w = batch.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{path}/batch_id={batch_id}")
-    return write
+def _batch_stored(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether ``path`` already holds rows of ``batch_id`` (folders ``batch_id=<n>``)."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
+def write_batch_once(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Store one micro-batch under ``path/batch_id=<n>`` unless that batch is already
+    stored: a batch replayed after a restart is skipped, and nothing is ever deleted."""
+    if not _batch_stored(batch.sparkSession, path, batch_id):
+        batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 
 
 def ingest_click_lines(lines: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
@@ -150,8 +156,10 @@ def reconcile_payments(app: DataFrame, provider: DataFrame, matched_path: str, a
         "app_channel", "app_ts_ms", "provider_channel", "provider_status", "provider_ts_ms")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where("outcome = 'matched'").write.mode("overwrite").parquet(f"{matched_path}/batch_id={batch_id}")
-        batch.where("outcome <> 'matched'").write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
+        batch = batch.persist()
+        write_batch_once(batch.where("outcome = 'matched'"), matched_path, batch_id)
+        write_batch_once(batch.where("outcome <> 'matched'"), alerts_path, batch_id)
+        batch.unpersist()
 
     w = out.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(**trigger) if trigger else w).start()
@@ -161,14 +169,14 @@ def merge_user_totals(clicks: DataFrame, table_path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch's per-user (cnt, last_seq) into a merge-on-read table.
 
-    Each batch writes its aggregates under its batch id, replacing them on a replay, so
-    a batch never counts twice; :func:`read_user_totals` folds the table.
+    Each batch writes its aggregates once under its batch id (a replay finds them and
+    skips), so a batch never counts twice; :func:`read_user_totals` folds the table.
     """
     per_batch = clean_clicks(clicks)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         agg = batch.groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"), F.max("seq").alias("last_seq"))
-        agg.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        write_batch_once(agg, table_path, batch_id)
 
     w = per_batch.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(**trigger) if trigger else w).start()
@@ -181,9 +189,9 @@ def read_user_totals(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def compact_user_totals(spark: SparkSession, table_path: str, snapshot_path: str) -> None:
-    """Fold the merged batches into one snapshot folder chosen by the caller; new batches
-    can then be merged on top of the snapshot (read both and fold again)."""
-    read_user_totals(spark, table_path).write.mode("overwrite").parquet(snapshot_path)
+    """Fold the merged batches into a new snapshot folder chosen by the caller (it must
+    not exist yet); new batches can then be merged on top of the snapshot."""
+    read_user_totals(spark, table_path).write.mode("errorifexists").parquet(snapshot_path)
 
 
 def upsert_latest_urls(clicks: DataFrame, table_path: str, checkpoint: str,
@@ -196,7 +204,7 @@ def upsert_latest_urls(clicks: DataFrame, table_path: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("user_name").agg(F.max(F.struct("seq", "url")).alias("_m")) \
             .select("user_name", F.col("_m.url").alias("url"), F.col("_m.seq").alias("seq"))
-        latest.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        write_batch_once(latest, table_path, batch_id)
 
     w = per_batch.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(**trigger) if trigger else w).start()
@@ -431,8 +439,7 @@ def late_window_updates_stream(clicks: DataFrame, table_path: str, checkpoint: s
         .select("url", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{table_path}/batch_id={batch_id}")
+        write_batch_once(batch, table_path, batch_id)
 
     w = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(**trigger) if trigger else w).start()
@@ -466,15 +473,14 @@ def apply_changelog(feed: DataFrame, table_path: str, checkpoint: str, key: str
                     order: str = "seq", trigger: dict | None = None) -> StreamingQuery:
     """A sink applying an insert/retract/update feed to a table keyed by ``key``.
 
-    Each batch stores, per key, its last +I/+U row under its batch id (replays replace
-    it); -U rows only retract and carry no new value. :func:`read_changelog_table` folds
+    Each batch stores, per key, its last +I/+U row once under its batch id (replays skip); -U rows only retract and carry no new value. :func:`read_changelog_table` folds
     the batches: the row with the largest ``order`` per key.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         upserts = batch.where(F.col("op").isin("+I", "+U"))
         latest = upserts.groupBy(key).agg(F.max(F.struct(order, "cnt")).alias("_m")) \
             .select(key, F.col(f"_m.{order}").alias(order), F.col("_m.cnt").alias("cnt"))
-        latest.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        write_batch_once(latest, table_path, batch_id)
 
     w = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(**trigger) if trigger else w).start()

@@ -40,10 +40,13 @@ def test_event_line_format(spark):
 def test_csv_counts_round_trip(spark, tables_dir, scratch_dir):
     counts = feeds.csv_user_click_counts(spark, tables_dir)
     out = os.path.join(scratch_dir, "counts")
-    files.write_csv(counts, out)
-    files.write_csv(counts, out)  # replaces earlier output
-    back = text.csv_table_scan(spark, out, "user_name string, cnt long")
+    first = files.write_csv(counts.where("cnt > 1"), out, run_id="20250101T000000Z")
+    second = files.write_csv(counts, out, run_id="20250102T000000Z")  # the newer run replaces it for readers
+    back = files.read_latest_csv(spark, out, "user_name string, cnt long")
     assert back.exceptAll(counts).count() == 0 and counts.exceptAll(back).count() == 0
+    assert os.path.isdir(first) and os.path.isdir(second)  # nothing was deleted
+    plain = text.csv_table_scan(spark, second, "user_name string, cnt long")
+    assert plain.count() == counts.count()
 
 
 def test_csv_table_scan_declared_schema(spark, scratch_dir):

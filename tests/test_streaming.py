@@ -21,13 +21,21 @@ def tables_dir():
 
 def split_table(src: str, dest: str, order: str, parts: int, extra_rows=None) -> str:
     """Copy a table into ``parts`` files, each a consecutive range of ``order``."""
+    import time
     os.makedirs(dest, exist_ok=True)
     t = pq.read_table(src).sort_by(order)
     n = t.num_rows
+    paths = []
     for i in range(parts):
-        pq.write_table(t.slice(i * n // parts, (i + 1) * n // parts - i * n // parts), f"{dest}/part-{i:03d}.parquet")
+        paths.append(f"{dest}/part-{i:03d}.parquet")
+        pq.write_table(t.slice(i * n // parts, (i + 1) * n // parts - i * n // parts), paths[-1])
     if extra_rows is not None:
-        pq.write_table(extra_rows.cast(t.schema), f"{dest}/part-{parts:03d}.parquet")
+        paths.append(f"{dest}/part-{parts:03d}.parquet")
+        pq.write_table(extra_rows.cast(t.schema), paths[-1])
+    # The file source takes files in modification-time order: make that the range order.
+    start = time.time() - 10 * len(paths)
+    for i, path in enumerate(paths):
+        os.utime(path, (start + 10 * i, start + 10 * i))
     return dest
 
 
