@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +15,9 @@ def weighted_mean(value: Column, weight: Column) -> Column:
     """
     num = F.sum(value.cast("decimal(38,0)") * weight.cast("decimal(38,0)"))
     den = F.sum(weight.cast("decimal(38,0)"))
-    return F.when(den == 0, F.lit(None)).otherwise(
-        F.expr("0").cast("long") + _div(num, den)).cast("long")
-
-
-def _div(num: Column, den: Column) -> Column:
     # Integral division truncating toward zero, as SQL ``div``.
-    return F.when(den.isNull(), F.lit(None)).otherwise(
-        (F.signum(num) * F.signum(den) * F.floor(F.abs(num) / F.abs(den))).cast("decimal(38,0)"))
+    quotient = F.signum(num) * F.signum(den) * F.floor(F.abs(num) / F.abs(den))
+    return F.when(den == 0, F.lit(None)).otherwise(quotient).cast("long")
 
 
 WEIGHTED_AVG_FUNCTION = "weighted_avg"
@@ -34,14 +30,13 @@ def register_weighted_avg(spark: SparkSession, name: str = WEIGHTED_AVG_FUNCTION
     so each group's values meet in one task: use it for bounded groups. Native SQL
     ``sum(v * w) div sum(w)`` -- what :func:`weighted_mean` builds -- scales to any group.
     """
-    import pandas as pd
-
     @F.pandas_udf("long")
-    def weighted_avg(value: pd.Series, weight: pd.Series) -> int | None:
+    def weighted_avg(value: pd.Series, weight: pd.Series) -> int:
         total_weight = int(weight.astype("int64").sum())
         if total_weight == 0:
             return None
-        total = sum(int(v) * int(w) for v, w in zip(value.tolist(), weight.tolist()))
+        # Python integers: the weighted sum cannot overflow.
+        total = int((value.astype(object) * weight.astype(object)).sum())
         q = abs(total) // abs(total_weight)
         return q if (total >= 0) == (total_weight > 0) else -q
 

@@ -249,3 +249,20 @@ def test_periodic_reports_across_small_batches(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(got) == sorted(expected) and len(got) > 1000
+
+
+def test_registered_weighted_avg_matches_native(spark):
+    import os
+    from clickpulse.functions.aggregates import register_weighted_avg
+    from clickpulse.plans import per_user
+    from conftest import data_root
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    name = register_weighted_avg(spark)
+    per_user.clicks(spark, tables_dir, with_ts=False).createOrReplaceTempView("weighted_clicks")
+    via_sql = spark.sql(f"SELECT user_name, {name}(ts_ms, 1) AS avg_ts FROM weighted_clicks GROUP BY user_name")
+    native = per_user.weighted_avg_ts(spark, tables_dir)
+    assert via_sql.exceptAll(native).count() == 0 and native.exceptAll(via_sql).count() == 0
+    df = spark.createDataFrame([("a", -7, 2), ("a", 2, 1), ("b", 5, 0)], "k string, v long, w long")
+    df.createOrReplaceTempView("weighted_small")
+    got = {r.k: r.m for r in spark.sql(f"SELECT k, {name}(v, w) AS m FROM weighted_small GROUP BY k").collect()}
+    assert got == {"a": -4, "b": None}  # (-14 + 2) div 3 truncates toward zero; weight 0 gives null
