@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from clickpulse.functions.text import trim_ws
 from clickpulse.operators import joins, words
 from clickpulse.operators.clean import clean_clicks, with_event_time
 from clickpulse.sources.click_lines import parse_click_lines
@@ -265,7 +266,7 @@ def match_rules(actions: DataFrame, rules: DataFrame, path: str, checkpoint: str
     Within a micro-batch, a user's actions are ordered by (ts_ms, seq); across batches
     they must arrive in that order.
     """
-    a = actions.withColumn("action", F.btrim("action"))
+    a = actions.withColumn("action", trim_ws("action"))
     steps = a.groupBy("user_name").applyInPandasWithState(
         _previous_action, "seq long, user_name string, prev_action string, action string, ts_ms long",
         "prev string", "append", GroupStateTimeout.NoTimeout)
