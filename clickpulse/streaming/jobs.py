@@ -49,10 +49,10 @@ def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, mode: str = "app
 
 
 def _batch_stored(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether ``path`` already holds rows of ``batch_id`` (folders ``batch_id=<n>``)."""
+    """Whether ``path/batch_id=<n>`` already holds rows; only that folder is read."""
     from pyspark.errors import AnalysisException
     try:
-        return spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return spark.read.parquet(f"{path}/batch_id={batch_id}").limit(1).count() > 0
     except AnalysisException:
         return False
 
