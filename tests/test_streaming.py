@@ -230,3 +230,15 @@ def test_sql_over_stream_and_side_outputs(spark, tables_dir, scratch_dir):
     jobs.write_route_outputs(classes, "lateness", f"{scratch_dir}/classes")
     too_late = spark.read.parquet(f"{scratch_dir}/classes/lateness=too_late")
     assert too_late.count() == classes.where("lateness = 'too_late'").count()
+
+
+def test_write_batch_once_skips_a_replayed_batch(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    rows = spark.range(5)
+    jobs.write_batch_once(rows, path, 3)
+    jobs.write_batch_once(rows, path, 3)  # the same batch delivered again after a restart
+    jobs.write_batch_once(spark.range(2), path, 4)
+    back = spark.read.parquet(path)
+    assert back.count() == 7
+    assert sorted((r.batch_id, r.n) for r in back.groupBy("batch_id").agg(F.count("*").alias("n")).collect()) == \
+        [(3, 5), (4, 2)]
