@@ -34,3 +34,14 @@ def kafka_sink(df: DataFrame, servers: str, topic: str, checkpoint: str | None =
                 .option("topic", topic).option("checkpointLocation", checkpoint).start())
     df.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
     return None
+
+
+def kafka_click_lines(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
+    """Raw click lines from a topic in the shape the ingest job reads: ``line_id`` (the
+    partition in the high bits, the offset in the low 40 bits: unique and increasing per
+    partition), ``file_name`` (``topic-partition``) and ``line`` (the message text)."""
+    src = kafka_source(spark, servers, topic, starting_offsets)
+    return src.select(
+        (F.shiftleft(F.col("partition").cast("long"), 40) + F.col("offset")).alias("line_id"),
+        F.concat_ws("-", F.col("topic"), F.col("partition").cast("string")).alias("file_name"),
+        F.col("value").alias("line"))
