@@ -11,6 +11,7 @@ from clickpulse.llm.exact_dedup import exact_duplicates
 from clickpulse.llm.fingerprint import fingerprint_edits
 from clickpulse.llm.kd_shards import shard_documents
 from clickpulse.llm.mixing import mix_sources
+from clickpulse.llm.repeated_passages import cut_repeated_passages
 from clickpulse.llm.sentence_pieces import encode_documents
 from clickpulse.llm.simhash_dedup import near_duplicates
 from clickpulse.llm.token_count import count_tokens
@@ -40,6 +41,11 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def passages_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What cutting passages of 50 bytes and more that an earlier document holds removes from each."""
+    return cut_repeated_passages(read_table(spark, tables_dir, "documents"), with_text=False).drop("kept_text")
+
+
 def sentence_piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as ids of vocabulary pieces, with a check that decoding restores the text."""
     return encode_documents(read_table(spark, tables_dir, "documents"))
