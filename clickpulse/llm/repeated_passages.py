@@ -156,7 +156,7 @@ def _spans(length: int, at_once: int):
 
 
 def _cut(length: int, with_text: bool):
-    """For rows (own_id, text, spans): what is left of the text."""
+    """For rows (id, text, spans): what is left of the text."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -186,8 +186,7 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     share with each other. Other columns are ignored, and an empty table gives an empty result.
     """
     least = -(1 << 63)
-    rows = docs.select(F.col(id_col).alias("own_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(least)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = rows.select("id", "text", "own_id")
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(least)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = Anchors(length)
@@ -197,20 +196,22 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.int64)])), pa.array(ids)], ["anchor", "id"])
 
     same = Window.partitionBy("anchor")
-    everywhere = rows.select("id", "text").mapInArrow(anchors, "anchor long, id long")
+    everywhere = texts.mapInArrow(anchors, "anchor long, id long")
     shared = everywhere.withColumns({"from": F.min("id").over(same), "to": F.max("id").over(same), "n": F.count("*").over(same)}).where("from < to")
 
-    checksums = rows.select("id", F.xxhash64("text").alias("a"), F.crc32(F.col("text").cast("binary")).alias("b"), F.length("text").alias("c"))
-    firsts = checksums.groupBy("a", "b", "c").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    checksums = texts.select("id", F.xxhash64("text").alias("a"), F.crc32(F.col("text").cast("binary")).alias("b"), F.length("text").alias("c"))
+    firsts = checksums.groupBy("a", "b", "c").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copies = checksums.join(firsts, ["a", "b", "c"]).where("id > first").select("id", "b")
+    # An anchor that only the copies of one text share tells nothing, and copies are cut whole.
+    owners = firsts.groupBy(F.col("first").alias("id")).agg(F.max("copies").alias("own")).union(copies.select("id", F.lit(1 << 62)).distinct())
 
     hot = F.col("n") > at_once
-    by_document = (shared.groupBy("id").agg(F.collect_list(F.when(~hot, F.col("anchor"))).alias("shared"), F.collect_list(F.when(hot, F.col("anchor"))).alias("hot"))
-                   .join(copies.select("id").distinct(), "id", "left_anti"))
+    by_document = (shared.join(owners, "id", "left").where("n > coalesce(own, 1)").groupBy("id")
+                   .agg(F.collect_list(F.when(~hot, F.col("anchor"))).alias("shared"), F.collect_list(F.when(hot, F.col("anchor"))).alias("hot")))
     contexts = texts.join(by_document, "id").select("id", "text", "shared", "hot").mapInArrow(_contexts(length), "anchor long, id long, text_check long, start long, context binary")
     dealt = contexts.repartition(tasks_for(docs), "anchor").sortWithinPartitions("anchor")
     spans = dealt.mapInArrow(_spans(length, at_once), "id long, text_check long, start long, stop long")
     whole = copies.select("id", F.col("b").alias("text_check"), F.lit(0).cast("long").alias("start"), F.lit(1 << 62).alias("stop"))
     by_id = spans.union(whole).groupBy("id").agg(F.collect_list(F.struct("text_check", "start", "stop")).alias("spans"))
-    cut = texts.join(by_id, "id", "left").select("own_id", "text", "spans").mapInArrow(_cut(length, with_text), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
-    return cut.withColumnRenamed("id", id_col)
+    cut = texts.join(by_id, "id", "left").select("id", "text", "spans").mapInArrow(_cut(length, with_text), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    return cut.withColumn("id", F.when(F.col("id") != least, F.col("id"))).withColumnRenamed("id", id_col)
