@@ -14,7 +14,6 @@ documents share (a common licence line) send single windows, dealt out by their
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -103,20 +102,19 @@ def _contexts(length: int):
             for own, text, shared, hot in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 raw = text.encode()
                 found, first, last = anchors.find(raw)
-                check = zlib.crc32(raw)
                 for k in np.flatnonzero(np.isin(found, np.array(shared, np.int64))).tolist():
-                    rows.append((int(found[k]), own, check, int(first[k]), raw[first[k]:last[k] + length]))
+                    rows.append((int(found[k]), own, int(first[k]), raw[first[k]:last[k] + length]))
                 for k in np.flatnonzero(np.isin(found, np.array(hot, np.int64))).tolist():
                     for at in range(int(first[k]), int(last[k]) + 1):
                         window = raw[at:at + length]
-                        rows.append((xxhash.xxh64_intdigest(window) >> 1, own, check, at, window))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["anchor", "id", "text_check", "start", "context"])
+                        rows.append((xxhash.xxh64_intdigest(window) >> 1, own, at, window))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["anchor", "id", "start", "context"])
 
     return contexts
 
 
 def _spans(length: int, at_once: int):
-    """For contexts in order of anchor and id: the spans (id, text_check, start, stop) that are repeated."""
+    """For contexts in order of anchor and id: the spans (id, start, stop) that are repeated."""
 
     def judge(table: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
         ids = table["id"].to_numpy()
@@ -126,9 +124,9 @@ def _spans(length: int, at_once: int):
         begins = np.flatnonzero(repeated & np.concatenate([[True], ~repeated[:-1] | (context[1:] != context[:-1])]))
         row = order[context[begins]]
         start = table["start"].to_numpy()[row]
-        spans = [ids[row], table["text_check"].to_numpy()[row], start + offset[begins], start + offset[ends] + length]
+        spans = [table["id"].to_numpy()[row], start + offset[begins], start + offset[ends] + length]
         owns = np.unique(order[context[~repeated]])
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in spans], ["id", "text_check", "start", "stop"]), owns
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in spans], ["id", "start", "stop"]), owns
 
     def spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -163,8 +161,7 @@ def _cut(length: int, with_text: bool):
             rows = []
             for own, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 raw, kept, at, runs, last = text.encode(), [], 0, 0, -1
-                check = zlib.crc32(raw) if spans else 0
-                for start, stop in sorted((s["start"], min(s["stop"], len(raw))) for s in spans or () if s["text_check"] == check and len(raw) >= length):
+                for start, stop in sorted((s["start"], min(s["stop"], len(raw))) for s in spans or () if len(raw) >= length):
                     if start > last:
                         runs += 1
                         kept.append(raw[at:start])
@@ -182,8 +179,8 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Each byte is removed that lies in a string of ``length`` bytes which also starts in a document with
     a smaller id. Matches are judged on the input and never cross documents. ``kept_text`` (null
     unless ``with_text``) drops what cutting leaves of a split letter; ``kept_sha256`` is over all remaining bytes. Null texts
-    count as empty and null ids as the smallest id. Rows that repeat an id keep what they
-    share with each other. Other columns are ignored, and an empty table gives an empty result.
+    count as empty and null ids as the smallest id. Rows that repeat an id must have the
+    same text, and keep what they share. Other columns are ignored, and an empty table gives an empty result.
     """
     least = -(1 << 63)
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(least)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -201,17 +198,17 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     checksums = texts.select("id", F.xxhash64("text").alias("a"), F.crc32(F.col("text").cast("binary")).alias("b"), F.length("text").alias("c"))
     firsts = checksums.groupBy("a", "b", "c").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    copies = checksums.join(firsts, ["a", "b", "c"]).where("id > first").select("id", "b")
+    copies = checksums.join(firsts, ["a", "b", "c"]).where("id > first").select("id")
     # An anchor that only the copies of one text share tells nothing, and copies are cut whole.
     owners = firsts.groupBy(F.col("first").alias("id")).agg(F.max("copies").alias("own")).union(copies.select("id", F.lit(1 << 62)).distinct())
 
     hot = F.col("n") > at_once
     by_document = (shared.join(owners, "id", "left").where("n > coalesce(own, 1)").groupBy("id")
                    .agg(F.collect_list(F.when(~hot, F.col("anchor"))).alias("shared"), F.collect_list(F.when(hot, F.col("anchor"))).alias("hot")))
-    contexts = texts.join(by_document, "id").select("id", "text", "shared", "hot").mapInArrow(_contexts(length), "anchor long, id long, text_check long, start long, context binary")
+    contexts = texts.join(by_document, "id").select("id", "text", "shared", "hot").mapInArrow(_contexts(length), "anchor long, id long, start long, context binary")
     dealt = contexts.repartition(tasks_for(docs), "anchor").sortWithinPartitions("anchor")
-    spans = dealt.mapInArrow(_spans(length, at_once), "id long, text_check long, start long, stop long")
-    whole = copies.select("id", F.col("b").alias("text_check"), F.lit(0).cast("long").alias("start"), F.lit(1 << 62).alias("stop"))
-    by_id = spans.union(whole).groupBy("id").agg(F.collect_list(F.struct("text_check", "start", "stop")).alias("spans"))
+    spans = dealt.mapInArrow(_spans(length, at_once), "id long, start long, stop long")
+    whole = copies.select("id", F.lit(0).cast("long").alias("start"), F.lit(1 << 62).alias("stop"))
+    by_id = spans.union(whole).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     cut = texts.join(by_id, "id", "left").select("id", "text", "spans").mapInArrow(_cut(length, with_text), "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
     return cut.withColumn("id", F.when(F.col("id") != least, F.col("id"))).withColumnRenamed("id", id_col)
