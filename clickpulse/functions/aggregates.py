@@ -15,9 +15,7 @@ def weighted_mean(value: Column, weight: Column) -> Column:
     """
     num = F.sum(value.cast("decimal(38,0)") * weight.cast("decimal(38,0)"))
     den = F.sum(weight.cast("decimal(38,0)"))
-    # Integral division truncating toward zero, as SQL ``div``.
-    quotient = F.signum(num) * F.signum(den) * F.floor(F.abs(num) / F.abs(den))
-    return F.when(den == 0, F.lit(None)).otherwise(quotient).cast("long")
+    return F.when(den == 0, F.lit(None)).otherwise(F.call_function("div", num, den)).cast("long")
 
 
 WEIGHTED_AVG_FUNCTION = "weighted_avg"

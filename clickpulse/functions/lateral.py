@@ -15,7 +15,7 @@ def register_split_parts(spark: SparkSession, name: str = SPLIT_PARTS_FUNCTION)
     separators, gives no row. ``len`` counts UTF-16 code units. The function is plain
     SQL, so a lateral call compiles to a native generator.
     """
-    stripped = "regexp_replace(s, concat('(?:\\\\Q', sep, '\\\\E)+$'), '')"
+    stripped = "regexp_replace(s, concat('(?:\\\\Q', sep, '\\\\E)+\\\\z'), '')"
     spark.sql(f"""
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING, sep STRING)
 RETURNS TABLE (pos INT, word STRING, len INT)

@@ -34,15 +34,9 @@ def split_drop_trailing(col: Column | str, sep: str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     escaped = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{escaped})+$", "")
+    stripped = F.regexp_replace(c, rf"(?:{escaped})+\z", "")
     return (
         F.when(c.isNull(), F.lit(None))
         .when((c != "") & (stripped == ""), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, escaped, -1))
     )
-
-
-def utf16_length(col: Column | str) -> Column:
-    """Length in UTF-16 code units: characters outside the BMP count twice."""
-    c = F.col(col) if isinstance(col, str) else col
-    return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")

@@ -34,13 +34,6 @@ def with_event_time(df: DataFrame, ms_col: str = "ts_ms", ts_col: str = "ts",
     return out.withWatermark(ts_col, delay) if delay else out
 
 
-def window_bounds(ms_col: str, size_ms: int, prefix: str = "window"):
-    """Epoch-aligned ``[start, end)`` bounds, as timestamps, of the tumbling window of a row."""
-    start = F.col(ms_col) - F.pmod(F.col(ms_col), F.lit(size_ms))
-    return (F.timestamp_millis(start).alias(f"{prefix}_start"),
-            F.timestamp_millis(start + size_ms).alias(f"{prefix}_end"))
-
-
 def floor_to(ms_col: str, size_ms: int):
     """Start, in epoch milliseconds, of the epoch-aligned window of ``size_ms`` holding a row."""
     return F.col(ms_col) - F.pmod(F.col(ms_col), F.lit(size_ms))

@@ -3,41 +3,67 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickpulse.sinks import markers
 
 MAX_BATCH_ROWS = 1000
 MAX_RETRIES = 5
+PARTS = 8
+
+
+def append_parts(df: DataFrame, insert: Callable[[DataFrame], None], parts: int = PARTS, retries: int = MAX_RETRIES, backoff_s: float = 0.2,
+                 done: Callable[[int], bool] = lambda part: False, finish: Callable[[int], None] = lambda part: None) -> None:
+    """Call ``insert`` once for each part of ``df``, and again only for parts that fail.
+
+    A part is one task and so one transaction: it is there wholly or not at all. The rows are stored
+    first, so that a second try sends the same ones. Parts for which ``done`` holds are left out.
+    """
+    stored = df.withColumn("_part", F.pmod(F.spark_partition_id(), F.lit(parts))).checkpoint()
+
+    def send(part: int) -> None:
+        for attempt in range(retries + 1):
+            try:
+                insert(stored.where(F.col("_part") == part).drop("_part").coalesce(1))
+                return finish(part)
+            except Exception:
+                if attempt == retries:
+                    raise
+                time.sleep(backoff_s * (attempt + 1))
+
+    with ThreadPoolExecutor(parts) as pool:
+        list(pool.map(send, [part for part in range(parts) if not done(part)]))
+
+
+def _insert(url: str, table: str, properties: dict[str, str] | None, batch_rows: int) -> Callable[[DataFrame], None]:
+    return lambda rows: rows.write.mode("append").options(batchsize=str(batch_rows), **(properties or {})).jdbc(url, table)
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-                batch_rows: int = MAX_BATCH_ROWS, retries: int = MAX_RETRIES, backoff_s: float = 0.2) -> None:
+                batch_rows: int = MAX_BATCH_ROWS, retries: int = MAX_RETRIES, parts: int = PARTS) -> None:
     """Insert the rows of ``df`` into ``table``; connection settings come from the caller.
 
-    Each task sends ``INSERT`` batches of at most ``batch_rows`` rows. A failed write is
-    tried again up to ``retries`` times; ``isolationLevel`` defaults to READ_COMMITTED,
-    so each task's rows commit together and a retried task does not leave a partial
-    copy behind.
+    Rows go in ``parts`` parallel transactions of ``INSERT`` batches of at most ``batch_rows`` rows;
+    one that fails is tried again up to ``retries`` times, the others are not repeated. The
+    session needs a checkpoint folder.
     """
-    opts = {"batchsize": str(batch_rows), **(properties or {})}
-    attempt = 0
-    while True:
-        try:
-            df.write.mode("append").options(**opts).jdbc(url, table)
-            return
-        except Exception:
-            attempt += 1
-            if attempt > retries:
-                raise
-            time.sleep(backoff_s * attempt)
+    append_parts(df, _insert(url, table, properties, batch_rows), parts, retries)
 
 
 def jdbc_append_stream(df: DataFrame, url: str, table: str, checkpoint: str,
                        properties: dict[str, str] | None = None, batch_rows: int = MAX_BATCH_ROWS,
-                       retries: int = MAX_RETRIES):
-    """Streaming form: each micro-batch is appended once per batch id (at least once on
-    a crash between the insert and the checkpoint commit)."""
+                       retries: int = MAX_RETRIES, parts: int = PARTS):
+    """Streaming form: markers beside the checkpoint tell which parts of a batch are in the table,
+    so a replayed batch only sends the rest. Only a crash between a commit and its marker
+    repeats one part."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        jdbc_append(batch, url, table, properties, batch_rows, retries)
+        spark = batch.sparkSession
+        name = f"{checkpoint.rstrip('/')}/inserted/{batch_id}-"
+        append_parts(batch, _insert(url, table, properties, batch_rows), parts, retries,
+                     done=lambda part: bool(markers.matching(spark, f"{name}{part}")), finish=lambda part: markers.mark(spark, f"{name}{part}"))
 
     return df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()

@@ -4,7 +4,8 @@ A line is valid when splitting it on commas gives exactly three fields and, afte
 trimming each field of white space and control characters, user and url are non-empty
 and the time is an optional sign followed by decimal digits that fits a bigint. Tabs
 are not separators. Invalid lines get the first failing reason: ``field_count``,
-``empty_field`` or ``bad_time``. Everything is a built-in expression, so parsing runs
+``empty_field`` or ``bad_time``. A valid time beyond
+the range of timestamps gives a null ``ts``. Everything is a built-in expression, so parsing runs
 inside whole-stage codegen and works the same on a stream.
 """
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from clickpulse.functions.text import trim_ws
 
 TIME_PATTERN = r"^[+-]?[0-9]+$"
+#: Timestamps count microseconds in 64 bits, so larger times in milliseconds have none.
+LARGEST_TIMESTAMP_MS = ((1 << 63) - 1) // 1000
 
 
 def parse_click_lines(df: DataFrame, line_col: str = "line", sep: str = ",") -> DataFrame:
@@ -32,7 +35,7 @@ def parse_click_lines(df: DataFrame, line_col: str = "line", sep: str = ",") ->
             .withColumn("user_name", F.when(F.col("reason").isNull(), user))
             .withColumn("url", F.when(F.col("reason").isNull(), url))
             .withColumn("ts_ms", F.when(F.col("reason").isNull(), ts_ms))
-            .withColumn("ts", F.timestamp_millis("ts_ms")))
+            .withColumn("ts", F.when(F.abs(F.col("ts_ms").cast("decimal(20,0)")) <= LARGEST_TIMESTAMP_MS, F.timestamp_millis("ts_ms"))))
 
 
 def valid_clicks(parsed: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ Every job takes streaming DataFrames (from :func:`read_stream` or a message topi
 output and checkpoint folders chosen by the caller, and returns the started queries.
 Checkpoints make each job resume after a stop without writing a row twice: file sinks
 commit through their own log, and ``foreachBatch`` writers store each batch id once,
-so a replayed batch is skipped rather than repeated. No writer deletes anything.
+so a replayed batch is skipped and a half-written one is written again. No writer deletes
+anything.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from clickpulse.functions.text import trim_ws
 from clickpulse.operators import joins, words
 from clickpulse.operators.clean import clean_clicks, with_event_time
+from clickpulse.sinks import markers
 from clickpulse.sources.click_lines import parse_click_lines
 
 CLICK_SCHEMA = "seq long, user_name string, url string, ts_ms long, ingest_ts timestamp"
@@ -27,6 +30,8 @@ CLICK_LINE_SCHEMA = "line_id long, file_name string, line string"
 WORD_LINE_SCHEMA = "line_id long, line string"
 ACTION_SCHEMA = "seq long, user_name string, action string, ts_ms long"
 APP_PAYMENT_SCHEMA = "order_id string, channel string, ts_ms long"
+#: Clicks arrive up to eight hours late; with this delay every one of them counts.
+ALL_CLICKS_DELAY = "9 hours"
 PROVIDER_PAYMENT_SCHEMA = "order_id string, channel string, status string, ts_ms long"
 
 
@@ -48,46 +53,67 @@ def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, mode: str = "app
     return w.start()
 
 
-def _batch_stored(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether ``path/batch_id=<n>`` already holds rows; only that folder is read."""
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.parquet(f"{path}/batch_id={batch_id}").limit(1).count() > 0
-    except AnalysisException:
-        return False
+def write_batch_once(batch: DataFrame, path: str, batch_id: int, checkpoint: str | None = None,
+                     partition_by: list[str] | None = None) -> None:
+    """Store one micro-batch under ``path``, once, whatever is replayed.
 
-
-def write_batch_once(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch under ``path/batch_id=<n>`` unless that batch is already
-    stored: a batch replayed after a restart is skipped, and nothing is ever deleted."""
-    if not _batch_stored(batch.sparkSession, path, batch_id):
-        batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
+    Each attempt writes a folder of its own, ``batch_id=<n>/attempt=<id>``, which counts once Spark
+    has put its ``_SUCCESS`` marker there. A batch with a complete attempt is skipped; what a
+    crash left half written is ignored by :func:`read_batches`, and nothing is deleted. With
+    ``checkpoint``, a table takes batches from that checkpoint's query only, as batch numbers
+    start again in a new one.
+    """
+    spark = batch.sparkSession
+    if checkpoint is not None:
+        owner = markers.query_id(spark, checkpoint)
+        others = [f for f in markers.matching(spark, f"{path}/_written_by_*") if not f.endswith(owner)]
+        if others:
+            raise ValueError(f"{path} holds batches of another checkpoint than {checkpoint}; give the new query a new table")
+        markers.mark(spark, f"{path}/_written_by_{owner}")
+    if not markers.matching(spark, f"{path}/batch_id={batch_id}/attempt=*/_SUCCESS"):
+        writer = batch.write.partitionBy(*partition_by) if partition_by else batch.write
+        writer.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all batches that :func:`write_batch_once` stored completely, with their ``batch_id``."""
+    done = [f.rsplit("/", 1)[0] for f in markers.matching(spark, f"{path}/batch_id=*/attempt=*/_SUCCESS")]
+    if not done:
+        raise ValueError(f"no complete batch under {path}")
+    return spark.read.option("basePath", path).parquet(*done).drop("attempt")
 
 
 def ingest_click_lines(lines: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
-                       trigger: dict | None = None) -> list[StreamingQuery]:
-    """Validate raw click lines; append valid clicks to a Parquet table partitioned by UTC
-    date and invalid lines, with their reason, to a quarantine folder.
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Validate raw click lines; append valid clicks to a table partitioned by UTC date and
+    invalid lines, with their reason, to a quarantine table.
 
     ``lines`` needs line_id, file_name and line (a topic's offset can serve as line_id).
-    Two file-sink queries share the parse; each commits exactly once through its log.
+    One query writes both, so each line it reads is in exactly one of them. Read both with
+    :func:`read_batches`. Times outside the years 1 to 9999 have a null date.
     """
     parsed = parse_click_lines(lines)
-    valid = parsed.where(F.col("reason").isNull()).select(
-        "line_id", "file_name", "user_name", "url", "ts_ms", "ts",
-        F.date_from_unix_date(F.floor(F.col("ts_ms") / 86_400_000).cast("int")).alias("date"))
-    bad = parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason")
-    return [_start(valid, "parquet", table_path, f"{checkpoint}/valid", partition_by=["date"], trigger=trigger),
-            _start(bad, "parquet", quarantine_path, f"{checkpoint}/quarantine", trigger=trigger)]
+    date = F.when(F.col("ts").between("0001-01-01", "9999-12-30"), F.date_from_unix_date(F.floor(F.col("ts_ms") / 86_400_000).cast("int")))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        valid = batch.where(F.col("reason").isNull()).select("line_id", "file_name", "user_name", "url", "ts_ms", "ts", date.alias("date"))
+        bad = batch.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason")
+        write_batch_once(valid, table_path, batch_id, checkpoint, ["date"])
+        write_batch_once(bad, quarantine_path, batch_id, checkpoint)
+        batch.unpersist()
 
-def click_events(clicks: DataFrame, delay: str = "2 seconds") -> DataFrame:
+    w = parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(**trigger) if trigger else w).start()
+
+
+def click_events(clicks: DataFrame, delay: str = ALL_CLICKS_DELAY) -> DataFrame:
     """Cleaned clicks with ``ts`` as event time under a bounded disorder."""
     return with_event_time(clean_clicks(clicks), "ts_ms", "ts", delay)
 
 
 def window_counts(clicks: DataFrame, keys: list[str], path: str, checkpoint: str, size: str = "10 seconds",
-                  slide: str | None = None, delay: str = "2 seconds", trigger: dict | None = None) -> StreamingQuery:
+                  slide: str | None = None, delay: str = ALL_CLICKS_DELAY, trigger: dict | None = None) -> StreamingQuery:
     """Append each closed window's counts per key to a Parquet folder; rows behind the
     watermark are dropped."""
     ev = click_events(clicks, delay)
@@ -104,7 +130,7 @@ def url_counts_dropping_late(clicks: DataFrame, path: str, checkpoint: str, dela
 
 
 def top_urls(clicks: DataFrame, path: str, checkpoint: str, n: int = 2, size: str = "10 seconds",
-             slide: str = "5 seconds", delay: str = "2 seconds", trigger: dict | None = None) -> StreamingQuery:
+             slide: str = "5 seconds", delay: str = ALL_CLICKS_DELAY, trigger: dict | None = None) -> StreamingQuery:
     """Append each complete window's top-``n`` urls (count descending, then url).
 
     Two chained window aggregates in append mode: counts per (window, url), then per
@@ -122,13 +148,16 @@ def top_urls(clicks: DataFrame, path: str, checkpoint: str, n: int = 2, size: st
     return _start(rows, "parquet", path, checkpoint, trigger=trigger)
 
 
-def dedup_clicks(clicks: DataFrame, path: str, checkpoint: str, delay: str = "10 minutes",
+def dedup_clicks(clicks: DataFrame, path: str, checkpoint: str, delay: str = ALL_CLICKS_DELAY,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Write the first arrival of each (user_name, url, ts_ms); the seen-click state is
-    bounded by the event-time watermark."""
+    """Write each (user_name, url, ts_ms) once, as the delivery with the smallest seq.
+
+    A click is written when the watermark has passed its time by ``delay``, so that deliveries that
+    overtake each other don't matter; ones that come later still are dropped.
+    """
     ev = clicks.withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", delay)
-    first = ev.dropDuplicatesWithinWatermark(["user_name", "url", "ts_ms"]).drop("ts")
-    return _start(first, "parquet", path, checkpoint, trigger=trigger)
+    first = ev.groupBy(F.window("ts", "1 second"), "user_name", "url", "ts_ms").agg(F.min(F.struct("seq", "ingest_ts")).alias("first"))
+    return _start(first.select("first.seq", "user_name", "url", "ts_ms", "first.ingest_ts"), "parquet", path, checkpoint, trigger=trigger)
 
 
 def reconcile_payments(app: DataFrame, provider: DataFrame, matched_path: str, alerts_path: str,
@@ -158,8 +187,8 @@ def reconcile_payments(app: DataFrame, provider: DataFrame, matched_path: str, a
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch_once(batch.where("outcome = 'matched'"), matched_path, batch_id)
-        write_batch_once(batch.where("outcome <> 'matched'"), alerts_path, batch_id)
+        write_batch_once(batch.where("outcome = 'matched'"), matched_path, batch_id, checkpoint)
+        write_batch_once(batch.where("outcome <> 'matched'"), alerts_path, batch_id, checkpoint)
         batch.unpersist()
 
     w = out.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -177,22 +206,31 @@ def merge_user_totals(clicks: DataFrame, table_path: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         agg = batch.groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"), F.max("seq").alias("last_seq"))
-        write_batch_once(agg, table_path, batch_id)
+        write_batch_once(agg, table_path, batch_id, checkpoint)
 
     w = per_batch.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(**trigger) if trigger else w).start()
 
 
-def read_user_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current per-user totals: the fold of all merged batches."""
-    return spark.read.parquet(table_path).groupBy("user_name").agg(
-        F.sum("cnt").alias("cnt"), F.max("last_seq").alias("last_seq"))
+def read_user_totals(spark: SparkSession, table_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """Current per-user totals: the fold of all merged batches, or of a snapshot and the batches after it."""
+    rows = read_batches(spark, table_path)
+    if snapshot_path:
+        snapshot = spark.read.parquet(snapshot_path)
+        last = snapshot.agg(F.max("batch_id")).first()[0]
+        rows = rows.where(F.col("batch_id") > last).unionByName(snapshot)
+    return rows.groupBy("user_name").agg(F.sum("cnt").alias("cnt"), F.max("last_seq").alias("last_seq"))
+
 
+def compact_user_totals(spark: SparkSession, table_path: str, snapshot_path: str, earlier: str | None = None) -> None:
+    """Fold the batches merged so far (on top of an ``earlier`` snapshot) into a new snapshot folder.
 
-def compact_user_totals(spark: SparkSession, table_path: str, snapshot_path: str) -> None:
-    """Fold the merged batches into a new snapshot folder chosen by the caller (it must
-    not exist yet); new batches can then be merged on top of the snapshot."""
-    read_user_totals(spark, table_path).write.mode("errorifexists").parquet(snapshot_path)
+    Give that folder to :func:`read_user_totals`, which adds the batches that came later. Batch
+    folders up to the snapshot's ``batch_id`` are then no longer read and can be archived.
+    """
+    last = read_batches(spark, table_path).agg(F.max("batch_id")).first()[0]
+    totals = read_user_totals(spark, table_path, earlier)
+    totals.withColumn("batch_id", F.lit(last)).write.mode("errorifexists").parquet(snapshot_path)
 
 
 def upsert_latest_urls(clicks: DataFrame, table_path: str, checkpoint: str,
@@ -205,14 +243,14 @@ def upsert_latest_urls(clicks: DataFrame, table_path: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("user_name").agg(F.max(F.struct("seq", "url")).alias("_m")) \
             .select("user_name", F.col("_m.url").alias("url"), F.col("_m.seq").alias("seq"))
-        write_batch_once(latest, table_path, batch_id)
+        write_batch_once(latest, table_path, batch_id, checkpoint)
 
     w = per_batch.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(**trigger) if trigger else w).start()
 
 
 def read_latest_urls(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).groupBy("user_name").agg(F.max(F.struct("seq", "url")).alias("_m")) \
+    return read_batches(spark, table_path).groupBy("user_name").agg(F.max(F.struct("seq", "url")).alias("_m")) \
         .select("user_name", F.col("_m.url").alias("url"), F.col("_m.seq").alias("seq"))
 
 
@@ -364,7 +402,7 @@ def _followup_timers(period_ms: int):
 
 
 def event_time_followups_stream(clicks: DataFrame, path: str, checkpoint: str, after_ms: int = 10_000,
-                                delay: str = "2 seconds", trigger: dict | None = None) -> StreamingQuery:
+                                delay: str = ALL_CLICKS_DELAY, trigger: dict | None = None) -> StreamingQuery:
     """Arrival records at once, and per user and instant one follow-up ``after_ms`` later,
     fired by keyed event-time timers when the watermark passes it."""
     ev = click_events(clicks, delay).select("seq", "user_name", "ts_ms", "ts")
@@ -417,7 +455,7 @@ def _periodic_state(period_ms: int):
 
 
 def periodic_user_pv_stream(clicks: DataFrame, path: str, checkpoint: str, period_ms: int = 10_000,
-                            delay: str = "2 seconds", trigger: dict | None = None) -> StreamingQuery:
+                            delay: str = ALL_CLICKS_DELAY, trigger: dict | None = None) -> StreamingQuery:
     """Per user, lifetime click counts reported ``period_ms`` after a click that finds no
     report pending; count, pending timer and unsettled clicks are keyed state."""
     ev = click_events(clicks, delay).select("user_name", "ts_ms", "ts")
@@ -440,7 +478,7 @@ def late_window_updates_stream(clicks: DataFrame, table_path: str, checkpoint: s
         .select("url", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, table_path, batch_id)
+        write_batch_once(batch, table_path, batch_id, checkpoint)
 
     w = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(**trigger) if trigger else w).start()
@@ -448,7 +486,7 @@ def late_window_updates_stream(clicks: DataFrame, table_path: str, checkpoint: s
 
 def read_window_updates(spark: SparkSession, table_path: str) -> DataFrame:
     """Current per-url window counts: the latest update of each (url, window)."""
-    t = spark.read.parquet(table_path)
+    t = read_batches(spark, table_path)
     return t.groupBy("url", "window_start", "window_end").agg(F.max(F.struct("batch_id", "cnt")).alias("_m")) \
         .select("url", "window_start", "window_end", F.col("_m.cnt").alias("cnt"))
 
@@ -481,14 +519,14 @@ def apply_changelog(feed: DataFrame, table_path: str, checkpoint: str, key: str
         upserts = batch.where(F.col("op").isin("+I", "+U"))
         latest = upserts.groupBy(key).agg(F.max(F.struct(order, "cnt")).alias("_m")) \
             .select(key, F.col(f"_m.{order}").alias(order), F.col("_m.cnt").alias("cnt"))
-        write_batch_once(latest, table_path, batch_id)
+        write_batch_once(latest, table_path, batch_id, checkpoint)
 
     w = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(**trigger) if trigger else w).start()
 
 
 def read_changelog_table(spark: SparkSession, table_path: str, key: str = "user_name", order: str = "seq") -> DataFrame:
-    t = spark.read.parquet(table_path)
+    t = read_batches(spark, table_path)
     return t.groupBy(key).agg(F.max(F.struct(order, "cnt")).alias("_m")).select(key, F.col("_m.cnt").alias("cnt"))
 
 

@@ -266,3 +266,20 @@ def test_registered_weighted_avg_matches_native(spark):
     df.createOrReplaceTempView("weighted_small")
     got = {r.k: r.m for r in spark.sql(f"SELECT k, {name}(v, w) AS m FROM weighted_small GROUP BY k").collect()}
     assert got == {"a": -4, "b": None}  # (-14 + 2) div 3 truncates toward zero; weight 0 gives null
+
+
+def test_final_line_terminator_is_a_token(spark):
+    from clickpulse.functions.lateral import register_split_parts
+    from clickpulse.functions.text import split_drop_trailing
+    rows = spark.createDataFrame([("a \r",), ("a  ",)], "s string")
+    assert [r[0] for r in rows.select(split_drop_trailing("s", " ")).collect()] == [["a", "\r"], ["a"]]
+    name = register_split_parts(spark)
+    assert [r[0] for r in spark.sql(f"SELECT word FROM {name}(concat('a?', chr(13)), '?') ORDER BY pos").collect()] == ["a", "\r"]
+
+
+def test_weighted_mean_truncates_exactly(spark):
+    from pyspark.sql import functions as F
+    from clickpulse.functions.aggregates import weighted_mean
+    rows = spark.createDataFrame([(1, 2_999_999), (0, 1)], "v long, w long")
+    assert rows.select(weighted_mean(F.col("v"), F.col("w"))).first()[0] == 0
+    assert rows.select(weighted_mean(-F.col("v"), F.col("w"))).first()[0] == 0

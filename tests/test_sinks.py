@@ -185,3 +185,17 @@ def test_text_archive_stream_resumes_without_duplicates(spark, tables_dir, scrat
     back = spark.read.text(out)
     expected = feeds.click_text_archive(spark, tables_dir).select(F.col("line").alias("value"))
     assert back.count() == expected.count() and back.exceptAll(expected).count() == 0
+
+
+def test_failed_part_is_sent_again_alone(spark):
+    table, failed = [], []
+
+    def insert(rows):  # a stand-in for the database; the part with row 7 fails once
+        ids = [r.id for r in rows.collect()]
+        if 7 in ids and not failed:
+            failed.append(True)
+            raise ConnectionError("made up for the test")
+        table.extend(ids)
+
+    jdbc.append_parts(spark.range(0, 40, 1, 6), insert, parts=4, backoff_s=0)
+    assert failed and sorted(table) == list(range(40))

@@ -55,14 +55,12 @@ def test_ingest_equals_batch_and_resumes(spark, tables_dir, scratch_dir):
     src = split_table(f"{tables_dir}/click_lines.parquet", f"{scratch_dir}/lines", "line_id", 3)
     table, quarantine, ck = f"{scratch_dir}/table", f"{scratch_dir}/quarantine", f"{scratch_dir}/ck"
     for _ in range(2):  # the second run restarts from the checkpoint and must add nothing
-        for q in jobs.ingest_click_lines(jobs.read_stream(spark, src, jobs.CLICK_LINE_SCHEMA, 1), table,
-                                         quarantine, ck, AVAILABLE_NOW):
-            run(q)
-    valid = spark.read.parquet(table).drop("date")
+        run(jobs.ingest_click_lines(jobs.read_stream(spark, src, jobs.CLICK_LINE_SCHEMA, 1), table, quarantine, ck, AVAILABLE_NOW))
+    valid = jobs.read_batches(spark, table).drop("date", "batch_id")
     batch = feeds.click_log_ingest(spark, tables_dir)
     assert valid.count() == batch.count()
     assert valid.exceptAll(batch).count() == 0
-    bad = spark.read.parquet(quarantine)
+    bad = jobs.read_batches(spark, quarantine).drop("batch_id")
     assert bad.exceptAll(feeds.invalid_click_lines(spark, tables_dir)).count() == 0
     assert bad.count() + valid.count() == spark.read.parquet(f"{tables_dir}/click_lines.parquet").count()
 
@@ -70,9 +68,8 @@ def test_ingest_equals_batch_and_resumes(spark, tables_dir, scratch_dir):
 def test_window_counts_equal_batch(spark, tables_dir, scratch_dir):
     src = split_table(f"{tables_dir}/page_clicks.parquet", f"{scratch_dir}/clicks", "seq", 3, _far_future_click())
     out = f"{scratch_dir}/out"
-    # A delay longer than any lateness in the data: every click counts, as in the batch job.
     run(jobs.window_counts(jobs.read_stream(spark, src, jobs.CLICK_SCHEMA, 1), ["user_name"], out,
-                           f"{scratch_dir}/ck", delay="12 hours", trigger=AVAILABLE_NOW))
+                           f"{scratch_dir}/ck", trigger=AVAILABLE_NOW))
     got = spark.read.parquet(out).where("user_name <> 'closer'")
     batch = windowed.tumbling_user_clicks(spark, tables_dir)
     assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
@@ -150,7 +147,7 @@ def test_reconcile_stream_outcomes(spark, tables_dir, scratch_dir):
                                 jobs.read_stream(spark, p_src, jobs.PROVIDER_PAYMENT_SCHEMA),
                                 f"{scratch_dir}/matched", f"{scratch_dir}/alerts", f"{scratch_dir}/ck",
                                 delay="10 hours", trigger=AVAILABLE_NOW))
-    got = spark.read.parquet(f"{scratch_dir}/matched").unionByName(spark.read.parquet(f"{scratch_dir}/alerts")) \
+    got = jobs.read_batches(spark, f"{scratch_dir}/matched").unionByName(jobs.read_batches(spark, f"{scratch_dir}/alerts")) \
         .where("order_id <> 'closer'")
     a = payments.first_payment_per_order(app1, "app", False)
     p = payments.first_payment_per_order(prov1, "provider", True)
@@ -238,7 +235,53 @@ def test_write_batch_once_skips_a_replayed_batch(spark, scratch_dir):
     jobs.write_batch_once(rows, path, 3)
     jobs.write_batch_once(rows, path, 3)  # the same batch delivered again after a restart
     jobs.write_batch_once(spark.range(2), path, 4)
-    back = spark.read.parquet(path)
+    back = jobs.read_batches(spark, path)
     assert back.count() == 7
     assert sorted((r.batch_id, r.n) for r in back.groupBy("batch_id").agg(F.count("*").alias("n")).collect()) == \
         [(3, 5), (4, 2)]
+
+
+def test_half_written_batch_is_written_again(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    # What a crash leaves: files of one attempt without the marker of a finished write.
+    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/batch_id=0/attempt=broken")
+    jobs.write_batch_once(spark.range(10), path, 0)
+    assert sorted(r.id for r in jobs.read_batches(spark, path).collect()) == list(range(10))
+
+
+def test_new_checkpoint_needs_a_new_table(spark, tables_dir, scratch_dir):
+    src = split_table(f"{tables_dir}/page_clicks.parquet", f"{scratch_dir}/clicks", "seq", 1)
+    stream = jobs.read_stream(spark, src, jobs.CLICK_SCHEMA)
+    run(jobs.merge_user_totals(stream, f"{scratch_dir}/totals", f"{scratch_dir}/ck1", AVAILABLE_NOW))
+    with pytest.raises(Exception, match="another checkpoint"):
+        jobs.merge_user_totals(stream, f"{scratch_dir}/totals", f"{scratch_dir}/ck2", AVAILABLE_NOW).awaitTermination()
+
+
+def test_snapshot_counts_with_later_batches(spark, scratch_dir):
+    table = f"{scratch_dir}/totals"
+    for batch_id, n in ((0, 3), (1, 2)):
+        jobs.write_batch_once(spark.createDataFrame([("ann", n, batch_id)], "user_name string, cnt long, last_seq long"), table, batch_id)
+    jobs.compact_user_totals(spark, table, f"{scratch_dir}/snapshot")
+    jobs.write_batch_once(spark.createDataFrame([("ann", 1, 9), ("bob", 1, 8)], "user_name string, cnt long, last_seq long"), table, 2)
+    for snapshot in (None, f"{scratch_dir}/snapshot"):
+        assert sorted(map(tuple, jobs.read_user_totals(spark, table, snapshot).collect())) == [("ann", 6, 9), ("bob", 1, 8)]
+
+
+def test_very_large_time_does_not_stop_the_ingest(spark, scratch_dir):
+    # Made-up log lines; the first time is valid but has no timestamp.
+    lines = spark.createDataFrame([(1, "f", "ann, ./home, 9223372036854775807"), (2, "f", "bob, ./home, 253402300800000"), (3, "f", "x")], jobs.CLICK_LINE_SCHEMA)
+    lines.write.parquet(f"{scratch_dir}/lines")
+    run(jobs.ingest_click_lines(jobs.read_stream(spark, f"{scratch_dir}/lines", jobs.CLICK_LINE_SCHEMA), f"{scratch_dir}/t", f"{scratch_dir}/q", f"{scratch_dir}/ck", AVAILABLE_NOW))
+    valid = {r.line_id: r.ts for r in jobs.read_batches(spark, f"{scratch_dir}/t").selectExpr("line_id", "string(ts) ts").collect()}
+    assert valid.keys() == {1, 2} and valid[1] is None and valid[2] is not None
+    assert jobs.read_batches(spark, f"{scratch_dir}/q").count() == 1
+
+
+def test_dedup_keeps_the_smallest_seq_in_any_order(spark, scratch_dir):
+    # Made-up clicks; the redelivery with seq 9 arrives before seq 2.
+    for i, rows in enumerate([[(9, "ann", "./a", 1000)], [(2, "ann", "./a", 1000), (3, "ann", "./b", 1000)], [(99, "z", "./z", 4_102_444_800_000)]]):
+        spark.createDataFrame([(*r, None) for r in rows], jobs.CLICK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/clicks/{i}")
+        os.utime(f"{scratch_dir}/clicks/{i}")
+    stream = jobs.read_stream(spark, f"{scratch_dir}/clicks/*", jobs.CLICK_SCHEMA, 1)
+    run(jobs.dedup_clicks(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck", trigger=AVAILABLE_NOW))
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch_dir}/out").where("seq < 99").collect()) == [2, 3]
