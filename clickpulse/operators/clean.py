@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.text import trim_ws
@@ -34,6 +34,7 @@ def with_event_time(df: DataFrame, ms_col: str = "ts_ms", ts_col: str = "ts",
     return out.withWatermark(ts_col, delay) if delay else out
 
 
-def floor_to(ms_col: str, size_ms: int):
+def floor_to(ms_col: Column | str, size_ms: int):
     """Start, in epoch milliseconds, of the epoch-aligned window of ``size_ms`` holding a row."""
-    return F.col(ms_col) - F.pmod(F.col(ms_col), F.lit(size_ms))
+    ms = F.col(ms_col) if isinstance(ms_col, str) else ms_col
+    return ms - F.pmod(ms, F.lit(size_ms))

@@ -29,12 +29,32 @@ def tumbling_count(df: DataFrame, keys: Sequence[str], size: str, ts_col: str =
             .select(*keys, *_window_cols(), cnt))
 
 
+def _milliseconds(text: str) -> int:
+    n, unit = text.split()
+    return int(n) * {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": HOUR_MS, "day": 24 * HOUR_MS}[unit.rstrip("s")]
+
+
+def slide_step_counts(df: DataFrame, keys: Sequence[str], size: str, slide: str, ts_col: str = "ts", cnt: str = "cnt") -> DataFrame:
+    """Keys, window_start, window_end and ``cnt``: the rows of each slide step, once for each sliding
+    window that covers the step.
+
+    Rows are counted per step first, so the copies for overlapping windows are of counts. ``size``
+    must be a multiple of ``slide``. Sum ``cnt`` per window for its total.
+    """
+    size_ms, slide_ms = _milliseconds(size), _milliseconds(slide)
+    if size_ms % slide_ms:
+        raise ValueError("the window size must be a multiple of the slide")
+    steps = df.groupBy(floor_to(F.unix_millis(ts_col), slide_ms).alias("_step"), *keys).agg(F.count(F.lit(1)).alias(cnt))
+    starts = F.explode(F.array(*[F.col("_step") - k * slide_ms for k in range(size_ms // slide_ms)]))
+    spread = steps.select(*keys, starts.alias("_start"), cnt)
+    return spread.select(*keys, F.timestamp_millis("_start").alias("window_start"), F.timestamp_millis(F.col("_start") + size_ms).alias("window_end"), cnt)
+
+
 def sliding_count(df: DataFrame, keys: Sequence[str], size: str, slide: str,
                   ts_col: str = "ts", cnt: str = "cnt") -> DataFrame:
     """Rows per key and sliding window; each row lands in size/slide windows."""
-    return (df.groupBy(F.window(ts_col, size, slide).alias("w"), *keys)
-            .agg(F.count(F.lit(1)).alias(cnt))
-            .select(*keys, *_window_cols(), cnt))
+    steps = slide_step_counts(df, keys, size, slide, ts_col, cnt)
+    return steps.groupBy(*keys, "window_start", "window_end").agg(F.sum(cnt).alias(cnt))
 
 
 def window_reduce_sum(df: DataFrame, keys: Sequence[str], size: str, value,
@@ -52,18 +72,19 @@ def window_uv(df: DataFrame, user_col: str, size: str, slide: str | None = None,
     Spark plans the distinct as a two-level aggregate (window and user, then window),
     so no window's user set is ever held in one row.
     """
-    w = F.window(ts_col, size, slide) if slide else F.window(ts_col, size)
-    return (df.groupBy(w.alias("w"))
+    if slide:
+        steps = slide_step_counts(df, [user_col], size, slide, ts_col)
+        return steps.groupBy("window_start", "window_end").agg(F.count_distinct(user_col).alias("uv"))
+    return (df.groupBy(F.window(ts_col, size).alias("w"))
             .agg(F.count_distinct(user_col).alias("uv"))
             .select(*_window_cols(), "uv"))
 
 
 def pv_per_uv(df: DataFrame, user_col: str, size: str, slide: str, ts_col: str = "ts") -> DataFrame:
     """Clicks, distinct users and clicks per user in each sliding window."""
-    return (df.groupBy(F.window(ts_col, size, slide).alias("w"))
-            .agg(F.count(F.lit(1)).alias("pv"), F.count_distinct(user_col).alias("uv"))
-            .select(*_window_cols(), "pv", "uv",
-                    (F.col("pv").cast("double") / F.col("uv")).alias("pv_per_uv")))
+    return (slide_step_counts(df, [user_col], size, slide, ts_col).groupBy("window_start", "window_end")
+            .agg(F.sum("cnt").alias("pv"), F.count_distinct(user_col).alias("uv"))
+            .withColumn("pv_per_uv", F.col("pv").cast("double") / F.col("uv")))
 
 
 def cumulate_count(df: DataFrame, keys: Sequence[str], step_ms: int, size_ms: int,

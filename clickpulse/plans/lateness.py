@@ -105,17 +105,25 @@ SELECT seq, user_name, url, ts_ms, {sql_ts('s')} AS window_start, watermark_ms,
 """
 
 
-def late_click_rate_hourly(spark: SparkSession, base_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
-    """Per hour of event time: on-time, allowed and too-late clicks and the too-late share."""
-    k = classified_clicks(spark, base_dir, rows_per_bucket=rows_per_bucket)
-    agg = k.groupBy(floor_to("ts_ms", HOUR_MS).alias("_h")).agg(
+def _late_rates(classified: DataFrame, *keys: str) -> DataFrame:
+    agg = classified.groupBy(*keys, floor_to("ts_ms", HOUR_MS).alias("_h")).agg(
         *[F.count(F.when(F.col("lateness") == c, 1)).alias(c) for c in ("on_time", "allowed", "too_late")])
     return agg.select(
-        F.timestamp_millis("_h").alias("window_start"), "on_time", "allowed", "too_late",
+        *keys, F.timestamp_millis("_h").alias("window_start"), "on_time", "allowed", "too_late",
         (F.col("too_late").cast("double") / (F.col("on_time") + F.col("allowed") + F.col("too_late")))
         .alias("too_late_share"))
 
 
+def late_click_rate_hourly(spark: SparkSession, base_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
+    """Per hour of event time: on-time, allowed and too-late clicks and the too-late share."""
+    return _late_rates(classified_clicks(spark, base_dir, rows_per_bucket=rows_per_bucket))
+
+
+def late_click_rate_by_url(spark: SparkSession, base_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
+    """The same per url, to find pages whose trackers deliver late."""
+    return _late_rates(classified_clicks(spark, base_dir, rows_per_bucket=rows_per_bucket), "url")
+
+
 LATE_CLICK_RATE_HOURLY_SQL = f"""
 WITH {_CLASSES_CTE}
 SELECT {sql_ts(sql_floor('ts_ms', 3600000))} AS window_start,
@@ -126,6 +134,8 @@ SELECT {sql_ts(sql_floor('ts_ms', 3600000))} AS window_start,
 FROM k GROUP BY 1
 """
 
+LATE_CLICK_RATE_BY_URL_SQL = LATE_CLICK_RATE_HOURLY_SQL.replace("SELECT make", "SELECT url, make").replace("FROM k GROUP BY 1", "FROM k GROUP BY 1, 2")
+
 
 def late_window_updates(spark: SparkSession, base_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
     """Per url, 10 s window counts when the watermark passes, then one correction per

@@ -68,6 +68,34 @@ def reconciliation_hourly_summary(spark: SparkSession, base_dir: str) -> DataFra
             .select(F.timestamp_millis("_h").alias("window_start"), "outcome", "n"))
 
 
+PERCENTILES = (5, 50, 90, 95, 99)
+
+
+def reconciliation_gap_percentiles(spark: SparkSession, base_dir: str, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
+    """Per hour of app time, percentiles of provider minus app time over all orders in both logs.
+
+    Gaps beyond the tolerance take part, as they show whether it fits. A percentile is
+    always a gap that occurs.
+    """
+    app, provider = (log.groupBy("order_id").agg(F.min("ts_ms").alias(name)) for name, log in (
+        ("app_ms", tables.app_payments(spark, base_dir, "order_id", "ts_ms")), ("provider_ms", tables.provider_payments(spark, base_dir, "order_id", "ts_ms"))))
+    gaps = app.join(provider, "order_id").select(floor_to("app_ms", HOUR_MS).alias("_h"), (F.col("provider_ms") - F.col("app_ms")).alias("gap"))
+    return gaps.groupBy("_h").agg(
+        F.count(F.lit(1)).alias("payments"), F.count_if(F.abs("gap") <= tolerance_ms).alias(f"within_{tolerance_ms // 1000}s"),
+        *[F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY gap)").cast("long").alias(f"p{p:02}_ms") for p in PERCENTILES],
+    ).withColumn("_h", F.timestamp_millis("_h")).withColumnRenamed("_h", "window_start")
+
+
+RECONCILIATION_GAP_PERCENTILES_SQL = f"""
+WITH a AS (SELECT order_id, min(ts_ms) AS t FROM app_payments GROUP BY 1),
+p AS (SELECT order_id, min(ts_ms) AS t FROM provider_payments GROUP BY 1),
+g AS (SELECT {sql_floor('a.t', 3600000)} AS h, p.t - a.t AS gap FROM a JOIN p USING (order_id))
+SELECT {sql_ts('h')} AS window_start, count(*) AS payments, count(*) FILTER (WHERE abs(gap) <= 5000) AS within_5s,
+       {', '.join(f'quantile_disc(gap, {p / 100}) AS p{p:02}_ms' for p in PERCENTILES)}
+FROM g GROUP BY h
+"""
+
+
 RECONCILIATION_HOURLY_SUMMARY_SQL = f"""
 WITH r AS ({PAYMENT_RECONCILIATION_SQL})
 SELECT {sql_ts(sql_floor('coalesce(app_ts_ms, provider_ts_ms)', 3600000))} AS window_start, outcome,

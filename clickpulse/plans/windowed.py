@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.operators import ranking, windows
@@ -109,6 +109,41 @@ SELECT {sql_ts('s')} AS window_start, {sql_ts('s + 10000')} AS window_end, count
 FROM w GROUP BY s
 """
 
+def sliding_window_uv(spark: SparkSession, base_dir: str, size: str = "10 seconds", slide: str = "5 seconds") -> DataFrame:
+    """Exact distinct users per sliding window."""
+    return windows.window_uv(clicks(spark, base_dir), "user_name", size, slide)
+
+
+SLIDING_WINDOW_UV_SQL = f"""
+WITH {CLEAN_CLICKS_CTE},
+w AS (SELECT user_name, {sql_floor('ts_ms', 5000)} - k * 5000 AS s FROM clicks, range(0, 2) t(k))
+SELECT {sql_ts('s')} AS window_start, {sql_ts('s + 10000')} AS window_end, count(DISTINCT user_name) AS uv
+FROM w GROUP BY s
+"""
+
+
+def trending_urls_hourly(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` pages of each hour whose views rose most against the hour before."""
+    hour = windows.HOUR_MS
+    counts = clicks(spark, base_dir, with_ts=False).groupBy("url", floor_to("ts_ms", hour).alias("h")).agg(F.count(F.lit(1)).alias("cnt"))
+    # Each count also stands as the next hour's earlier count, so one more aggregate pairs them.
+    both = counts.select("url", F.explode(F.array(F.struct("h", "cnt", F.lit(0).cast("long").alias("prev_cnt")),
+                                                  F.struct((F.col("h") + hour).alias("h"), F.lit(0).cast("long").alias("cnt"), F.col("cnt").alias("prev_cnt")))).alias("x"))
+    gains = (both.groupBy("url", "x.h").agg(F.sum("x.cnt").alias("cnt"), F.sum("x.prev_cnt").alias("prev_cnt"))
+             .withColumn("gain", F.col("cnt") - F.col("prev_cnt")).where("cnt > 0 AND gain > 0"))
+    rank = F.row_number().over(Window.partitionBy("h").orderBy(F.desc("gain"), "url"))
+    return gains.withColumn("rnk", rank).where(F.col("rnk") <= n).select(F.timestamp_millis("h").alias("window_start"), "rnk", "url", "cnt", "prev_cnt", "gain")
+
+
+TRENDING_URLS_HOURLY_SQL = f"""
+WITH {CLEAN_CLICKS_CTE},
+c AS (SELECT url, {sql_floor('ts_ms', 3600000)} AS h, count(*) AS cnt FROM clicks GROUP BY 1, 2),
+g AS (SELECT c.url, c.h, c.cnt, coalesce(p.cnt, 0) AS prev_cnt FROM c LEFT JOIN c p ON p.url = c.url AND p.h = c.h - 3600000)
+SELECT {sql_ts('h')} AS window_start, CAST(row_number() OVER (PARTITION BY h ORDER BY cnt - prev_cnt DESC, url) AS INTEGER) AS rnk,
+       url, cnt, prev_cnt, cnt - prev_cnt AS gain
+FROM g WHERE cnt > prev_cnt QUALIFY rnk <= 10
+"""
+
 # Registered view the SQL jobs query.
 CLICK_VIEW = "clicks"
 
