@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from clickpulse.llm.common import slices
 
 SPACE = "▁"
-MOST_WORDS = 300_000
+MOST_WORDS = 800_000
 LONGEST_KEPT = 64
 #: Added to the score of a byte piece, so that bytes are the last resort.
 BYTE_PENALTY = -20.0
@@ -35,23 +36,27 @@ class UnigramCodec:
         self.byte_ids = [0] * 256
         entries = {}
         for i, (piece, score) in enumerate(pieces):
-            byte = regex.fullmatch("<0x([0-9A-F]{2})>", piece)
+            byte = re.fullmatch("<0x([0-9A-F]{2})>", piece)
             if byte:
                 self.byte_ids[int(byte[1], 16)] = i
-            elif piece and not regex.fullmatch("<[a-z/]+>", piece):
+            elif piece and not re.fullmatch("<[a-z/]+>", piece):
                 entries.setdefault(piece, (i, score))
-        self.byte_values = {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        self.is_byte = np.zeros(len(pieces), bool)
+        self.is_byte[self.byte_ids] = True
+        self.raw = [p.encode() for p in self.pieces]
+        for byte, i in enumerate(self.byte_ids):
+            self.raw[i] = bytes([byte])
         letters = sorted({c for p in entries for c in p})
         self.codes = {c: i + 1 for i, c in enumerate(letters)}
         self.build(entries)
         within = {p[i:i + 2] for p in entries for i in range(len(p) - 1)}
         if any(pair[0] != SPACE and pair[1] == SPACE for pair in within):
             raise ValueError("a piece goes on after white space, so words can't be encoded one by one")
-        self.words = regex.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+        self.known: dict[str, bytes] = {}
 
     def build(self, entries: dict[str, tuple[int, float]]) -> None:
-        """Lay the trie out in ``base`` and ``check``; ``leaf`` holds (id, score) where a piece ends."""
+        """Lay the trie out in ``base`` and ``check``; ``ids`` and ``scores`` tell which piece ends at a node."""
         tree: list[dict[int, int]] = [{}]
         ends: dict[int, tuple[int, float]] = {}
         for piece, entry in entries.items():
@@ -61,7 +66,7 @@ class UnigramCodec:
                 if node == len(tree):
                     tree.append({})
             ends[node] = entry
-        self.base, self.check, self.leaf = [0], [-1], [None]
+        self.base, self.check, leaf = [0], [-1], [None]
         free, place, queue = 1, {0: 0}, [0]
         for node in queue:
             if not tree[node]:
@@ -74,71 +79,71 @@ class UnigramCodec:
             if missing > 0:
                 self.base += [0] * missing
                 self.check += [None] * missing
-                self.leaf += [None] * missing
+                leaf += [None] * missing
             self.base[place[node]] = start
             for c in codes:
                 child = tree[node][c]
                 place[child] = start + c
                 self.check[start + c] = place[node]
-                self.leaf[start + c] = ends.get(child)
+                leaf[start + c] = ends.get(child)
                 queue.append(child)
             while free < len(self.check) and self.check[free] is not None:
                 free += 1
         longest = max(self.codes.values(), default=0) + 1
         self.base += [0] * longest
         self.check += [None] * longest
-        self.leaf += [None] * longest
+        self.ids = [end[0] if end else 0 for end in leaf] + [0] * longest
+        self.scores = [end[1] if end else None for end in leaf] + [None] * longest
+        self.alone = [False] + [c in entries for c in self.codes]
 
-    def best_pieces(self, word: str) -> tuple[int, ...]:
+    def best_pieces(self, word: str) -> list[int]:
         """The ids of the best path through ``word``."""
-        base, check, leaf = self.base, self.check, self.leaf
+        base, check, scores, alone = self.base, self.check, self.scores, self.alone
         codes, n = [self.codes.get(c, 0) for c in word], len(word)
-        best, came = [0.0] + [-math.inf] * n, [(0, -1)] * (n + 1)
+        best, start, ends = [0.0] + [-math.inf] * n, [0] * (n + 1), [0] * (n + 1)
         for i in range(n):
-            so_far, node, single = best[i], 0, False
-            for j in range(i, n):
-                code = codes[j]
-                if not code:
-                    break
+            so_far, node, j = best[i], 0, i
+            for code in codes[i:]:
                 after = base[node] + code
                 if check[after] != node:
                     break
-                node, end = after, leaf[after]
-                if end is not None:
-                    single = single or j == i
-                    if so_far + end[1] > best[j + 1]:
-                        best[j + 1], came[j + 1] = so_far + end[1], (i, end[0])
-            if not single:
+                node = after
+                j += 1
+                score = scores[node]
+                if score is not None and so_far + score > best[j]:
+                    best[j], start[j], ends[j] = so_far + score, i, node
+            if not alone[codes[i]]:
                 cost = so_far + BYTE_PENALTY * len(word[i].encode())
                 if cost > best[i + 1]:
-                    best[i + 1], came[i + 1] = cost, (i, -1)
+                    best[i + 1], start[i + 1], ends[i + 1] = cost, i, 0
         path, at = [], n
         while at:
-            start, piece = came[at]
-            path.append([piece] if piece >= 0 else [self.byte_ids[b] for b in word[start:at].encode()])
-            at = start
-        return tuple(x for part in reversed(path) for x in part)
-
-    def encode(self, text: str) -> list[int]:
+            piece = ends[at]
+            path += [self.ids[piece]] if piece else [self.byte_ids[b] for b in reversed(word[start[at]:at].encode())]
+            at = start[at]
+        path.reverse()
+        return path
+
+    def learn(self, word: str) -> bytes:
+        """The ids of ``word`` as packed 32-bit numbers, kept for its next occurrence."""
+        found = np.array(self.best_pieces(word), np.int32).tobytes()
+        if len(word) <= LONGEST_KEPT:
+            self.known[word] = found
+        return found
+
+    def encode(self, text: str) -> np.ndarray:
         """Ids of the pieces of ``text``, which gets a leading space as the vocabulary expects."""
         if not text:
-            return []
-        known, ids = self.known, []
-        if len(known) > MOST_WORDS:
-            known.clear()
-        for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
-            found = known.get(word)
-            if found is None:
-                found = self.best_pieces(word)
-                if len(word) <= LONGEST_KEPT:
-                    known[word] = found
-            ids += found
-        return ids
+            return np.zeros(0, np.int32)
+        if len(self.known) > MOST_WORDS:
+            self.known.clear()
+        known, learn = self.known.get, self.learn
+        words = self.words.findall(SPACE + text.replace(" ", SPACE))
+        return np.frombuffer(b"".join([known(word) or learn(word) for word in words]), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; a ``▁`` of the text itself comes back as a space."""
-        parts = [self.byte_values.get(i) or self.pieces[i].encode() for i in ids]
-        return b"".join(parts).decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
 def load_pieces(model_file: str) -> list[tuple[str, float]]:
@@ -174,13 +179,16 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, id_col: str
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared.value
-        is_byte = set(codec.byte_ids)
         for batch in slices(batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             ids = [codec.encode(t) for t in texts]
+            ends = np.cumsum([0, *map(len, ids)])
+            all_ids = np.concatenate([*ids, np.zeros(0, np.int32)])
+            byte_pieces = np.diff(np.concatenate([[0], np.cumsum(codec.is_byte[all_ids])])[ends])
+            restored = [codec.decode(i.tolist()) == t for i, t in zip(ids, texts, strict=True)]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32())),
-                pa.array([sum(map(is_byte.__contains__, i)) for i in ids], pa.int64()), pa.array([codec.decode(i) == t for i, t in zip(ids, texts, strict=True)])],
+                batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array(np.diff(ends), pa.int64()),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(all_ids)), pa.array(byte_pieces, pa.int64()), pa.array(restored, pa.bool_())],
                 ["id", "n_chars", "n_pieces", "pieces", "n_byte_pieces", "restored"])
 
     encoded = rows.mapInArrow(encode, f"id {rows.schema['id'].dataType.simpleString()}, n_chars long, n_pieces long, pieces array<int>, n_byte_pieces long, restored boolean")
