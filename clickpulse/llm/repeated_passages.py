@@ -7,8 +7,9 @@ The contexts of shared anchors are dealt out by anchor; each task puts their suf
 and a neighbour in that order with as many bytes in common and a smaller id is the longest
 previous factor that covers the bytes. The first copy is kept, later ones are cut.
 
-Copies of whole texts are found by checksum before and sent nowhere. Anchors that very many
-documents share (a common licence line) send single windows, dealt out by their content.
+Copies of whole texts are found by checksum before and have no part in this. Anchors that very
+many documents share (a common licence line) send single windows, dealt out by their content.
+Where one task holds a context several times, only the smallest id sends it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ ANCHOR_BYTES = 16
 #: Contexts that a task puts in order at once; anchors shared by more documents send single windows.
 CONTEXTS_AT_ONCE = 20_000
 POSITION_BITS = 22
+#: Contexts that a task remembers to send them once.
+MOST_SEEN = 200_000
 
 
 class Anchors:
@@ -93,28 +97,53 @@ def previous_factors(contexts: list[bytes], ids: np.ndarray, length: int) -> tup
 
 
 def _contexts(length: int):
-    """For rows (id, text, shared, hot): the contexts of shared anchors, and single windows of hot ones."""
+    """For rows (id, text, shared, hot): the contexts of shared anchors, and single windows of hot ones.
+
+    A context that a smaller id had in the same task is repeated as a whole; it gives a span
+    (``start`` to ``stop``) and no context.
+    """
+    columns = {"anchor": pa.int64(), "id": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "context": pa.binary()}
 
     def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors = Anchors(length)
+        anchors, seen = Anchors(length), {}
         for batch in slices(batches, 64):
             rows = []
+            if len(seen) > MOST_SEEN:
+                seen.clear()
             for own, text, shared, hot in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                raw = text.encode()
+                raw, repeated = text.encode(), []
+
+                def is_new(start: int, context: bytes) -> bool:
+                    if seen.setdefault(context, own) >= own:
+                        seen[context] = own
+                        return True
+                    if repeated and start <= repeated[-1][1]:
+                        repeated[-1][1] = max(repeated[-1][1], start + len(context))
+                    else:
+                        repeated.append([start, start + len(context)])
+                    return False
+
                 found, first, last = anchors.find(raw)
-                for k in np.flatnonzero(np.isin(found, np.array(shared, np.int64))).tolist():
-                    rows.append((int(found[k]), own, int(first[k]), raw[first[k]:last[k] + length]))
-                for k in np.flatnonzero(np.isin(found, np.array(hot, np.int64))).tolist():
-                    for at in range(int(first[k]), int(last[k]) + 1):
+                split = np.isin(found, np.array(hot, np.int64))
+                for k in np.flatnonzero(split | np.isin(found, np.array(shared, np.int64))).tolist():
+                    start, context = int(first[k]), raw[first[k]:last[k] + length]
+                    if not is_new(start, context):
+                        continue
+                    if not split[k]:
+                        rows.append((int(found[k]), own, start, None, context))
+                        continue
+                    for at in range(start, int(last[k]) + 1):
                         window = raw[at:at + length]
-                        rows.append((xxhash.xxh64_intdigest(window) >> 1, own, at, window))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["anchor", "id", "start", "context"])
+                        if window == context or is_new(at, window):
+                            rows.append((xxhash.xxh64_intdigest(window) >> 1, own, at, None, window))
+                rows += [(own, own, start, stop, None) for start, stop in repeated]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(columns), columns.values(), strict=True)], list(columns))
 
     return contexts
 
 
 def _spans(length: int, at_once: int):
-    """For contexts in order of anchor and id: the spans (id, start, stop) that are repeated."""
+    """For contexts in order of anchor: the spans (id, start, stop) that are repeated, with those known before."""
 
     def judge(table: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
         ids = table["id"].to_numpy()
@@ -132,6 +161,11 @@ def _spans(length: int, at_once: int):
         waiting: list[pa.RecordBatch] = []
         rows = 0
         for batch in batches:
+            known = pc.is_valid(batch["stop"])
+            yield batch.filter(known).select(["id", "start", "stop"])
+            batch = batch.filter(pc.invert(known)).drop_columns(["stop"])
+            if not batch.num_rows:
+                continue
             waiting.append(batch)
             rows += batch.num_rows
             if rows < at_once:
@@ -192,20 +226,16 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
             ids = np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.int64)])), pa.array(ids)], ["anchor", "id"])
 
-    same = Window.partitionBy("anchor")
-    everywhere = texts.mapInArrow(anchors, "anchor long, id long")
-    shared = everywhere.withColumns({"from": F.min("id").over(same), "to": F.max("id").over(same), "n": F.count("*").over(same)}).where("from < to")
-
     checksums = texts.select("id", F.xxhash64("text").alias("a"), F.crc32(F.col("text").cast("binary")).alias("b"), F.length("text").alias("c"))
     firsts = checksums.groupBy("a", "b", "c").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copies = checksums.join(firsts, ["a", "b", "c"]).where("id > first").select("id")
-    # An anchor that only the copies of one text share tells nothing, and copies are cut whole.
-    owners = firsts.groupBy(F.col("first").alias("id")).agg(F.max("copies").alias("own")).union(copies.select("id", F.lit(1 << 62)).distinct())
 
+    same = Window.partitionBy("anchor")
+    everywhere = texts.join(copies, "id", "left_anti").select("id", "text").mapInArrow(anchors, "anchor long, id long")
+    shared = everywhere.withColumns({"from": F.min("id").over(same), "to": F.max("id").over(same), "n": F.count("*").over(same)}).where("from < to")
     hot = F.col("n") > at_once
-    by_document = (shared.join(owners, "id", "left").where("n > coalesce(own, 1)").groupBy("id")
-                   .agg(F.collect_list(F.when(~hot, F.col("anchor"))).alias("shared"), F.collect_list(F.when(hot, F.col("anchor"))).alias("hot")))
-    contexts = texts.join(by_document, "id").select("id", "text", "shared", "hot").mapInArrow(_contexts(length), "anchor long, id long, start long, context binary")
+    by_document = shared.groupBy("id").agg(F.collect_list(F.when(~hot, F.col("anchor"))).alias("shared"), F.collect_list(F.when(hot, F.col("anchor"))).alias("hot"))
+    contexts = texts.join(by_document, "id").select("id", "text", "shared", "hot").mapInArrow(_contexts(length), "anchor long, id long, start long, stop long, context binary")
     dealt = contexts.repartition(tasks_for(docs), "anchor").sortWithinPartitions("anchor")
     spans = dealt.mapInArrow(_spans(length, at_once), "id long, start long, stop long")
     whole = copies.select("id", F.lit(0).cast("long").alias("start"), F.lit(1 << 62).alias("stop"))
