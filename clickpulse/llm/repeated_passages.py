@@ -96,13 +96,18 @@ def previous_factors(contexts: list[bytes], ids: np.ndarray, length: int) -> tup
     return context, offset, repeated
 
 
+def _short(key: int) -> int:
+    """32 bits of a key, enough to deal contexts out: the bytes themselves are compared later."""
+    return (key & 0xFFFFFFFF) - (1 << 31)
+
+
 def _contexts(length: int):
     """For rows (id, text, shared, hot): the contexts of shared anchors, and single windows of hot ones.
 
     A context that a smaller id had in the same task is repeated as a whole; it gives a span
     (``start`` to ``stop``) and no context.
     """
-    columns = {"anchor": pa.int64(), "id": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "context": pa.binary()}
+    columns = {"anchor": pa.int32(), "id": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "context": pa.binary()}
 
     def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors, seen = Anchors(length), {}
@@ -130,13 +135,13 @@ def _contexts(length: int):
                     if not is_new(start, context):
                         continue
                     if not split[k]:
-                        rows.append((int(found[k]), own, start, None, context))
+                        rows.append((_short(int(found[k])), own, start, None, context))
                         continue
                     for at in range(start, int(last[k]) + 1):
                         window = raw[at:at + length]
                         if window == context or is_new(at, window):
-                            rows.append((xxhash.xxh64_intdigest(window) >> 1, own, at, None, window))
-                rows += [(own, own, start, stop, None) for start, stop in repeated]
+                            rows.append((_short(xxhash.xxh64_intdigest(window)), own, at, None, window))
+                rows += [(_short(own), own, start, stop, None) for start, stop in repeated]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(columns), columns.values(), strict=True)], list(columns))
 
     return contexts
@@ -235,7 +240,7 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = everywhere.withColumns({"from": F.min("id").over(same), "to": F.max("id").over(same), "n": F.count("*").over(same)}).where("from < to")
     hot = F.col("n") > at_once
     by_document = shared.groupBy("id").agg(F.collect_list(F.when(~hot, F.col("anchor"))).alias("shared"), F.collect_list(F.when(hot, F.col("anchor"))).alias("hot"))
-    contexts = texts.join(by_document, "id").select("id", "text", "shared", "hot").mapInArrow(_contexts(length), "anchor long, id long, start long, stop long, context binary")
+    contexts = texts.join(by_document, "id").select("id", "text", "shared", "hot").mapInArrow(_contexts(length), "anchor int, id long, start long, stop long, context binary")
     dealt = contexts.repartition(tasks_for(docs), "anchor").sortWithinPartitions("anchor")
     spans = dealt.mapInArrow(_spans(length, at_once), "id long, start long, stop long")
     whole = copies.select("id", F.lit(0).cast("long").alias("start"), F.lit(1 << 62).alias("stop"))
