@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.common import BASE, INVERSE, powers, slices, tasks_for
@@ -96,8 +96,10 @@ def previous_factors(contexts: list[bytes], ids: np.ndarray, length: int) -> tup
     return context, offset, repeated
 
 
-def _short(key: int) -> int:
-    """32 bits of a key, enough to deal contexts out: the bytes themselves are compared later."""
+def _short(key):
+    """32 bits of a key (a number, array or column), enough to find and deal out contexts: their bytes are compared later."""
+    if isinstance(key, Column):
+        return (key.bitwiseAND(0xFFFFFFFF) - (1 << 31)).cast("int")
     return (key & 0xFFFFFFFF) - (1 << 31)
 
 
@@ -129,13 +131,14 @@ def _contexts(length: int):
                     return False
 
                 found, first, last = anchors.find(raw)
+                found = _short(found)
                 split = np.isin(found, np.array(hot, np.int64))
                 for k in np.flatnonzero(split | np.isin(found, np.array(shared, np.int64))).tolist():
                     start, context = int(first[k]), raw[first[k]:last[k] + length]
                     if not is_new(start, context):
                         continue
                     if not split[k]:
-                        rows.append((_short(int(found[k])), own, start, None, context))
+                        rows.append((int(found[k]), own, start, None, context))
                         continue
                     for at in range(start, int(last[k]) + 1):
                         window = raw[at:at + length]
@@ -238,8 +241,8 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     same = Window.partitionBy("anchor")
     everywhere = texts.join(copies, "id", "left_anti").select("id", "text").mapInArrow(anchors, "anchor long, id long")
     shared = everywhere.withColumns({"from": F.min("id").over(same), "to": F.max("id").over(same), "n": F.count("*").over(same)}).where("from < to")
-    hot = F.col("n") > at_once
-    by_document = shared.groupBy("id").agg(F.collect_list(F.when(~hot, F.col("anchor"))).alias("shared"), F.collect_list(F.when(hot, F.col("anchor"))).alias("hot"))
+    hot, short = F.col("n") > at_once, _short(F.col("anchor"))
+    by_document = shared.groupBy("id").agg(F.collect_list(F.when(~hot, short)).alias("shared"), F.collect_list(F.when(hot, short)).alias("hot"))
     contexts = texts.join(by_document, "id").select("id", "text", "shared", "hot").mapInArrow(_contexts(length), "anchor int, id long, start long, stop long, context binary")
     dealt = contexts.repartition(tasks_for(docs), "anchor").sortWithinPartitions("anchor")
     spans = dealt.mapInArrow(_spans(length, at_once), "id long, start long, stop long")
