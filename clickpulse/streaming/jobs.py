@@ -10,11 +10,12 @@ anything.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -161,29 +162,25 @@ def dedup_clicks(clicks: DataFrame, path: str, checkpoint: str, delay: str = ALL
 
 
 def reconcile_payments(app: DataFrame, provider: DataFrame, matched_path: str, alerts_path: str,
-                       checkpoint: str, tolerance_ms: int = 5000, delay: str = "5 seconds",
+                       checkpoint: str, tolerance_ms: int = 5000, delay: str = "5 seconds", repeats_within: str = "1 hour",
                        trigger: dict | None = None) -> StreamingQuery:
     """Match app and provider payments by order id within the tolerance.
 
-    A stream-stream full outer join with event-time watermarks on both sides: a row
-    whose partner has not come within the tolerance is emitted as an unmatched alert
-    once the watermark passes it. Matches and alerts go to separate folders, written
-    per batch id so a replay after a restart does not repeat an alert.
+    Logs may repeat an order; the earliest row of each side counts. An order's rows form a session
+    that closes when the watermark is ``repeats_within`` past the last of them, and then gives
+    its match or alerts, once. Rows of an order that lie further apart are separate payments.
+    Matches and alerts go to separate folders, written per batch id so a replay after a
+    restart does not repeat an alert.
     """
-    a = (app.select("order_id", F.col("channel").alias("app_channel"), F.col("ts_ms").alias("app_ts_ms"))
-         .withColumn("app_ts", F.timestamp_millis("app_ts_ms")).withWatermark("app_ts", delay).alias("a"))
-    p = (provider.select(F.col("order_id").alias("p_order_id"), F.col("channel").alias("provider_channel"),
-                         F.col("status").alias("provider_status"), F.col("ts_ms").alias("provider_ts_ms"))
-         .withColumn("provider_ts", F.timestamp_millis("provider_ts_ms")).withWatermark("provider_ts", delay))
-    tol = F.expr(f"INTERVAL {tolerance_ms} MILLISECONDS")
-    cond = ((F.col("order_id") == F.col("p_order_id"))
-            & (F.col("provider_ts") >= F.col("app_ts") - tol) & (F.col("provider_ts") <= F.col("app_ts") + tol))
-    j = a.join(p, cond, "full_outer")
-    out = j.select(
-        F.coalesce("order_id", "p_order_id").alias("order_id"),
-        F.when(F.col("app_ts_ms").isNull(), "app_missing").when(F.col("provider_ts_ms").isNull(), "provider_missing")
-        .otherwise("matched").alias("outcome"),
-        "app_channel", "app_ts_ms", "provider_channel", "provider_status", "provider_ts_ms")
+    def side(log: DataFrame, name: str, *columns: Column) -> DataFrame:
+        payment = F.struct("ts_ms", "channel", *columns).alias(name)
+        return log.withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", delay).select("order_id", "ts", payment)
+
+    both = side(app, "a").unionByName(side(provider, "p", F.col("status").isNull().alias("no_status"), F.col("status")), allowMissingColumns=True)
+    orders = both.groupBy(F.session_window("ts", repeats_within), "order_id").agg(F.min("a").alias("a"), F.min("p").alias("p"))
+    pairs = orders.select("order_id", F.col("a.channel").alias("app_channel"), F.col("a.ts_ms").alias("app_ts_ms"), F.col("p.channel").alias("provider_channel"),
+                          F.col("p.status").alias("provider_status"), F.col("p.ts_ms").alias("provider_ts_ms"))
+    out = joins.outcomes(pairs, "order_id", tolerance_ms)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -279,35 +276,38 @@ def running_word_counts(lines: DataFrame, path: str, checkpoint: str,
 
 
 def _previous_action(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user: pair each action of the batch with the one before it, continuing from the state."""
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["ts_ms", "seq"])
-    if state.exists:
-        first_prev, has_prev = state.get[0], True
-    else:
-        first_prev, has_prev = None, False
-    prev = pdf["action"].shift(1)
-    if len(pdf):
-        prev.iloc[0] = first_prev
-    has = pd.Series(True, index=pdf.index)
-    if len(pdf) and not has_prev:
-        has.iloc[0] = False
-    state.update((pdf["action"].iloc[-1] if len(pdf) else first_prev,))
-    out = pdf.assign(prev_action=prev)[has]
-    yield out[["seq", "user_name", "prev_action", "action", "ts_ms"]]
-
-
-def match_rules(actions: DataFrame, rules: DataFrame, path: str, checkpoint: str,
+    """Per user: hold actions until the watermark passes them, then pair each with the one before it."""
+    held, previous, any_before = state.get if state.exists else ("[]", None, False)
+    waiting = json.loads(held)
+    for pdf in pdfs:
+        waiting += [[int(t), int(s), a if isinstance(a, str) else None] for t, s, a in zip(pdf["ts_ms"], pdf["seq"], pdf["action"])]
+    watermark = state.getCurrentWatermarkMs()
+    waiting.sort(key=lambda action: action[:2])
+    settled = sum(ts <= watermark for ts, _, _ in waiting)
+    pairs = []
+    for ts, seq, action in waiting[:settled]:
+        if any_before:
+            pairs.append((seq, key[0], previous, action, ts))
+        previous, any_before = action, True
+    state.update((json.dumps(waiting[settled:]), previous, any_before))
+    if waiting[settled:]:
+        state.setTimeoutTimestamp(max(waiting[settled][0], watermark + 1))
+    yield pd.DataFrame(pairs, columns=["seq", "user_name", "prev_action", "action", "ts_ms"])
+
+
+def match_rules(actions: DataFrame, rules: DataFrame, path: str, checkpoint: str, delay: str = ALL_CLICKS_DELAY,
                 trigger: dict | None = None) -> StreamingQuery:
     """Stream of rule matches: each user's previous action lives in keyed state; the
     rules table is broadcast (after a size check) and joined by validity range.
 
-    Within a micro-batch, a user's actions are ordered by (ts_ms, seq); across batches
-    they must arrive in that order.
+    A user's actions count in order of (ts_ms, seq), whatever order they arrive in: each waits
+    in state until the watermark, ``delay`` behind the newest action, has passed it.
     """
-    a = actions.withColumn("action", trim_ws("action"))
+    ts_ms = F.coalesce("ts_ms", F.lit(-(1 << 62)))  # an action without a time comes first and matches no rule
+    a = actions.select("seq", "user_name", trim_ws("action").alias("action"), F.timestamp_millis("ts_ms").alias("ts"), ts_ms.alias("ts_ms")).withWatermark("ts", delay)
     steps = a.groupBy("user_name").applyInPandasWithState(
         _previous_action, "seq long, user_name string, prev_action string, action string, ts_ms long",
-        "prev string", "append", GroupStateTimeout.NoTimeout)
+        "held string, previous string, any_before boolean", "append", GroupStateTimeout.EventTimeTimeout)
     valid = joins.broadcast_if_small(joins.rule_validity(rules))
     cond = ((steps["prev_action"] == valid["action1"]) & (steps["action"] == valid["action2"])
             & (steps["ts_ms"] >= valid["effective_ms"]) & (steps["ts_ms"] < valid["valid_to_ms"]))
@@ -377,8 +377,6 @@ def _followup_timers(period_ms: int):
     """Per user: emit arrivals at once and keep pending follow-up times in state; the
     group's event-time timeout is the earliest pending time, and follow-ups at or below
     the watermark are emitted (each distinct time once)."""
-    import json
-
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user = key[0]
         pending = set(json.loads(state.get[0])) if state.exists else set()
@@ -417,8 +415,6 @@ def _periodic_state(period_ms: int):
     state (surviving restarts). Clicks are taken in time order once the watermark has
     passed them; a report at T is emitted when the first later click arrives or the
     watermark passes T."""
-    import json
-
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user = key[0]
         if state.exists:

@@ -116,43 +116,46 @@ def test_keyed_state_jobs_equal_batch(spark, tables_dir, scratch_dir):
     batch = per_user.user_count_changelog(spark, tables_dir)
     assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
 
-    actions = split_table(f"{tables_dir}/user_actions.parquet", f"{scratch_dir}/actions", "ts_ms", 3)
+
+def test_rule_matches_equal_batch_in_arrival_order(spark, tables_dir, scratch_dir):
+    import pyarrow as pa
+    # A made-up action far after the data, which lets the watermark pass all others.
+    closer = pa.table({"seq": [10**15], "user_name": ["closer"], "action": ["closer"], "ts_ms": [4_102_444_800_000]})
+    schema = pq.read_schema(f"{tables_dir}/user_actions.parquet")
+    closer = pa.table({f.name: closer[f.name] if f.name in closer.column_names else pa.nulls(1, f.type) for f in schema})
+    actions = split_table(f"{tables_dir}/user_actions.parquet", f"{scratch_dir}/actions", "seq", 3, closer)
     rules_df = spark.read.parquet(f"{tables_dir}/action_rules.parquet") \
         .withColumn("effective_ms", F.unix_millis("effective_ts")).drop("effective_ts")
     run(jobs.match_rules(jobs.read_stream(spark, actions, jobs.ACTION_SCHEMA, 1), rules_df, f"{scratch_dir}/rm",
-                         f"{scratch_dir}/ck3", AVAILABLE_NOW))
+                         f"{scratch_dir}/ck3", trigger=AVAILABLE_NOW))
     got = spark.read.parquet(f"{scratch_dir}/rm")
     batch = rules.action_rule_matches(spark, tables_dir)
     assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
 
 
-def test_reconcile_stream_outcomes(spark, tables_dir, scratch_dir):
-    # Orders with one row per side, so the stream's pairing is the batch definition.
-    app = spark.read.parquet(f"{tables_dir}/app_payments.parquet")
-    prov = spark.read.parquet(f"{tables_dir}/provider_payments.parquet")
-    once_a = app.groupBy("order_id").count().where("count = 1").select("order_id")
-    once_p = prov.groupBy("order_id").count().where("count = 1").select("order_id")
-    app1, prov1 = app.join(once_a, "order_id"), prov.join(once_p, "order_id")
-    app1.write.parquet(f"{scratch_dir}/app_all")
-    prov1.write.parquet(f"{scratch_dir}/prov_all")
-    a_src = split_table(f"{scratch_dir}/app_all", f"{scratch_dir}/app", "ts_ms", 2)
-    p_src = split_table(f"{scratch_dir}/prov_all", f"{scratch_dir}/prov", "ts_ms", 2)
+def test_late_action_is_matched_in_time_order(spark, scratch_dir):
+    # Made-up actions; that of second 2 arrives a micro-batch after that of second 3.
+    for i, rows in enumerate([[(1, "ann", "login", 1000), (2, "ann", "pay", 3000)], [(3, "ann", "order", 2000)], [(9, "z", "z", 4_102_444_800_000)]]):
+        spark.createDataFrame(rows, jobs.ACTION_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/actions/{i}")
+    rule = spark.createDataFrame([(1, "order", "pay", 0)], "rule_id long, action1 string, action2 string, effective_ms long")
+    run(jobs.match_rules(jobs.read_stream(spark, f"{scratch_dir}/actions/*", jobs.ACTION_SCHEMA, 1), rule, f"{scratch_dir}/rm", f"{scratch_dir}/ck", trigger=AVAILABLE_NOW))
+    assert [(r.seq, r.prev_action) for r in spark.read.parquet(f"{scratch_dir}/rm").collect()] == [(2, "order")]
+
+
+def test_reconcile_stream_equals_batch_with_repeated_orders(spark, tables_dir, scratch_dir):
     import pyarrow as pa
     # Made-up far-future payments that move both watermarks past every real row.
-    pq.write_table(pa.table({"order_id": ["closer"], "channel": ["app"], "ts_ms": [4_102_444_800_000]}),
-                   f"{a_src}/part-zzz.parquet")
-    pq.write_table(pa.table({"order_id": ["closer"], "channel": ["card"], "status": ["success"],
-                             "ts_ms": [4_102_444_800_000]}), f"{p_src}/part-zzz.parquet")
-    run(jobs.reconcile_payments(jobs.read_stream(spark, a_src, jobs.APP_PAYMENT_SCHEMA),
-                                jobs.read_stream(spark, p_src, jobs.PROVIDER_PAYMENT_SCHEMA),
-                                f"{scratch_dir}/matched", f"{scratch_dir}/alerts", f"{scratch_dir}/ck",
-                                delay="10 hours", trigger=AVAILABLE_NOW))
-    got = jobs.read_batches(spark, f"{scratch_dir}/matched").unionByName(jobs.read_batches(spark, f"{scratch_dir}/alerts")) \
-        .where("order_id <> 'closer'")
-    a = payments.first_payment_per_order(app1, "app", False)
-    p = payments.first_payment_per_order(prov1, "provider", True)
-    from clickpulse.operators.joins import reconcile
-    batch = reconcile(a, p, "order_id", 5000)
+    far = 4_102_444_800_000
+    sources = []
+    for name, closer in (("app_payments", {"order_id": ["closer"], "channel": ["app"], "ts_ms": [far]}),
+                         ("provider_payments", {"order_id": ["closer"], "channel": ["card"], "status": ["success"], "ts_ms": [far]})):
+        schema = pq.read_schema(f"{tables_dir}/{name}.parquet")
+        row = pa.table({f.name: pa.array(closer[f.name]) if f.name in closer else pa.nulls(1, f.type) for f in schema})
+        sources.append(split_table(f"{tables_dir}/{name}.parquet", f"{scratch_dir}/{name}", "ts_ms", 2, row))
+    run(jobs.reconcile_payments(jobs.read_stream(spark, sources[0], jobs.APP_PAYMENT_SCHEMA), jobs.read_stream(spark, sources[1], jobs.PROVIDER_PAYMENT_SCHEMA),
+                                f"{scratch_dir}/matched", f"{scratch_dir}/alerts", f"{scratch_dir}/ck", delay="10 hours", trigger=AVAILABLE_NOW))
+    got = jobs.read_batches(spark, f"{scratch_dir}/matched").unionByName(jobs.read_batches(spark, f"{scratch_dir}/alerts")).where("order_id <> 'closer'")
+    batch = payments.payment_reconciliation(spark, tables_dir)
     assert got.count() == batch.count()
     assert got.select(batch.columns).exceptAll(batch).count() == 0
 
