@@ -66,9 +66,3 @@ def tasks_for(df: DataFrame) -> int:
 
 def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
-def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose id is in the single column of ``dropped``; null ids stay."""
-    gone = dropped.toDF("_dropped_id")
-    return docs.join(gone, docs[id_col] == gone["_dropped_id"], "left_anti")

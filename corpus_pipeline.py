@@ -10,34 +10,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm import toxicity
-from clickpulse.llm.common import new_shared_path, read_table, without_ids
+from clickpulse.llm.common import cut_lineage, new_shared_path, read_table
 from clickpulse.llm.exact_dedup import exact_duplicates
 from clickpulse.llm.mixing import mix_sources
 from clickpulse.llm.sentence_pieces import encode_documents
 from clickpulse.llm.simhash_dedup import near_duplicates
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """(row, doc): all columns as ``doc``, and the id with a hash of the text, since ids may repeat or be null."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("row"), F.struct("*").alias("doc"))
+
+
+def _keep(keyed: DataFrame, judged: DataFrame) -> DataFrame:
+    """The documents that ``judged`` (row, kept) keeps, one of those that repeat both id and text."""
+    judged = cut_lineage(judged)
+    dropped = judged.where("not kept").select(F.col("row").alias("gone"))
+    left = keyed.join(dropped, F.col("row") == F.col("gone"), "left_anti")
+    repeated = cut_lineage(judged.where("kept").groupBy(F.col("row").alias("again")).count().where("count > 1").select("again"))
+    if not repeated.isEmpty():
+        same = F.col("row") == F.col("again")
+        left = left.join(repeated, same, "left_anti").union(left.join(repeated, same, "left_semi").dropDuplicates(["row"]))
+    return left.select("doc.*")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject; those without text stay."""
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
     return toxicity.keep_clean(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts: that with the largest id."""
-    return without_ids(docs, exact_duplicates(docs).where("not kept").select("doc_id"))
+    """One document of each group of equal texts: that with the largest id. A null id counts as the smallest."""
+    keyed = _keyed(docs)
+    return _keep(keyed, exact_duplicates(keyed.select("row", "doc.text"), id_col="row").select("row", "kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
-    return without_ids(docs, near_duplicates(docs).where("doc_id != component_id").select("doc_id"))
+    """One document of each group of near duplicates: that with the smallest id. A null id counts as the smallest."""
+    keyed = _keyed(docs)
+    groups = near_duplicates(keyed.select("row", "doc.text"), id_col="row")
+    return _keep(keyed, groups.select("row", (F.col("row") == F.col("component_id")).alias("kept")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the source mix takes them; a document taken twice is there twice."""
-    copies = mix_sources(docs).select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies")).distinct()
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]) & docs["source"].eqNullSafe(copies["_source"])).where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    keyed = _keyed(docs)
+    copies = mix_sources(keyed.select("row", "doc.text", "doc.source"), id_col="row").select(F.col("row").alias("of"), "source", "copies").distinct()
+    taken = keyed.join(copies, (F.col("row") == F.col("of")) & F.col("doc.source").eqNullSafe(F.col("source"))).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
