@@ -1,10 +1,12 @@
 """Layout jobs checked by their laws: rows kept, keys together, sizes even, repeatable."""
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickpulse.functions.task_map import map_with_setup
 from clickpulse.plans import layout, rules
 from conftest import data_root
 
@@ -53,3 +55,23 @@ def test_replicate_rules(spark, tables_dir):
     df = rules.replicate_rules(spark, tables_dir, 4)
     assert df.count() == 4 * spark.read.parquet(f"{tables_dir}/action_rules.parquet").count()
     assert df.groupBy("rule_id").agg(F.count_distinct("shard").alias("n")).where("n <> 4").count() == 0
+
+
+def test_task_map_calls_its_hooks_once_per_task(spark, scratch_dir):
+    def note(what):
+        with open(tempfile.mkstemp(prefix=what, dir=scratch_dir)[1], "w"):
+            return what
+
+    def calls(what):
+        return sum(f.startswith(what) for f in os.listdir(scratch_dir))
+
+    def fail(batch, task, resource):
+        raise ValueError("made up for the test")
+
+    rows = spark.range(30_000, numPartitions=2)
+    hooks = {"setup": lambda task: note("setup"), "teardown": lambda resource: note("teardown")}
+    assert map_with_setup(rows, lambda batch, task, resource: batch, "id long", **hooks).distinct().count() == 30_000
+    assert (calls("setup"), calls("teardown")) == (2, 2)
+    with pytest.raises(Exception, match="made up for the test"):
+        map_with_setup(rows.coalesce(1), fail, "id long", **hooks).collect()
+    assert (calls("setup"), calls("teardown")) == (3, 3)
