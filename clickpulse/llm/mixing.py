@@ -45,7 +45,7 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
     open_weight = F.sum("weight").over(filling.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     level = (F.sum("source_size").over(all_rows) * F.lit(float(share)) - F.coalesce(bounded, F.lit(0.0))) / open_weight
     leveled = ranked.withColumn("level", level)
-    final = F.min(F.when(F.col("level") * F.col("weight") <= F.col("bound"), F.col("level"))).over(all_rows)
+    final = F.max(F.when(F.col("level") * F.col("weight") <= F.col("bound"), F.col("level"))).over(all_rows)
     return leveled.withColumn("final", final).select("source", "source_size", F.least("bound", F.coalesce(F.col("final") * F.col("weight"), F.col("bound"))).alias("target"))
 
 

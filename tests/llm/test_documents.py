@@ -198,6 +198,19 @@ def test_mix_meets_targets(docs, rows):
         assert 0 <= r["taken"] == r["copies"] * r["size"] <= 2 * r["size"]
 
 
+def test_mix_of_many_sources_of_similar_size(spark):
+    rng = random.Random(20)
+    names = [f"source {k:02}" for k in range(20)]
+    docs = spark.createDataFrame([(i, sentence(rng, rng.randint(20, 40)), names[i % 20]) for i in range(400)], "doc_id long, text string, source string")
+    found = mix_sources(docs).collect()
+    sizes = [sum(r["size"] for r in found if r["source"] == s) for s in names]
+    targets = {r["source"]: r["target"] for r in found}
+    assert [targets[s] for s in names] == pytest.approx(fill(sizes, [(3, 1, 2)[k % 3] for k in range(20)], 1.5, 2))
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes))
+    assert all(abs(sum(r["taken"] for r in found if r["source"] == s) - targets[s]) <= 40 for s in names)
+    assert {r["copies"] for r in found} <= {0, 1, 2}
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(3)
     insults = ["moron", "scum", "dreckig", "dreckiger"]
