@@ -45,6 +45,17 @@ def test_pipeline_keeps_clean_documents_once(spark, tables):
     assert 1 not in found  # the copy with the larger id stays
 
 
+def test_pipeline_output_has_the_words_of_the_mix(spark, tmp_path):
+    rng = random.Random(12)
+    rows = [document(i, prose(rng, rng.randint(20, 60)) + " scum moron" * (i % 5 == 0), f"source {rng.randrange(20)}") for i in range(600)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(600)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    words = {r[0]: len(r[1].split()) for r in rows}
+    clean = sum(n for i, n in words.items() if i % 5)
+    found = sum(words[r["doc_id"]] for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
+    assert found == pytest.approx(1.5 * clean, rel=0.05)
+
+
 def test_exact_copies_with_repeated_and_null_ids(spark):
     rows = [(5, "A b"), (5, "other"), (7, "a B"), (8, "x"), (8, "x"), (8, "X"), (None, "n"), (None, "N"), (None, "m"), (None, "x"), (9, None), (3, "")]
     docs = spark.createDataFrame([document(*r) for r in rows], SCHEMA)
