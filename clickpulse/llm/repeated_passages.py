@@ -184,11 +184,13 @@ def _spans(length: int, at_once: int):
             if whole:
                 yield judge(table.slice(0, whole))[0]
                 table = table.slice(whole)
+                rows = table.num_rows
             elif rows >= 2 * at_once:  # one anchor: later contexts only need those that came first
                 found, owns = judge(table)
                 yield found
                 table = table.take(pa.array(owns))
-            waiting, rows = table.to_batches(), 0 if not whole else table.num_rows
+                rows = 0
+            waiting = table.to_batches()
         if waiting:
             yield judge(pa.Table.from_batches(waiting).combine_chunks())[0]
 

@@ -3,9 +3,10 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
-from clickpulse.llm.repeated_passages import cut_repeated_passages
+from clickpulse.llm.repeated_passages import _spans, cut_repeated_passages
 
 LENGTH = 50
 
@@ -40,6 +41,20 @@ def test_repeated_passages(spark, at_once):
     assert found == set(brute([(i, (t or "").encode()) for i, t in rows]))
 
 
+def test_contexts_of_one_anchor_are_judged_as_they_come():
+    found, before_the_end = [], []
+
+    def batches():
+        for i in range(0, 400, 4):
+            yield pa.RecordBatch.from_pydict({"anchor": [1] * 4, "id": range(i, i + 4), "start": [0] * 4, "stop": pa.nulls(4, pa.int64()), "context": [b"x" * LENGTH] * 4})
+        before_the_end.append(len(found))
+
+    for spans in _spans(LENGTH, 10)(batches()):
+        found += spans["id"].to_pylist()
+    assert before_the_end[0] >= 400 - 2 * 10 - 4
+    assert set(found) == set(range(1, 400))
+
+
 def test_empty_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert cut_repeated_passages(spark.createDataFrame([], schema)).count() == 0
