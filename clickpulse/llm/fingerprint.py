@@ -4,7 +4,7 @@ Every paragraph is hashed to a wide vector, and a document's fingerprint is the
 paragraphs' vectors, each lane modulo a power of two. The order of paragraphs does not
 matter, and a paragraph is inserted or deleted by adding or subtracting its vector. The
 first lanes (modulo 2**64) come from a digest of the whole paragraph and decide equality;
-the others (modulo 2**16) count its word shingles with random signs, so that the angle
+the others (modulo 2**32) count its word shingles with random signs, so that the angle
 between two fingerprints tells how alike the texts are.
 """
 
@@ -38,7 +38,7 @@ class Fingerprinter:
         """(equality lanes, likeness lanes) of a text; both are zero for an empty one."""
         raw = text.encode("utf-8", "replace")
         if not raw:
-            return np.zeros(EXACT_LANES, np.uint64), np.zeros(LIKENESS_LANES, np.int16)
+            return np.zeros(EXACT_LANES, np.uint64), np.zeros(LIKENESS_LANES, np.int32)
         digests = b"".join([hashlib.blake2b(p, digest_size=8 * EXACT_LANES).digest() for p in raw.split(b"\n")])
         exact = np.frombuffer(digests, "<u8").reshape(-1, EXACT_LANES).sum(axis=0, dtype=np.uint64)
         return exact, self.likeness(raw)
@@ -52,7 +52,7 @@ class Fingerprinter:
         edges = np.flatnonzero(np.diff(inside))
         starts, ends = edges[::2], edges[1::2]
         if not len(starts):
-            return np.zeros(LIKENESS_LANES, np.int16)
+            return np.zeros(LIKENESS_LANES, np.int32)
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(data * self.power[:len(data)], out=sums[1:])
         paragraph = np.searchsorted(np.flatnonzero(data == 10), starts)
@@ -64,16 +64,16 @@ class Fingerprinter:
         hashed >>= np.uint64(40)
         signs = (hashed & np.uint64(1)).astype(np.int64) * 2 - 1
         lanes = (hashed >> np.uint64(1)).astype(np.int64) % LIKENESS_LANES
-        return np.bincount(lanes, weights=signs, minlength=LIKENESS_LANES).astype(np.int64).astype(np.int16)
+        return np.bincount(lanes, weights=signs, minlength=LIKENESS_LANES).astype(np.int64).astype(np.int32)
 
 
 def to_text(vector: tuple[np.ndarray, np.ndarray]) -> str:
-    return vector[0].astype("<u8").tobytes().hex() + vector[1].astype("<i2").tobytes().hex()
+    return vector[0].astype("<u8").tobytes().hex() + vector[1].astype("<i4").tobytes().hex()
 
 
 def from_text(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = bytes.fromhex(fingerprint)
-    return np.frombuffer(raw[:8 * EXACT_LANES], "<u8"), np.frombuffer(raw[8 * EXACT_LANES:], "<i2")
+    return np.frombuffer(raw[:8 * EXACT_LANES], "<u8"), np.frombuffer(raw[8 * EXACT_LANES:], "<i4")
 
 
 def insert(fingerprint: str, paragraphs: str) -> str:

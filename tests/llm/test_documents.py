@@ -140,6 +140,13 @@ def test_fingerprints_add_up():
     assert fingerprint.insert(fingerprint.delete(whole, part), part) == whole
 
 
+def test_likeness_of_a_shingle_repeated_very_often():
+    maker = fingerprint.Fingerprinter()
+    long, half = maker.vector("word " * 40_000), maker.vector("word " * 20_000)
+    assert fingerprint.likeness(long, half) == pytest.approx(1, abs=0.01)
+    assert fingerprint.likeness(*(fingerprint.from_text(fingerprint.to_text(v)) for v in (long, half))) == pytest.approx(1, abs=0.01)
+
+
 def test_token_counts_equal_the_library(docs, rows):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected = {(i, len((t or "").encode()), n := len(library.encode(t or "", add_special_tokens=False).ids), n > 512) for i, t, *_ in rows}
