@@ -33,9 +33,9 @@ def url_path(url: Column) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """The sorted distinct words of a URL, without those that hold digits (ids, dates)."""
+    """The sorted distinct words of a URL, without those of digits alone (ids, dates)."""
     words = F.split(lower_ascii(F.coalesce(url, F.lit(""))), r"[^\p{L}\p{N}-]+")
-    return F.array_sort(F.array_distinct(F.filter(words, lambda w: (w != "") & ~w.rlike(r"\p{N}"))))
+    return F.array_sort(F.array_distinct(F.filter(words, lambda w: (w != "") & (w.rlike(r"\p{L}") | ~w.rlike(r"\p{N}")))))
 
 
 def site_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:

@@ -32,3 +32,10 @@ def test_mined_rules_judge_what_no_site_rule_fits(spark):
     pages = spark.createDataFrame([*enumerate(urls), (900, "https://new.example.com/casino/1"), (901, "https://new.example.com/news/1"), (902, "https://new.example.com/other")], "page_id long, url string")
     found = {r["page_id"]: r["verdict"] for r in filter_urls(pages).collect()}
     assert (found[900], found[901], found[902]) == ("block", "allow", "allow")
+
+
+def test_names_with_digits_are_mined(spark):
+    urls = [f"https://www.example.net/casino24/{i}" for i in range(40)] + [f"https://www.example.org/fr/news/2024-05-{i}" for i in range(40)]
+    pages = spark.createDataFrame([*enumerate(urls), (900, "https://new.example.com/casino24/1"), (901, "https://new.example.com/24/1")], "page_id long, url string")
+    found = {r["page_id"]: r["verdict"] for r in filter_urls(pages).collect()}
+    assert (found[900], found[901]) == ("block", "allow")
