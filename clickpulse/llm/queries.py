@@ -1,4 +1,4 @@
-"""The corpus operators applied to the tables ``documents``, ``labels`` and ``pages``."""
+"""The corpus operators applied to the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -14,8 +14,11 @@ from clickpulse.llm.mixing import mix_sources
 from clickpulse.llm.repeated_passages import cut_repeated_passages
 from clickpulse.llm.sentence_pieces import encode_documents
 from clickpulse.llm.simhash_dedup import near_duplicates
+from clickpulse.llm.source_audit import source_divergence
 from clickpulse.llm.token_count import count_tokens
 from clickpulse.llm.url_filter import filter_urls
+from clickpulse.llm.vector_codes import encode_vectors
+from clickpulse.llm.vector_search import nearest_vectors
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,3 +73,18 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of equal texts and which document of each stays."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings as codes of 16 bytes, with the error that these leave."""
+    return encode_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the word use of each source differs from the other sources of its language, and by which terms."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
