@@ -20,6 +20,8 @@ from clickpulse.llm.common import cut_lineage, lower_ascii
 #: (verdict, host, path): a rule fits its host and all subdomains if the path starts with its path.
 SITE_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 VERDICT_ITEM = "verdict="
+#: Share of urls that two tokens must have in common, of those with either, to count as one item.
+TOGETHER = 0.7
 
 
 def url_host(url: Column) -> Column:
@@ -47,10 +49,38 @@ def site_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]])
     return found
 
 
+def merge_companions(urls: DataFrame, min_support: float, together: float = TOGETHER) -> Column:
+    """An expression for the items of a ``tokens`` column: frequent tokens, one item for those that go together.
+
+    Mining lists every combination of items that occur together, which doubles with each name of a query
+    string that many urls share. So a token that shares at least ``together`` of its urls with a more frequent
+    one (those that have either) gives that one's item. A table has at most (tokens in a url) /
+    ``min_support`` frequent tokens, whatever its size.
+    """
+    lists = cut_lineage(urls.groupBy("tokens").agg(F.count("*").alias("n")))
+    least = min_support * (lists.agg(F.sum("n")).first()[0] or 0)
+    counts = {r["token"]: r["n"] for r in lists.select(F.explode("tokens").alias("token"), "n").groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()}
+    frequent = F.array_intersect("tokens", F.lit(sorted(counts)).cast("array<string>"))
+    pairs = (lists.select(frequent.alias("tokens"), "n").withColumn("one", F.explode("tokens")).withColumn("other", F.explode("tokens"))
+             .where("one < other").groupBy("one", "other").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    leader = {token: (-n, token) for token, n in counts.items()}
+    for r in pairs.collect():
+        one, other, n = r["one"], r["other"], r["n"]
+        if n >= together * (counts[one] + counts[other] - n):
+            first = min((-counts[t], t) for t in (one, other))
+            for token in (one, other):
+                leader[token] = min(leader[token], first)
+    merged = {token: first for token, (_, first) in leader.items() if first != token}
+    if not merged:
+        return frequent
+    to_item = F.map_from_arrays(F.lit(list(merged)), F.lit(list(merged.values())))
+    return F.array_sort(F.array_distinct(F.transform(frequent, lambda t: F.coalesce(F.try_element_at(to_item, t), t))))
+
+
 def mine_rules(urls: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """(rule_id, tokens, verdict, confidence, support) mined from rows of (tokens, verdict or null).
 
-    A rule stays only if no shorter rule within it gives the same verdict as confidently.
+    A rule is left out if it gives the same verdict as confidently without one of its tokens.
     """
     labelled = F.array_append("tokens", F.concat(F.lit(VERDICT_ITEM), "verdict"))
     baskets = urls.select(F.when(F.col("verdict").isNull(), F.col("tokens")).otherwise(labelled).alias("items"))
@@ -60,12 +90,9 @@ def mine_rules(urls: DataFrame, min_support: float, min_confidence: float) -> Da
              .select(F.array_sort("antecedent").alias("tokens"), F.substring(item, len(VERDICT_ITEM) + 1, 99).alias("verdict"), "confidence", "support")
              .withColumn("rule_id", F.xxhash64("tokens", "verdict")))
     rules = cut_lineage(mined)
-    posted = rules.withColumn("size", F.size("tokens")).withColumn("token", F.explode("tokens"))
-    wide, narrow = posted.alias("wide"), posted.alias("narrow")
-    inside = (wide.join(narrow, (F.col("wide.token") == F.col("narrow.token")) & (F.col("wide.verdict") == F.col("narrow.verdict"))
-                        & (F.col("narrow.size") < F.col("wide.size")) & (F.col("narrow.confidence") >= F.col("wide.confidence")))
-              .groupBy(F.col("wide.rule_id").alias("rule_id"), F.col("narrow.rule_id").alias("by"), F.col("narrow.size").alias("size")).count().where("count = size"))
-    return cut_lineage(rules.join(inside.select("rule_id").distinct(), "rule_id", "left_anti"))
+    without_one = F.explode(F.transform("tokens", lambda t: F.array_remove("tokens", t)))
+    shorter = rules.select("rule_id", "verdict", F.col("confidence").alias("reached"), without_one.alias("tokens")).join(rules.drop("rule_id", "support"), ["tokens", "verdict"])
+    return cut_lineage(rules.join(shorter.where("confidence >= reached").select("rule_id").distinct(), "rule_id", "left_anti"))
 
 
 def judge_tokens(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -93,6 +120,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = SITE_R
     if labelled.isEmpty():
         judged = open_rows.withColumn("mined", F.lit(None).cast("string"))
     else:
+        items = merge_companions(ruled, min_support)
+        ruled, open_rows = ruled.withColumn("tokens", items), open_rows.withColumn("tokens", items)
         mined = mine_rules(ruled.select("tokens", "site.verdict"), min_support, min_confidence)
         judged = open_rows.join(judge_tokens(open_rows.select("tokens").distinct(), mined), "tokens", "left").select(*open_rows.columns, "mined")
     everything = labelled.withColumn("mined", F.lit(None).cast("string")).union(judged)
