@@ -23,14 +23,15 @@ def _width(df, order_col, width, rows_per_bucket):
 
 def watermark_audit(df: DataFrame, delay_ms: int, ms_col: str = "ts_ms", order_col: str = "seq",
                     width: int | None = None,
-                    rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                    rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET, latest_before: int | None = None) -> DataFrame:
     """Bounded-disorder watermark each row met: max earlier time - delay - 1 ms.
 
-    Adds ``watermark_ms`` (null for the first row) and ``behind`` (time at or below it).
+    Adds ``watermark_ms`` (null for the first row) and ``behind`` (time at or below it). Where the
+    rows continue earlier ones, ``latest_before`` is the largest time of those.
     """
     w = _width(df, order_col, width, rows_per_bucket)
     out = scan.running(df, [], [order_col], {"_max_before": ("max", F.col(ms_col))}, w, inclusive=False)
-    wm = F.col("_max_before") - delay_ms - 1
+    wm = F.greatest("_max_before", F.lit(latest_before).cast("long")) - delay_ms - 1
     return out.withColumn("watermark_ms", wm).drop("_max_before") \
         .withColumn("behind", F.coalesce(F.col(ms_col) <= F.col("watermark_ms"), F.lit(False)))
 
@@ -67,7 +68,7 @@ def union_watermark_audit(df: DataFrame, input_col: str, delays_ms: dict[str, in
 
 def late_classes(df: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int,
                  ms_col: str = "ts_ms", order_col: str = "seq", width: int | None = None,
-                 rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET, latest_before: int | None = None) -> DataFrame:
     """Classify rows as on_time, allowed or too_late for their tumbling window.
 
     The watermark a row meets is the largest earlier time minus ``delay_ms`` minus 1 ms.
@@ -76,7 +77,7 @@ def late_classes(df: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int,
     is judged on the row's window, not its own time. Adds window_start_ms,
     watermark_ms and lateness.
     """
-    audited = watermark_audit(df, delay_ms, ms_col, order_col, width, rows_per_bucket).drop("behind")
+    audited = watermark_audit(df, delay_ms, ms_col, order_col, width, rows_per_bucket, latest_before).drop("behind")
     start = floor_to(ms_col, size_ms)
     fire = start + size_ms - 1
     wm = F.col("watermark_ms")

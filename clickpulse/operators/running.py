@@ -80,6 +80,19 @@ def running_max_by(df: DataFrame, key: str, value: str, payload: list[str], orde
     return scan.running(df, [key], [order_col], {"holder": ("max", holder)}, **args)
 
 
+def running_min_by(df: DataFrame, key: str, value: str, payload: list[str], order_col: str = "seq",
+                   width: int | None = None,
+                   rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET,
+                   stats: tuple | None = None) -> DataFrame:
+    """The whole row holding the smallest ``value`` so far; the earlier row wins ties.
+
+    Adds ``holder``: a struct of value, order and the payload columns.
+    """
+    args = _scan_args(df, order_col, width, rows_per_bucket, stats, key)
+    holder = F.struct(F.col(value).alias("value"), F.col(order_col).alias("order"), *[F.col(c) for c in payload])
+    return scan.running(df, [key], [order_col], {"holder": ("min", holder)}, **args)
+
+
 def running_leader(counted: DataFrame, key: str, cnt_col: str = "cnt", order_col: str = "seq",
                    width: int | None = None,
                    rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET,

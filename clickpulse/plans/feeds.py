@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.functions.text import trim_ws
 from clickpulse.sinks.delivery import with_chunk_ids
 from clickpulse.sources import click_lines as lines
-from clickpulse.sources import tables
+from clickpulse.sources import tables, text
 from clickpulse.plans.common import sql_trim
 
 
@@ -55,11 +56,14 @@ SELECT line_id, file_name, line, reason FROM k WHERE reason IS NOT NULL
 
 
 def csv_user_click_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid lines of the click feed, read as a (user_name, url, ts_ms) table, counted per user.
+    """Valid lines of the click feed, read as a CSV table of (user_name, url, ts_ms), counted per user.
 
     :func:`clickpulse.sinks.files.write_csv` writes the result as headerless CSV.
     """
-    return click_log_ingest(spark, base_dir).groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"))
+    rows = text.csv_lines(tables.click_lines(spark, base_dir, "line"), "line", "user_name string, url string, ts_ms string")
+    user, url, time = (trim_ws(c) for c in ("user_name", "url", "ts_ms"))
+    valid = (user != "") & (url != "") & time.rlike(lines.TIME_PATTERN) & time.try_cast("bigint").isNotNull()
+    return rows.where(valid).groupBy(user.alias("user_name")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
 CSV_USER_CLICK_COUNTS_SQL = f"""

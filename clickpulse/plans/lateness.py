@@ -105,6 +105,41 @@ SELECT seq, user_name, url, ts_ms, {sql_ts('s')} AS window_start, watermark_ms,
 """
 
 
+def backfilled_counts(published: DataFrame, late: DataFrame, size_ms: int = 10_000) -> DataFrame:
+    """Per url and window: clicks counted live, too-late clicks merged in afterwards, and their sum.
+
+    Both inputs have url and window_start_ms; ``published`` may hold several counts of one window.
+    """
+    zero = F.lit(0).cast("long")
+    both = published.select("url", "window_start_ms", "published", zero.alias("backfilled")).union(late.select("url", "window_start_ms", zero, "backfilled"))
+    sums = both.groupBy("url", "window_start_ms").agg(F.sum("published").alias("published"), F.sum("backfilled").alias("backfilled"))
+    return _backfilled(sums, size_ms)
+
+
+def _backfilled(sums: DataFrame, size_ms: int) -> DataFrame:
+    return sums.select("url", F.timestamp_millis("window_start_ms").alias("window_start"), F.timestamp_millis(F.col("window_start_ms") + size_ms).alias("window_end"),
+                       "published", "backfilled", (F.col("published") + F.col("backfilled")).alias("cnt"))
+
+
+def late_click_backfill(spark: SparkSession, base_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
+    """Views per url and 10 s window as a live job publishes them, and what clicks that came too late add.
+
+    The live job is :func:`clickpulse.streaming.late.publish_with_late_output`.
+    """
+    late = F.col("lateness") == "too_late"
+    counts = classified_clicks(spark, base_dir, rows_per_bucket=rows_per_bucket).groupBy("url", "window_start_ms").agg(
+        F.count_if(~late).alias("published"), F.count_if(late).alias("backfilled"))
+    return _backfilled(counts, 10_000)
+
+
+LATE_CLICK_BACKFILL_SQL = f"""
+WITH {_CLASSES_CTE}
+SELECT url, {sql_ts('s')} AS window_start, {sql_ts('s + 10000')} AS window_end, count(*) FILTER (WHERE lateness <> 'too_late') AS published,
+       count(*) FILTER (WHERE lateness = 'too_late') AS backfilled, count(*) AS cnt
+FROM k GROUP BY url, s
+"""
+
+
 def _late_rates(classified: DataFrame, *keys: str) -> DataFrame:
     agg = classified.groupBy(*keys, floor_to("ts_ms", HOUR_MS).alias("_h")).agg(
         *[F.count(F.when(F.col("lateness") == c, 1)).alias(c) for c in ("on_time", "allowed", "too_late")])

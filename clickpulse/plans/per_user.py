@@ -126,6 +126,20 @@ SELECT seq, user_name, -m.n AS max_seq, m.url AS max_url, m.v AS max_ts_ms FROM
 """
 
 
+def running_min_by_ts(spark: SparkSession, base_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
+    """Per user in arrival order, the whole click holding the earliest event time so far."""
+    c = clicks(spark, base_dir, with_ts=False)
+    out = running.running_min_by(c, "user_name", "ts_ms", ["url"], rows_per_bucket=rows_per_bucket)
+    return out.select("seq", "user_name", F.col("holder.order").alias("min_seq"), F.col("holder.url").alias("min_url"), F.col("holder.value").alias("min_ts_ms"))
+
+
+RUNNING_MIN_BY_TS_SQL = f"""
+WITH {CLEAN_CLICKS_CTE},
+h AS (SELECT seq, user_name, min({{'v': ts_ms, 'n': seq, 'url': url}}) OVER (PARTITION BY user_name ORDER BY seq) AS m FROM clicks)
+SELECT seq, user_name, m.n AS min_seq, m.url AS min_url, m.v AS min_ts_ms FROM h
+"""
+
+
 def every_fifth_click_avg_ts(spark: SparkSession, base_dir: str, n: int = 5,
                              rows_per_bucket: int = RPB) -> DataFrame:
     """On each user's n-th, 2n-th, ... click, the integer mean event time of all clicks so far."""

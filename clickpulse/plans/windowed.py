@@ -124,8 +124,13 @@ FROM w GROUP BY s
 
 def trending_urls_hourly(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` pages of each hour whose views rose most against the hour before."""
+    return rising_urls(clicks(spark, base_dir, with_ts=False).groupBy("url", floor_to("ts_ms", windows.HOUR_MS).alias("start_ms")).agg(F.count(F.lit(1)).alias("cnt")), n)
+
+
+def rising_urls(counts: DataFrame, n: int = 10) -> DataFrame:
+    """The ranking of :func:`trending_urls_hourly` from counts (url, start_ms, cnt); those of one hour are added up."""
     hour = windows.HOUR_MS
-    counts = clicks(spark, base_dir, with_ts=False).groupBy("url", floor_to("ts_ms", hour).alias("h")).agg(F.count(F.lit(1)).alias("cnt"))
+    counts = counts.withColumnRenamed("start_ms", "h")
     # Each count also stands as the next hour's earlier count, so one more aggregate pairs them.
     both = counts.select("url", F.explode(F.array(F.struct("h", "cnt", F.lit(0).cast("long").alias("prev_cnt")),
                                                   F.struct((F.col("h") + hour).alias("h"), F.lit(0).cast("long").alias("cnt"), F.col("cnt").alias("prev_cnt")))).alias("x"))
@@ -144,6 +149,35 @@ SELECT {sql_ts('h')} AS window_start, CAST(row_number() OVER (PARTITION BY h ORD
 FROM g WHERE cnt > prev_cnt QUALIFY rnk <= 10
 """
 
+
+def day_traffic_so_far(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views and exact unique visitors since midnight, at every full hour of the day."""
+    return day_traffic(clicks(spark, base_dir, with_ts=False).groupBy("user_name", floor_to("ts_ms", windows.HOUR_MS).alias("start_ms")).agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def day_traffic(counts: DataFrame) -> DataFrame:
+    """The report of :func:`day_traffic_so_far` from counts (user_name, start_ms of the hour, cnt); those of one hour are added up.
+
+    A user counts from their first hour of a day on, so hours are added up and no set of users is kept.
+    """
+    hour, day = windows.HOUR_MS, 24 * windows.HOUR_MS
+    firsts = counts.groupBy("user_name", floor_to("start_ms", day).alias("day")).agg(F.min("start_ms").alias("start_ms"))
+    steps = counts.select("start_ms", F.col("cnt").alias("pv"), F.lit(0).alias("uv")).union(firsts.select("start_ms", F.lit(0), F.lit(1)))
+    per_hour = steps.groupBy("start_ms").agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv")).withColumn("day", floor_to("start_ms", day))
+    ends = per_hour.withColumn("end", F.explode(F.sequence(F.col("start_ms") + hour, F.col("day") + day, F.lit(hour))))
+    return (ends.groupBy("day", "end").agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"))
+            .select(F.timestamp_millis("day").alias("window_start"), F.timestamp_millis("end").alias("window_end"), "pv", "uv", (F.col("pv") / F.col("uv")).alias("pv_per_uv")))
+
+
+DAY_TRAFFIC_SO_FAR_SQL = f"""
+WITH {CLEAN_CLICKS_CTE},
+d AS (SELECT user_name, ts_ms, {sql_floor('ts_ms', 86400000)} AS day FROM clicks),
+w AS (SELECT DISTINCT day, day + k * 3600000 AS e FROM d, range(1, 25) t(k) WHERE day + k * 3600000 > ts_ms)
+SELECT {sql_ts('w.day')} AS window_start, {sql_ts('w.e')} AS window_end, count(*) AS pv, count(DISTINCT user_name) AS uv,
+       count(*) / count(DISTINCT user_name) AS pv_per_uv
+FROM w JOIN d ON d.day = w.day AND d.ts_ms < w.e GROUP BY w.day, w.e
+"""
+
 # Registered view the SQL jobs query.
 CLICK_VIEW = "clicks"
 

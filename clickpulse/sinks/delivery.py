@@ -7,6 +7,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from clickpulse.sinks.parts import content_parts, unstacked
+
+ROWS_PER_PART = 200_000
+
 
 def with_chunk_ids(df: DataFrame, size: int = 10) -> DataFrame:
     """Add ``chunk_id``: each task's rows in their order, cut into chunks of ``size``.
@@ -26,10 +30,16 @@ def deliver_in_chunks(df: DataFrame, writer_factory: Callable[[], Callable[[str,
     """Hand each task's rows to a writer in chunks of ``size``, flushing the last partial chunk.
 
     ``writer_factory`` runs once per task and returns ``write(chunk_id, rows)``. With a
-    ``batch_id`` (streaming), chunk ids are prefixed with it so the writer can ignore a
-    chunk it has already stored when a batch is replayed after a restart.
+    ``batch_id`` (streaming), chunk ids are prefixed with it, and what the rows hold decides
+    their chunks, so that the writer can ignore a chunk it has already stored when a batch is
+    replayed after a restart, however the rows are partitioned then. That needs a checkpoint
+    folder and columns that can be sorted.
     """
     prefix = "" if batch_id is None else f"{batch_id}:"
+    if batch_id is not None:
+        stored, parts = content_parts(df, ROWS_PER_PART)
+        dealt = stored.repartitionById(parts, F.col("_part"))
+        df = unstacked(dealt.sortWithinPartitions(*(F.col(f"`{c}`") for c in df.columns)))
 
     def run(rows: Iterable[Row]) -> None:
         from pyspark import TaskContext

@@ -1,4 +1,4 @@
-"""Small marker files beside stored data, which tell complete writes from broken ones."""
+"""Small files beside stored data: markers that tell complete writes from broken ones, and notes."""
 
 from __future__ import annotations
 
@@ -26,6 +26,24 @@ def mark(spark: SparkSession, path: str) -> None:
         fs.create(name, False).close()
 
 
+def store(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file; one that exists stays."""
+    fs, name = _file(spark, path)
+    if not fs.exists(name):
+        out = fs.create(name, False)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+
+def text(spark: SparkSession, path: str) -> str:
+    fs, name = _file(spark, path)
+    stream = fs.open(name)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def query_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that a streaming checkpoint gives its query; a new checkpoint folder has a new one."""
     lines = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").collect()

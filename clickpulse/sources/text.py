@@ -19,3 +19,13 @@ def csv_table_scan(spark: SparkSession, path: str, schema: str, streaming: bool
         .option("header", "false").option("ignoreLeadingWhiteSpace", "true") \
         .option("ignoreTrailingWhiteSpace", "true").option("mode", "PERMISSIVE")
     return reader.csv(path)
+
+
+def csv_lines(df: DataFrame, line_col: str, schema: str, sep: str = ",") -> DataFrame:
+    """Lines that a column holds as a headerless CSV table with the declared ``schema``.
+
+    Leading spaces are trimmed. Lines with more or fewer fields than the schema are left out.
+    """
+    options = {"sep": sep, "quote": "", "ignoreLeadingWhiteSpace": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken"}
+    row = F.from_csv(F.col(line_col), f"{schema}, _broken string", options)
+    return df.select(row.alias("row")).select("row.*").where("_broken IS NULL").drop("_broken")

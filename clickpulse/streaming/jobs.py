@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from clickpulse.functions.text import trim_ws
 from clickpulse.operators import joins, words
@@ -54,6 +55,17 @@ def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, mode: str = "app
     return w.start()
 
 
+def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the stream's rows to a Parquet folder."""
+    return _start(df, "parquet", path, checkpoint, trigger=trigger)
+
+
+def start_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Hand each micro-batch and its id to ``write``."""
+    writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def write_batch_once(batch: DataFrame, path: str, batch_id: int, checkpoint: str | None = None,
                      partition_by: list[str] | None = None) -> None:
     """Store one micro-batch under ``path``, once, whatever is replayed.
@@ -72,18 +84,33 @@ def write_batch_once(batch: DataFrame, path: str, batch_id: int, checkpoint: str
             raise ValueError(f"{path} holds batches of another checkpoint than {checkpoint}; give the new query a new table")
         markers.mark(spark, f"{path}/_written_by_{owner}")
     if not markers.matching(spark, f"{path}/batch_id={batch_id}/attempt=*/_SUCCESS"):
+        markers.store(spark, f"{path}/_schema", batch.schema.json())
         writer = batch.write.partitionBy(*partition_by) if partition_by else batch.write
         writer.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of all batches that :func:`write_batch_once` stored completely, with their ``batch_id``."""
+    """The rows of all batches that :func:`write_batch_once` stored completely, with their ``batch_id``.
+
+    While none of them has rows, the result is empty and has the columns of the first batch.
+    """
     done = [f.rsplit("/", 1)[0] for f in markers.matching(spark, f"{path}/batch_id=*/attempt=*/_SUCCESS")]
     if not done:
         raise ValueError(f"no complete batch under {path}")
+    if not markers.matching(spark, f"{path}/batch_id=*/attempt=*/[!_]*"):
+        schema = StructType.fromJson(json.loads(markers.text(spark, f"{path}/_schema")))
+        return spark.createDataFrame([], schema.add("batch_id", "integer"))
     return spark.read.option("basePath", path).parquet(*done).drop("attempt")
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The rows of one completely stored batch."""
+    done = markers.matching(spark, f"{path}/batch_id={batch_id}/attempt=*/_SUCCESS")
+    if not done:
+        raise ValueError(f"batch {batch_id} is not complete under {path}")
+    return spark.read.schema(schema).parquet(done[0].rsplit("/", 1)[0])
+
+
 def ingest_click_lines(lines: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Validate raw click lines; append valid clicks to a table partitioned by UTC date and
@@ -130,25 +157,6 @@ def url_counts_dropping_late(clicks: DataFrame, path: str, checkpoint: str, dela
     return window_counts(clicks, ["url"], path, checkpoint, "10 seconds", None, delay, trigger)
 
 
-def top_urls(clicks: DataFrame, path: str, checkpoint: str, n: int = 2, size: str = "10 seconds",
-             slide: str = "5 seconds", delay: str = ALL_CLICKS_DELAY, trigger: dict | None = None) -> StreamingQuery:
-    """Append each complete window's top-``n`` urls (count descending, then url).
-
-    Two chained window aggregates in append mode: counts per (window, url), then per
-    window the first ``n`` of the sorted (−count, url) pairs; the watermark closes both.
-    """
-    ev = click_events(clicks, delay)
-    counts = ev.groupBy(F.window("ts", size, slide).alias("w"), "url").agg(F.count(F.lit(1)).alias("cnt"))
-    ranked = counts.groupBy("w").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("cnt")).alias("neg"), F.col("url")))), 1, n)
-        .alias("top"))
-    rows = ranked.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         F.posexplode("top").alias("pos", "t")).select(
-        "window_start", "window_end", (F.col("pos") + 1).cast("int").alias("rnk"),
-        F.col("t.url").alias("url"), (-F.col("t.neg")).alias("cnt"))
-    return _start(rows, "parquet", path, checkpoint, trigger=trigger)
-
-
 def dedup_clicks(clicks: DataFrame, path: str, checkpoint: str, delay: str = ALL_CLICKS_DELAY,
                  trigger: dict | None = None) -> StreamingQuery:
     """Write each (user_name, url, ts_ms) once, as the delivery with the smallest seq.
@@ -161,26 +169,56 @@ def dedup_clicks(clicks: DataFrame, path: str, checkpoint: str, delay: str = ALL
     return _start(first.select("first.seq", "user_name", "url", "ts_ms", "first.ingest_ts"), "parquet", path, checkpoint, trigger=trigger)
 
 
+def _match_payments(tolerance_ms: int, remember_ms: int):
+    """Per order: keep the earliest payment of each log, and report each once it is certain."""
+    def match(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        payments, told = (json.loads(x) for x in state.get) if state.exists else ({}, [])
+        for frame in frames:
+            for log, ts, channel, status in frame[["log", "ts_ms", "channel", "status"]].itertuples(index=False):
+                payment = [ts, channel, status is None, status]
+                if log not in told and (log not in payments or payment < payments[log]):
+                    payments[log] = payment
+        watermark = state.getCurrentWatermarkMs()
+        open_logs = [log for log in payments if log not in told]
+        together = len(payments) == 2 and key[0] is not None and abs(payments["app"][0] - payments["provider"][0]) <= tolerance_ms
+        # a match stands once nothing earlier can come, a lone payment once no partner can
+        certain = {log: max(p[0] for p in payments.values()) if together else payments[log][0] + tolerance_ms for log in open_logs}
+        due = [log for log in open_logs if certain[log] < watermark]
+        rows = []
+        for outcome, logs in [("matched", ["app", "provider"])] if together and due else [({"app": "provider_missing", "provider": "app_missing"}[log], [log]) for log in due]:
+            (app_ts, app_channel, *_), (ts, channel, _, status) = (payments[log] if log in logs else [None] * 4 for log in ("app", "provider"))
+            rows.append((key[0], outcome, app_channel, app_ts, channel, status, ts))
+        told += due
+        wake = min((certain[log] + 1 for log in open_logs if log not in due), default=max(p[0] for p in payments.values()) + remember_ms)
+        if wake <= watermark and len(told) == len(payments):
+            state.remove()
+        else:
+            state.update((json.dumps(payments), json.dumps(told)))
+            state.setTimeoutTimestamp(max(wake, watermark + 1))
+        yield pd.DataFrame(rows, columns=["order_id", "outcome", "app_channel", "app_ts_ms", "provider_channel", "provider_status", "provider_ts_ms"]).astype({"app_ts_ms": "Int64", "provider_ts_ms": "Int64"})
+
+    return match
+
+
 def reconcile_payments(app: DataFrame, provider: DataFrame, matched_path: str, alerts_path: str,
-                       checkpoint: str, tolerance_ms: int = 5000, delay: str = "5 seconds", repeats_within: str = "1 hour",
+                       checkpoint: str, tolerance_ms: int = 5000, delay: str = "5 seconds", remember_ms: int = 7 * 86_400_000,
                        trigger: dict | None = None) -> StreamingQuery:
     """Match app and provider payments by order id within the tolerance.
 
-    Logs may repeat an order; the earliest row of each side counts. An order's rows form a session
-    that closes when the watermark is ``repeats_within`` past the last of them, and then gives
-    its match or alerts, once. Rows of an order that lie further apart are separate payments.
-    Matches and alerts go to separate folders, written per batch id so a replay after a
-    restart does not repeat an alert.
+    Logs may repeat an order; the earliest row of each side counts. A payment without a partner is reported
+    once the watermark, ``delay`` behind the newest payments, is past its time by the tolerance, a match
+    once it is past both times. The order then stays in state for ``remember_ms``, so that repeats of it are
+    not reported again. Matches and alerts go to separate tables, written per batch id so a replay
+    after a restart does not repeat an alert.
     """
-    def side(log: DataFrame, name: str, *columns: Column) -> DataFrame:
-        payment = F.struct("ts_ms", "channel", *columns).alias(name)
-        return log.withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", delay).select("order_id", "ts", payment)
+    def side(log: DataFrame, name: str, status: Column) -> DataFrame:
+        timed = log.withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", delay)
+        return timed.select("order_id", "ts", F.lit(name).alias("log"), "ts_ms", "channel", status.alias("status"))
 
-    both = side(app, "a").unionByName(side(provider, "p", F.col("status").isNull().alias("no_status"), F.col("status")), allowMissingColumns=True)
-    orders = both.groupBy(F.session_window("ts", repeats_within), "order_id").agg(F.min("a").alias("a"), F.min("p").alias("p"))
-    pairs = orders.select("order_id", F.col("a.channel").alias("app_channel"), F.col("a.ts_ms").alias("app_ts_ms"), F.col("p.channel").alias("provider_channel"),
-                          F.col("p.status").alias("provider_status"), F.col("p.ts_ms").alias("provider_ts_ms"))
-    out = joins.outcomes(pairs, "order_id", tolerance_ms)
+    both = side(app, "app", F.lit(None).cast("string")).union(side(provider, "provider", F.col("status")))
+    out = both.groupBy("order_id").applyInPandasWithState(
+        _match_payments(tolerance_ms, remember_ms), "order_id string, outcome string, app_channel string, app_ts_ms long, provider_channel string, provider_status string, provider_ts_ms long",
+        "payments string, told string", "append", GroupStateTimeout.EventTimeTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -188,8 +226,7 @@ def reconcile_payments(app: DataFrame, provider: DataFrame, matched_path: str, a
         write_batch_once(batch.where("outcome <> 'matched'"), alerts_path, batch_id, checkpoint)
         batch.unpersist()
 
-    w = out.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (w.trigger(**trigger) if trigger else w).start()
+    return start_batches(out, write, checkpoint, trigger)
 
 
 def merge_user_totals(clicks: DataFrame, table_path: str, checkpoint: str,
@@ -209,25 +246,29 @@ def merge_user_totals(clicks: DataFrame, table_path: str, checkpoint: str,
     return (w.trigger(**trigger) if trigger else w).start()
 
 
-def read_user_totals(spark: SparkSession, table_path: str, snapshot_path: str | None = None) -> DataFrame:
-    """Current per-user totals: the fold of all merged batches, or of a snapshot and the batches after it."""
-    rows = read_batches(spark, table_path)
+def _fold_totals(rows: DataFrame, snapshot_path: str | None) -> DataFrame:
     if snapshot_path:
-        snapshot = spark.read.parquet(snapshot_path)
+        snapshot = rows.sparkSession.read.parquet(snapshot_path)
         last = snapshot.agg(F.max("batch_id")).first()[0]
         rows = rows.where(F.col("batch_id") > last).unionByName(snapshot)
     return rows.groupBy("user_name").agg(F.sum("cnt").alias("cnt"), F.max("last_seq").alias("last_seq"))
 
 
+def read_user_totals(spark: SparkSession, table_path: str, snapshot_path: str | None = None) -> DataFrame:
+    """Current per-user totals: the fold of all merged batches, or of a snapshot and the batches after it."""
+    return _fold_totals(read_batches(spark, table_path), snapshot_path)
+
+
 def compact_user_totals(spark: SparkSession, table_path: str, snapshot_path: str, earlier: str | None = None) -> None:
     """Fold the batches merged so far (on top of an ``earlier`` snapshot) into a new snapshot folder.
 
-    Give that folder to :func:`read_user_totals`, which adds the batches that came later. Batch
-    folders up to the snapshot's ``batch_id`` are then no longer read and can be archived.
+    Give that folder to :func:`read_user_totals`, which adds the batches that came later, also those that
+    land meanwhile: the batches are listed once. Batch folders up to the snapshot's ``batch_id`` are
+    then no longer read and can be archived.
     """
-    last = read_batches(spark, table_path).agg(F.max("batch_id")).first()[0]
-    totals = read_user_totals(spark, table_path, earlier)
-    totals.withColumn("batch_id", F.lit(last)).write.mode("errorifexists").parquet(snapshot_path)
+    rows = read_batches(spark, table_path)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    _fold_totals(rows, earlier).withColumn("batch_id", F.lit(last)).write.mode("errorifexists").parquet(snapshot_path)
 
 
 def upsert_latest_urls(clicks: DataFrame, table_path: str, checkpoint: str,
@@ -469,7 +510,7 @@ def late_window_updates_stream(clicks: DataFrame, table_path: str, checkpoint: s
     upserted into a merge-on-read table (keyed by url and window, the newest batch wins);
     :func:`read_window_updates` gives the current counts."""
     ev = clicks.withColumn("ts", F.timestamp_millis("ts_ms"))
-    ev = clean_clicks(ev).withWatermark("ts", _add_durations(delay, lateness))
+    ev = clean_clicks(ev).withWatermark("ts", add_durations(delay, lateness))
     counts = ev.groupBy(F.window("ts", "10 seconds").alias("w"), "url").agg(F.count(F.lit(1)).alias("cnt")) \
         .select("url", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt")
 
@@ -487,7 +528,7 @@ def read_window_updates(spark: SparkSession, table_path: str) -> DataFrame:
         .select("url", "window_start", "window_end", F.col("_m.cnt").alias("cnt"))
 
 
-def _add_durations(a: str, b: str) -> str:
+def add_durations(a: str, b: str) -> str:
     def ms(text: str) -> int:
         n, unit = text.split()
         scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}

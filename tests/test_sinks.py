@@ -197,5 +197,47 @@ def test_failed_part_is_sent_again_alone(spark):
             raise ConnectionError("made up for the test")
         table.extend(ids)
 
-    jdbc.append_parts(spark.range(0, 40, 1, 6), insert, parts=4, backoff_s=0)
+    jdbc.append_parts(spark.range(0, 40, 1, 6), insert, rows_per_part=10, backoff_s=0)
     assert failed and sorted(table) == list(range(40))
+
+
+def test_replay_with_other_partitions_loses_and_repeats_nothing(spark):
+    table, done = [], set()
+    # Made-up rows, one of them very often.
+    rows = [(f"user{i}", "./home") for i in range(2000)] + [("guest", "./home")] * 5000
+    df = spark.createDataFrame(rows, "user_name string, url string")
+
+    def insert_some(part_rows):
+        if len(done) >= 3:
+            raise ConnectionError("made up for the test")
+        table.extend(tuple(r) for r in part_rows.collect())
+
+    options = {"rows_per_part": 1000, "connections": 1, "retries": 0, "done": done.__contains__, "finish": done.add}
+    with pytest.raises(ConnectionError):
+        jdbc.append_parts(df.repartition(3), insert_some, **options)
+    assert 0 < len(table) < len(rows)
+    jdbc.append_parts(df.repartition(7), lambda part_rows: table.extend(tuple(r) for r in part_rows.collect()), **options)
+    assert sorted(table) == sorted(rows) and len(done) == 7
+
+
+def test_chunks_are_the_same_when_a_batch_is_replayed(spark, scratch_dir):
+    def deliver(df, out):
+        os.makedirs(out)
+
+        def factory():
+            def write(chunk_id, rows):
+                with open(os.path.join(out, chunk_id), "w") as fh:
+                    fh.write("\n".join(sorted(str(r.id) for r in rows)))
+            return write
+
+        delivery.deliver_in_chunks(df, factory, 10, batch_id=4)
+        found = {}
+        for name in os.listdir(out):
+            with open(os.path.join(out, name)) as fh:
+                found[name] = fh.read().split("\n")
+        return found
+
+    rows = spark.range(95).union(spark.range(5))
+    first, again = deliver(rows.repartition(2), f"{scratch_dir}/a"), deliver(rows.repartition(5), f"{scratch_dir}/b")
+    assert first == again and all(name.startswith("4:") for name in first)
+    assert sorted(int(i) for ids in first.values() for i in ids) == sorted([*range(95), *range(5)])

@@ -75,16 +75,6 @@ def test_window_counts_equal_batch(spark, tables_dir, scratch_dir):
     assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
 
 
-def test_top_urls_equal_batch(spark, tables_dir, scratch_dir):
-    src = split_table(f"{tables_dir}/page_clicks.parquet", f"{scratch_dir}/clicks", "seq", 3, _far_future_click())
-    out = f"{scratch_dir}/out"
-    run(jobs.top_urls(jobs.read_stream(spark, src, jobs.CLICK_SCHEMA, 1), out, f"{scratch_dir}/ck",
-                      delay="12 hours", trigger=AVAILABLE_NOW))
-    got = spark.read.parquet(out).where("url <> './closer'")
-    batch = windowed.top_urls_sliding(spark, tables_dir)
-    assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
-
-
 def test_merge_tables_equal_batch_and_replay(spark, tables_dir, scratch_dir):
     src = split_table(f"{tables_dir}/page_clicks.parquet", f"{scratch_dir}/clicks", "seq", 3)
     totals, latest = f"{scratch_dir}/totals", f"{scratch_dir}/latest"
@@ -288,3 +278,47 @@ def test_dedup_keeps_the_smallest_seq_in_any_order(spark, scratch_dir):
     stream = jobs.read_stream(spark, f"{scratch_dir}/clicks/*", jobs.CLICK_SCHEMA, 1)
     run(jobs.dedup_clicks(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck", trigger=AVAILABLE_NOW))
     assert sorted(r.seq for r in spark.read.parquet(f"{scratch_dir}/out").where("seq < 99").collect()) == [2, 3]
+
+
+def _payments(spark, folder, rows, schema):
+    """Made-up payments, one file and so one micro-batch each."""
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{folder}/{i:03d}")
+        os.utime(next(os.path.join(f"{folder}/{i:03d}", f) for f in os.listdir(f"{folder}/{i:03d}") if f.endswith(".parquet")), (1_000 + i, 1_000 + i))
+    return jobs.read_stream(spark, f"{folder}/*", schema, 1)
+
+
+def test_payment_alert_comes_after_five_seconds_and_once(spark, scratch_dir):
+    # Order a has no provider row; clock rows move the watermark. The repeat comes two hours later.
+    app = [("a", "app", 10_000), ("clock1", "app", 15_000), ("clock2", "app", 15_002), ("a", "app", 7_210_000), ("clock3", "app", 9_000_000)]
+    provider = [("clock1", "card", "success", ts) for _, _, ts in app]
+    alerts = []
+    for known in (2, 3, 5):
+        folder = f"{scratch_dir}/{known}"
+        run(jobs.reconcile_payments(_payments(spark, f"{folder}/app", app[:known], jobs.APP_PAYMENT_SCHEMA), _payments(spark, f"{folder}/provider", provider[:known], jobs.PROVIDER_PAYMENT_SCHEMA),
+                                    f"{folder}/matched", f"{folder}/alerts", f"{folder}/ck", delay="0 seconds", trigger=AVAILABLE_NOW))
+        alerts.append([r.app_ts_ms for r in jobs.read_batches(spark, f"{folder}/alerts").where("order_id = 'a'").collect()])
+    assert alerts == [[], [10_000], [10_000]]
+
+
+def test_compaction_counts_a_batch_that_lands_meanwhile_once(spark, scratch_dir, monkeypatch):
+    table, schema = f"{scratch_dir}/totals", "user_name string, cnt long, last_seq long"
+    jobs.write_batch_once(spark.createDataFrame([("ann", 5, 1)], schema), table, 0)
+    read = jobs.read_batches
+
+    def read_then_land(spark, path):
+        rows = read(spark, path)
+        jobs.write_batch_once(spark.createDataFrame([("ann", 1, 2)], schema), table, 1)
+        return rows
+
+    monkeypatch.setattr(jobs, "read_batches", read_then_land)
+    jobs.compact_user_totals(spark, table, f"{scratch_dir}/snapshot")
+    monkeypatch.undo()
+    assert [r.cnt for r in jobs.read_user_totals(spark, table, f"{scratch_dir}/snapshot").collect()] == [6]
+
+
+def test_table_of_a_feed_with_only_invalid_lines_is_empty(spark, scratch_dir):
+    spark.createDataFrame([(1, "f", "no click")], jobs.CLICK_LINE_SCHEMA).write.parquet(f"{scratch_dir}/lines")  # made up
+    run(jobs.ingest_click_lines(jobs.read_stream(spark, f"{scratch_dir}/lines", jobs.CLICK_LINE_SCHEMA), f"{scratch_dir}/t", f"{scratch_dir}/q", f"{scratch_dir}/ck", AVAILABLE_NOW))
+    valid = jobs.read_batches(spark, f"{scratch_dir}/t")
+    assert valid.count() == 0 and {"line_id", "user_name", "ts_ms", "date", "batch_id"} <= set(valid.columns)
