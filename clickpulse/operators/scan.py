@@ -23,9 +23,13 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 # The hot-key list is broadcast only while its proven size bound stays below this.
 MAX_BROADCAST_HOT_KEYS = 1_000_000
+# Quantiles of the order column that tell how wide a bucket may be.
+QUANTILES = 64
 
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
-_BUCKET = "_scan_bucket"
+BUCKET = "_scan_bucket"
+# The bucket of keys that are not cut.
+WHOLE = -(1 << 62)
 
 
 def bucket_stats(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
@@ -35,21 +39,31 @@ def bucket_stats(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_R
     With ``keys``, also the largest number of rows any key holds, as a third element;
     counting per key first keeps it to one job. Runs one small aggregate.
     """
+    steps = F.percentile_approx(order_col, [i / QUANTILES for i in range(QUANTILES + 1)])
     if keys:
         per_key = df.groupBy(*keys).agg(F.count(order_col).alias("_n"), F.min(order_col).alias("_lo"),
                                         F.max(order_col).alias("_hi"))
-        row = per_key.agg(F.min("_lo"), F.max("_hi"), F.sum("_n"), F.max("_n")).first()
+        lo, hi, n, top = per_key.agg(F.min("_lo"), F.max("_hi"), F.sum("_n"), F.max("_n")).first()
+        # without a hot key no key is cut, and the ends of the order column will do
+        points = df.agg(steps).first()[0] if n and top > rows_per_bucket else [lo, hi]
     else:
-        row = df.agg(F.min(order_col), F.max(order_col), F.count(order_col)).first()
-    lo, hi, n = row[0], row[1], row[2] or 0
-    if not n:
-        width = 1
-    else:
-        if min_buckets is None:
-            min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
-        buckets = max(min_buckets, math.ceil(n / max(1, rows_per_bucket)))
-        width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return (width, n, row[3] or 0) if keys else (width, n)
+        n, points = df.agg(F.count(order_col), steps).first()
+        top = n
+    if min_buckets is None:
+        min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
+    buckets = max(min_buckets, math.ceil((n or 0) / max(1, rows_per_bucket)))
+    width = _dense_width(points, buckets) if n else 1
+    return (width, n or 0, top or 0) if keys else (width, n or 0)
+
+
+def _dense_width(points: Sequence[int], buckets: int) -> int:
+    """Width at which a busy stretch of the order column has its share of rows in each bucket.
+
+    ``points`` are evenly spaced quantiles. A stray value far from all others lengthens one gap between
+    them and so leaves the width as it is.
+    """
+    gaps = sorted(b - a for a, b in zip(points, points[1:]))
+    return max(1, math.ceil((gaps[len(gaps) // 4] * len(gaps) + 1) / buckets))
 
 
 def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
@@ -62,27 +76,27 @@ def bucket_width(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_R
     return bucket_stats(df, order_col, rows_per_bucket, min_buckets)[0]
 
 
-def _bucketed(df: DataFrame, keys: list[str], order_col: str, width: int, hot_rows: int | None,
+def with_buckets(df: DataFrame, keys: list[str], order_col: str, width: int, hot_rows: int | None,
               rows: int | None) -> DataFrame:
     """Add the scan bucket. Without ``hot_rows`` every key (or the whole input) is cut into
     order buckets. With it, only keys holding more than ``hot_rows`` rows are cut; all
-    other keys keep one bucket (-1), so they need no carry. At most ``rows / hot_rows``
+    other keys keep one bucket (``WHOLE``), so they need no carry. At most ``rows / hot_rows``
     keys can be hot, which bounds the broadcast of the hot-key list. Rows with a null key
     always keep one bucket, so every carry join is a plain equi-join."""
     cut = F.floor(F.col(order_col) / F.lit(width))
     if not keys:
-        return df.withColumn(_BUCKET, cut)
+        return df.withColumn(BUCKET, cut)
     keyed = F.lit(True)
     for k in keys:
         keyed = keyed & F.col(k).isNotNull()
     if hot_rows is None:
-        return df.withColumn(_BUCKET, F.when(keyed, cut).otherwise(F.lit(-1).cast("long")))
+        return df.withColumn(BUCKET, F.when(keyed, cut).otherwise(F.lit(WHOLE)))
     hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_scan_n")).where(F.col("_scan_n") > hot_rows)
            .select(*keys, F.lit(True).alias("_scan_hot")))
     if rows is not None and rows // (hot_rows + 1) <= MAX_BROADCAST_HOT_KEYS:
         hot = F.broadcast(hot)
     tagged = df.join(hot, on=keys, how="left")
-    return tagged.withColumn(_BUCKET, F.when(keyed & F.col("_scan_hot"), cut).otherwise(F.lit(-1).cast("long"))) \
+    return tagged.withColumn(BUCKET, F.when(keyed & F.col("_scan_hot"), cut).otherwise(F.lit(WHOLE))) \
         .drop("_scan_hot")
 
 
@@ -124,8 +138,8 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         return df.select("*", *[(F.coalesce(_AGG[k](e).over(frame), F.lit(0)) if k == "count"
                                  else _AGG[k](e).over(frame)).alias(n) for n, (k, e) in aggs.items()])
-    d = _bucketed(df, keys, order_cols[0], width, hot_rows, rows)
-    part = keys + [_BUCKET]
+    d = with_buckets(df, keys, order_cols[0], width, hot_rows, rows)
+    part = keys + [BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -135,7 +149,7 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     win = d.select("*", *in_bucket, F.lead(F.lit(1)).over(w).isNull().alias("_scan_last"))
 
     totals = win.where("_scan_last").select(*part, *[F.col(f"_i_{n}").alias(f"_t_{n}") for n in aggs])
-    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*part, *[
         (F.sum if k == "count" else _AGG[k])(F.col(f"_t_{n}")).over(earlier).alias(f"_c_{n}")
         for n, (k, _) in aggs.items()
@@ -170,8 +184,8 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         v = F.struct(value.alias("v"))
         lags = F.filter(F.array(*[F.lag(v, j).over(w) for j in range(k, 0, -1)]), lambda x: x.isNotNull())
         return df.select("*", F.transform(lags, lambda x: x["v"]).alias(name))
-    d = _bucketed(df, keys, order_cols[0], width, hot_rows, rows).withColumn("_scan_v", F.struct(value.alias("v")))
-    part = keys + [_BUCKET]
+    d = with_buckets(df, keys, order_cols[0], width, hot_rows, rows).withColumn("_scan_v", F.struct(value.alias("v")))
+    part = keys + [BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
     # Lags hold struct(v), so a missing row (null) differs from a null value (struct(null)).
     win = d.select("*", *[F.lag("_scan_v", j).over(w).alias(f"_scan_lag{j}") for j in range(1, k + 1)],
@@ -180,7 +194,7 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     tails = (win.where("_scan_tail_row")
              .groupBy(*part).agg(F.sort_array(F.collect_list(F.struct(*order, F.col("_scan_v")))).alias("_t"))
              .select(*part, F.transform("_t", lambda e: e["_scan_v"]).alias("_scan_tail")))
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(-k, -1)
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(-k, -1)
     carry = tails.select(*part, F.flatten(F.collect_list("_scan_tail").over(before)).alias("_scan_carry"))
     joined = win.join(carry, on=part, how="left")
 

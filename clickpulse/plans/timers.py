@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.operators import scan
 from clickpulse.plans.common import CLEAN_CLICKS_CTE, clicks
 
 FOLLOWUP_MS = 10_000
@@ -118,19 +119,77 @@ def _periodic_scan(batches, period_ms: int):
             yield emit(tail["user_name"].iloc[0], reports)
 
 
-def periodic_user_pv(spark: SparkSession, base_dir: str, period_ms: int = FOLLOWUP_MS) -> DataFrame:
+def _bucket_links(bucket: pd.DataFrame, period_ms: int) -> pd.DataFrame:
+    """What a stretch of a user's clicks does to the report chain: which report is pending at its end.
+
+    That depends on the click at which the chain takes up the stretch: one within a period of its first
+    click, or the first after that. Starts that lead to the same end are one entry, under the time of the last.
+    """
+    bucket = bucket.sort_values("ts_ms")
+    times = bucket["ts_ms"].to_numpy(np.int64)
+    following = np.searchsorted(times, times + period_ms, side="right").tolist()
+    last = list(range(len(times)))
+    for i in reversed(last):
+        if following[i] < len(times):
+            last[i] = last[following[i]]
+    ends = np.array(last[:following[0] + 1])
+    runs = np.flatnonzero(np.append(ends[1:] != ends[:-1], True))
+    return pd.DataFrame({"user_name": bucket["user_name"].iloc[:1].tolist(), "bucket": bucket["bucket"].iloc[:1].tolist(), "n": [int(bucket["n"].sum())],
+                         "starts": [times[runs].tolist()], "pending": [(times[ends[runs]] + period_ms).tolist()]})
+
+
+def _link(buckets: pd.DataFrame) -> pd.DataFrame:
+    """For each stretch of one user, the report pending when it begins and the clicks before it."""
+    rows, pending, before = [], None, 0
+    buckets = buckets.sort_values("bucket")
+    for user, bucket, n, starts, ends in buckets[["user_name", "bucket", "n", "starts", "pending"]].itertuples(index=False):
+        rows.append((user, bucket, pending, before, len(rows) == len(buckets) - 1))
+        taken_up = 0 if pending is None else int(np.searchsorted(starts, pending, side="right"))
+        pending = int(ends[taken_up]) if taken_up < len(ends) else pending
+        before += n
+    return pd.DataFrame(rows, columns=["user_name", "bucket", "pending", "before", "final"]).astype({"pending": "Int64"})
+
+
+def _bucket_reports(bucket: pd.DataFrame, period_ms: int) -> pd.DataFrame:
+    """The reports that fall due in a stretch, given what :func:`_link` found; one still pending is left to the next."""
+    bucket = bucket.sort_values("ts_ms")
+    times, counts = bucket["ts_ms"].to_numpy(np.int64), bucket["n"].to_numpy(np.int64)
+    user, pending, before, final = bucket[["user_name", "pending", "before", "final"]].iloc[0]
+    start = 0 if pd.isna(pending) else int(np.searchsorted(times, pending, side="right"))
+    base = int(before + counts[:start].sum())
+    reports = [(int(pending), base)] if not pd.isna(pending) and (start < len(times) or final) else []
+    reports += _chain(times[start:], counts[start:], base, period_ms, complete=bool(final))[0]
+    return pd.DataFrame([(user, at, cnt) for at, cnt in reports], columns=["user_name", "report_ts_ms", "cnt"])
+
+
+def periodic_user_pv(spark: SparkSession, base_dir: str, period_ms: int = FOLLOWUP_MS, rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per user, lifetime click counts reported ``period_ms`` after a click that finds no
     report pending.
 
-    The report chain is sequential per user. Clicks are counted per (user, millisecond),
+    Each report depends on the one before. Clicks are counted per (user, millisecond),
     laid out by user and sorted by time, and each task walks its users in one streaming
-    pass (``mapInPandas``) carrying only the unresolved clicks of the current user.
+    pass (``mapInPandas``) carrying only the unresolved clicks of the current user. Users with
+    more than ``rows_per_bucket`` such counts are cut into stretches of time. Each stretch tells, for
+    every click at which the chain may take it up, which report it leaves pending; these short lists
+    are linked per user, and then all stretches give their reports side by side.
     """
     per_ms = clicks(spark, base_dir, with_ts=False).groupBy("user_name", "ts_ms").agg(
         F.count(F.lit(1)).alias("n"))
-    laid_out = per_ms.repartition("user_name").sortWithinPartitions("user_name", "ts_ms")
-    return laid_out.mapInPandas(lambda it: _periodic_scan(it, period_ms),
-                                "user_name string, report_ts_ms long, cnt long")
+    result = "user_name string, report_ts_ms long, cnt long"
+
+    def walk(rows: DataFrame) -> DataFrame:
+        laid_out = rows.repartition("user_name").sortWithinPartitions("user_name", "ts_ms")
+        return laid_out.mapInPandas(lambda it: _periodic_scan(it, period_ms), result)
+
+    width, rows, top = scan.bucket_stats(per_ms, "ts_ms", rows_per_bucket, keys=["user_name"])
+    if top <= rows_per_bucket:
+        return walk(per_ms)
+    cut = scan.with_buckets(per_ms, ["user_name"], "ts_ms", width, rows_per_bucket, rows).withColumnRenamed(scan.BUCKET, "bucket")
+    whole, hot = cut.where(F.col("bucket") == scan.WHOLE).drop("bucket"), cut.where(F.col("bucket") != scan.WHOLE)
+    stretches = hot.groupBy("user_name", "bucket").applyInPandas(lambda b: _bucket_links(b, period_ms), "user_name string, bucket long, n long, starts array<long>, pending array<long>")
+    links = stretches.groupBy("user_name").applyInPandas(_link, "user_name string, bucket long, pending long, before long, final boolean")
+    reports = hot.join(links, ["user_name", "bucket"]).groupBy("user_name", "bucket").applyInPandas(lambda b: _bucket_reports(b, period_ms), result)
+    return walk(whole).union(reports)
 
 
 PERIODIC_USER_PV_SQL = f"""

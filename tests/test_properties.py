@@ -4,6 +4,7 @@ brute-force Python where no SQL states them."""
 import os
 import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -106,3 +107,33 @@ def test_approx_hourly_uv_within_error(spark):
     assert all(r.pv == r.pv_exact for r in j)
     good = sum(1 for r in j if abs(r.uv_est - r.uv) <= max(0.1 * r.uv, 1))
     assert good >= 0.95 * len(j)
+
+
+def test_one_stray_time_leaves_buckets_near_their_size(spark):
+    # Made-up times: a busy hour, and one value decades later.
+    df = spark.range(100_000).select((F.col("id") * 36).alias("at")).union(spark.sql("SELECT 4102444800000L"))
+    width = scan.bucket_width(df, "at", 1000, min_buckets=1)
+    largest = df.groupBy(F.floor(F.col("at") / width)).count().agg(F.max("count")).first()[0]
+    assert 500 <= largest <= 2000
+
+
+@pytest.mark.parametrize("rows_per_bucket", [300, 20])
+def test_periodic_reports_of_a_hot_user_are_linked(spark, rows_per_bucket):
+    from clickpulse.plans import timers
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    whole, cut = timers.periodic_user_pv(spark, tables_dir), timers.periodic_user_pv(spark, tables_dir, rows_per_bucket=rows_per_bucket)
+    assert cut.count() == whole.count() and cut.exceptAll(whole).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_linked_stretches_give_the_chain_of_one_walk(seed):
+    import numpy as np
+    import pandas as pd
+    from clickpulse.plans import timers
+    rng = np.random.default_rng(seed)
+    times = np.unique(np.cumsum(rng.choice([1, 3, 20, 90], 300)))
+    clicks = pd.DataFrame({"user_name": "guest", "ts_ms": times, "n": rng.integers(1, 4, len(times)), "bucket": times // [7, 40, 500, 3000][seed]})
+    links = timers._link(pd.concat([timers._bucket_links(b, 50) for _, b in clicks.groupby("bucket")]))
+    found = pd.concat([timers._bucket_reports(b, 50) for _, b in clicks.merge(links, on=["user_name", "bucket"]).groupby("bucket")])
+    expected = timers._periodic_reports(clicks, 50)
+    assert found[["report_ts_ms", "cnt"]].values.tolist() == expected[["report_ts_ms", "cnt"]].values.tolist()
