@@ -3,9 +3,9 @@
 A passage is repeated where ``length`` bytes also start in a document with a smaller id. Every
 window of that many bytes has an anchor: the smallest hash of its short byte strings. Equal
 windows have equal anchors, so only documents that share an anchor can share a window.
-The contexts of shared anchors are dealt out by anchor; each task puts their suffixes in order,
-and a neighbour in that order with as many bytes in common and a smaller id is the longest
-previous factor that covers the bytes. The first copy is kept, later ones are cut.
+The contexts of shared anchors are dealt out by anchor; each task puts their suffixes in order.
+The nearest suffixes with a smaller id before and after a suffix give its longest previous factor;
+if that has ``length`` bytes, they are repeated. The first copy is kept, later ones are cut.
 
 Copies of whole texts are found by checksum before and have no part in this. Anchors that very
 many documents share (a common licence line) send single windows, dealt out by their content.
@@ -72,28 +72,46 @@ class Anchors:
         return hashed[at[first]].view(np.int64), first + offset, last + offset
 
 
+def common_with_smaller(ids: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """For each position, the bytes it has in common with the nearest one before it that has a smaller id; 0 if none has.
+
+    ``common`` holds those of each position and the one directly before. All positions look back at once:
+    whoever meets no smaller id goes on to where that position had got to.
+    """
+    at, shared = np.arange(-1, len(ids) - 1), common.copy()
+    going = np.flatnonzero((at >= 0) & (ids[at] >= ids))
+    while len(going):
+        met = at[going]
+        shared[going], at[going] = np.minimum(shared[going], shared[met]), at[met]
+        going = going[at[going] >= 0]
+        going = going[ids[at[going]] >= ids[going]]
+    return np.where(at >= 0, shared, 0)
+
+
 def previous_factors(contexts: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(context, offset, repeated) for every suffix of at least ``length`` bytes.
+    """(context, offset, longest) for every suffix of at least ``length`` bytes.
 
-    ``ids`` must ascend. Suffixes are ordered by their first ``length`` bytes, then by id. In that
-    order the nearest smaller id before a suffix is its longest previous factor, which counts
-    if all those bytes are common.
+    ``longest`` is the length of the suffix's longest previous factor, the longest start of it that is
+    also in a context of a smaller id. In suffix order that is what it has in common with the nearest suffix
+    of a smaller id before or after it.
     """
     sizes = np.array([len(c) for c in contexts])
-    windows = sizes - length + 1
+    windows, most = sizes - length + 1, int(sizes.max())
     context = np.repeat(np.arange(len(contexts)), windows)
     offset = np.arange(len(context)) - np.repeat(np.cumsum(windows) - windows, windows)
-    text = np.frombuffer(b"".join(contexts), np.uint8)
+    text = np.frombuffer(b"".join([*contexts, bytes(most)]), np.uint8)
     starts = np.repeat(np.cumsum(sizes) - sizes, windows) + offset
-    suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text, length)[starts]).view(f"S{length}").ravel()
-    order = np.argsort(suffixes, kind="stable")
-    ordered = suffixes[order]
-    begins = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-    first = np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))
-    owner = ids[context[order]]
-    repeated = np.zeros(len(order), bool)
-    repeated[order] = owner > owner[first]
-    return context, offset, repeated
+    suffixes = np.lib.stride_tricks.sliding_window_view(text, most)[starts]
+    left = sizes[context] - offset
+    suffixes[np.arange(most) >= left[:, None]] = 0
+    order = np.lexsort((left, suffixes.view(f"S{most}").ravel()))  # by length where only zero bytes follow
+    ordered, left, owner = suffixes[order], left[order], ids[context[order]]
+    differ = np.column_stack([ordered[1:] != ordered[:-1], np.ones(len(order) - 1, bool)]).argmax(axis=1)
+    common = np.append(0, np.minimum(differ, np.minimum(left[1:], left[:-1])))
+    after = common_with_smaller(owner[::-1], np.append(0, common[:0:-1]))[::-1]
+    longest = np.zeros(len(order), np.int64)
+    longest[order] = np.maximum(common_with_smaller(owner, common), after)
+    return context, offset, longest
 
 
 def _short(key):
@@ -156,7 +174,8 @@ def _spans(length: int, at_once: int):
     def judge(table: pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
         ids = table["id"].to_numpy()
         order = np.argsort(ids, kind="stable")
-        context, offset, repeated = previous_factors(table["context"].take(pa.array(order)).to_pylist(), ids[order], length)
+        context, offset, longest = previous_factors(table["context"].take(pa.array(order)).to_pylist(), ids[order], length)
+        repeated = longest >= length
         ends = np.flatnonzero(repeated & np.concatenate([~repeated[1:] | (context[1:] != context[:-1]), [True]]))
         begins = np.flatnonzero(repeated & np.concatenate([[True], ~repeated[:-1] | (context[1:] != context[:-1])]))
         row = order[context[begins]]

@@ -24,6 +24,10 @@ FACTORS = 4
 PREFIX_BYTES = 4
 LEAST_LIFT = 0.2
 STANDARD_ERRORS = 2.2
+#: Terms that are tried in pairs, the least share of texts with (and without) them, and how sure a pair must be.
+PAIR_TERMS = 1000
+LEAST_SHARE = 0.02
+PAIR_STANDARD_ERRORS = 8
 MOST_TRAINING_ROWS = 20_000
 EPOCHS = 6
 
@@ -84,6 +88,30 @@ def telling_terms(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return np.abs(logs[0] - logs[1]) > LEAST_LIFT + STANDARD_ERRORS * np.sqrt(errors)
 
 
+def telling_pairs(examples: list[np.ndarray], labels: np.ndarray, neutral: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms that tell only together, and a matrix with 1 or -1 for each pair that toxic texts hold more or less often.
+
+    A pair counts if its share of toxic texts differs from that of others far beyond chance and beyond what either
+    term explains. The ``PAIR_TERMS`` most even terms are tried: rare ones seldom meet, and those of nearly
+    every text add nothing to the other. Repeated texts count once.
+    """
+    distinct = list({(e.tobytes(), label): i for i, (e, label) in enumerate(zip(examples, labels))}.values())
+    seen = np.bincount(np.concatenate([examples[i] for i in distinct]), minlength=TERMS) / len(distinct)
+    even = np.where(neutral, np.minimum(seen, 1 - seen), 0)
+    chosen = np.argsort(-even, kind="stable")[:PAIR_TERMS]
+    chosen = np.sort(chosen[even[chosen] > LEAST_SHARE])
+    holds = np.stack([np.isin(chosen, examples[i], assume_unique=True) for i in distinct]).astype(np.float32)
+    toxic = holds[labels[distinct] == 1]
+    both, found = (holds.T @ holds).astype(np.float64), (toxic.T @ toxic).astype(np.float64)
+    single = np.diag(found) / np.diag(both)  # how often texts with the term are toxic
+    expected = both * single[:, None] * single * len(distinct) / max(len(toxic), 1)
+    excess = found - expected
+    found = np.abs(excess) > LEAST_LIFT * expected + PAIR_STANDARD_ERRORS * np.sqrt(expected + 1)
+    np.fill_diagonal(found, False)
+    kept = found.any(axis=1)
+    return chosen[kept], (np.sign(excess) * found)[np.ix_(kept, kept)]
+
+
 def fit(examples: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, batch: int = 64, rate: float = 0.1, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
     """Train on lists of terms by AdaGrad on the logistic loss; both labels weigh the same in all."""
     random = np.random.default_rng(seed)
@@ -93,8 +121,14 @@ def fit(examples: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, ba
         model.bias = 0.0 if not len(labels) else (5.0 if positive else -5.0)
         return model
     telling = telling_terms(examples, labels)
+    paired, signs = telling_pairs(examples, labels, ~telling)
+    telling[paired] = True
     examples = [terms[telling[terms]] for terms in examples]
     model.vectors[~telling] = 0
+    if len(paired):  # from near zero, vectors of terms that are neutral alone would hardly move
+        sizes, directions = np.linalg.eigh(signs)
+        largest = np.argsort(-sizes)[:FACTORS]
+        model.vectors[paired, :len(largest)] += directions[:, largest] * np.sqrt(np.maximum(sizes[largest], 0))
     weight = np.where(labels == 1, len(labels) / (2 * positive), len(labels) / (2 * (len(labels) - positive)))
     seen_w, seen_v, seen_b = np.full(TERMS, 1e-6), np.full((TERMS, FACTORS), 1e-6), 1e-6
     for _ in range(epochs):

@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -241,3 +242,18 @@ def test_empty_and_repeated_rows(spark, empty, operator):
     assert operator(empty).count() == 0
     twice = spark.createDataFrame([(1, "a b c", None, *"abcd"), (1, "a b c", None, *"abcd"), (None, None, "s", *"abcd")], SCHEMA)
     assert operator(twice).count() == 3
+
+
+def test_toxicity_of_words_that_tell_only_together():
+    # Made-up texts; one is toxic if it holds both or neither of two words, so neither tells alone.
+    rng = random.Random(1)
+    hasher = toxicity.TermHasher()
+
+    def texts(n):
+        both = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(n)]
+        terms = [hasher.terms(" ".join(rng.sample([f"w{i}" for i in range(200)], 20) + ["red"] * a + ["fox"] * b)) for a, b in both]
+        return terms, np.array([a == b for a, b in both], float)
+
+    model = toxicity.fit(*texts(2000))
+    terms, labels = texts(500)
+    assert np.mean([(model.score(t) >= 0.5) == label for t, label in zip(terms, labels)]) >= 0.95

@@ -3,10 +3,11 @@
 import hashlib
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from clickpulse.llm.repeated_passages import _spans, cut_repeated_passages
+from clickpulse.llm.repeated_passages import _spans, cut_repeated_passages, previous_factors
 
 LENGTH = 50
 
@@ -61,3 +62,16 @@ def test_empty_and_repeated_rows(spark):
     text = "the same words again and again, long enough to be a passage of its own"
     found = cut_repeated_passages(spark.createDataFrame([(1, text), (1, text), (None, None)], schema)).collect()
     assert sorted(r["n_removed"] for r in found) == [0, 0, 0]
+
+
+@pytest.mark.parametrize("letters", [b"ab", b"a\0", b"a", bytes(range(256))])
+def test_longest_previous_factors(letters):
+    rng = random.Random(7)
+    contexts = [bytes(rng.choices(letters, k=rng.randint(5, 12))) for _ in range(60)]
+    ids = np.sort([rng.randrange(30) for _ in contexts])
+    suffixes = [(c, i, text[i:]) for c, text in enumerate(contexts) for i in range(len(text) - 4)]
+    found = list(zip(*(x.tolist() for x in previous_factors(contexts, ids, 5))))
+    assert [f[:2] for f in found] == [s[:2] for s in suffixes]
+    for (c, _, suffix), (_, _, longest) in zip(suffixes, found):
+        earlier = [other for o, _, other in suffixes if ids[o] < ids[c]]
+        assert longest == max((next((k for k, (a, b) in enumerate(zip(suffix, e)) if a != b), min(len(suffix), len(e))) for e in earlier), default=0)
