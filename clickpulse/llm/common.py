@@ -27,12 +27,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the driver and all executors share for intermediate data.
 
-    ``spark.checkpoint.dir`` names it on a cluster; without that setting (tests, a single
-    machine) a new temporary folder serves.
+    ``spark.checkpoint.dir`` names it, and must on a cluster; where Spark runs in one process, a new
+    temporary folder serves without that setting.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="clickpulse-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and context.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="clickpulse-"))
     return context.getCheckpointDir()
 
 
