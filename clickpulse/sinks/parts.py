@@ -18,12 +18,15 @@ def content_parts(df: DataFrame, rows_per_part: int) -> tuple[DataFrame, int]:
     holds decides its part, and equal rows are dealt out in stacks, so that the same batch always has the same
     parts and rows that occur very often don't fill one. The table lies in the session's checkpoint folder.
     """
+    shared = df.sparkSession.sparkContext.getCheckpointDir()
+    if shared is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     columns = [F.col(f"`{c}`") for c in df.columns]
     whole = F.col("_n") - F.col("_stack") * STACK
     stacks = (df.groupBy(*columns).agg(F.count("*").alias("_n")).withColumn("_stack", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / STACK))))
               .withColumn("_copies", F.least(whole, F.lit(STACK)).cast("int"))).persist()
     parts = max(1, -(-(stacks.agg(F.sum("_copies")).first()[0] or 0) // rows_per_part))
-    folder = f"{df.sparkSession.sparkContext.getCheckpointDir()}/parts-{uuid.uuid4().hex}"
+    folder = f"{shared}/parts-{uuid.uuid4().hex}"
     dealt = stacks.withColumn("_part", F.pmod(F.xxhash64(*columns, "_stack"), F.lit(parts)).cast("int")).drop("_n", "_stack")
     dealt.repartition(parts, "_part").write.partitionBy("_part").parquet(folder)
     stacks.unpersist()
