@@ -173,18 +173,18 @@ def periodic_user_pv(spark: SparkSession, base_dir: str, period_ms: int = FOLLOW
     every click at which the chain may take it up, which report it leaves pending; these short lists
     are linked per user, and then all stretches give their reports side by side.
     """
-    per_ms = clicks(spark, base_dir, with_ts=False).groupBy("user_name", "ts_ms").agg(
-        F.count(F.lit(1)).alias("n"))
+    rows = clicks(spark, base_dir, with_ts=False)
+    per_ms = rows.groupBy("user_name", "ts_ms").agg(F.count(F.lit(1)).alias("n"))
     result = "user_name string, report_ts_ms long, cnt long"
 
     def walk(rows: DataFrame) -> DataFrame:
         laid_out = rows.repartition("user_name").sortWithinPartitions("user_name", "ts_ms")
         return laid_out.mapInPandas(lambda it: _periodic_scan(it, period_ms), result)
 
-    width, rows, top = scan.bucket_stats(per_ms, "ts_ms", rows_per_bucket, keys=["user_name"])
+    width, total, top = scan.bucket_stats(rows, "ts_ms", rows_per_bucket, keys=["user_name"])
     if top <= rows_per_bucket:
         return walk(per_ms)
-    cut = scan.with_buckets(per_ms, ["user_name"], "ts_ms", width, rows_per_bucket, rows).withColumnRenamed(scan.BUCKET, "bucket")
+    cut = scan.with_buckets(per_ms, ["user_name"], "ts_ms", width, rows_per_bucket, total).withColumnRenamed(scan.BUCKET, "bucket")
     whole, hot = cut.where(F.col("bucket") == scan.WHOLE).drop("bucket"), cut.where(F.col("bucket") != scan.WHOLE)
     stretches = hot.groupBy("user_name", "bucket").applyInPandas(lambda b: _bucket_links(b, period_ms), "user_name string, bucket long, n long, starts array<long>, pending array<long>")
     links = stretches.groupBy("user_name").applyInPandas(_link, "user_name string, bucket long, pending long, before long, final boolean")
