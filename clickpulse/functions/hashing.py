@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 STRING_HASH_FUNCTION = "string_hash"
 
 # SQL body: hex of the UTF-16BE bytes gives 4 hex digits per code unit; fold them
-# modulo 2^32, then read the result as a signed 32-bit integer.
+# modulo 2^32, then shift the result into the range of a signed 32-bit integer.
 STRING_HASH_BODY = """
-CAST(CAST(aggregate(
+CAST(aggregate(
   transform(regexp_extract_all(hex(encode(s, 'UTF-16BE')), '(.{4})', 1), u -> CAST(conv(u, 16, 10) AS BIGINT)),
-  0L, (h, u) -> pmod(h * 31 + u, 4294967296L)) AS BIGINT) - CASE WHEN aggregate(
-  transform(regexp_extract_all(hex(encode(s, 'UTF-16BE')), '(.{4})', 1), u -> CAST(conv(u, 16, 10) AS BIGINT)),
-  0L, (h, u) -> pmod(h * 31 + u, 4294967296L)) >= 2147483648L THEN 4294967296L ELSE 0L END AS INT)
+  0L, (h, u) -> pmod(h * 31 + u, 4294967296L), h -> pmod(h + 2147483648L, 4294967296L) - 2147483648L) AS INT)
 """
 
 
@@ -24,10 +22,9 @@ def string_hash(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     units = F.transform(F.regexp_extract_all(F.hex(F.encode(c, "UTF-16BE")), F.lit("(.{4})"), 1),
                         lambda u: F.conv(u, 16, 10).cast("long"))
-    unsigned = F.aggregate(units, F.lit(0).cast("long"),
-                           lambda h, u: F.pmod(h * 31 + u, F.lit(4294967296)))
-    return F.when(c.isNull(), F.lit(None)).otherwise(
-        (unsigned - F.when(unsigned >= 2147483648, F.lit(4294967296)).otherwise(F.lit(0))).cast("int"))
+    signed = F.aggregate(units, F.lit(0).cast("long"), lambda h, u: F.pmod(h * 31 + u, F.lit(1 << 32)),
+                         lambda h: F.pmod(h + (1 << 31), F.lit(1 << 32)) - (1 << 31))
+    return signed.cast("int")
 
 
 def register_string_hash(spark: SparkSession, name: str = STRING_HASH_FUNCTION) -> str:

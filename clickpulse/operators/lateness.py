@@ -30,7 +30,7 @@ def watermark_audit(df: DataFrame, delay_ms: int, ms_col: str = "ts_ms", order_c
     rows continue earlier ones, ``latest_before`` is the largest time of those.
     """
     w = _width(df, order_col, width, rows_per_bucket)
-    out = scan.running(df, [], [order_col], {"_max_before": ("max", F.col(ms_col))}, w, inclusive=False)
+    out = scan.running(df, [], [order_col], {"_max_before": ("max", F.col(ms_col))}, w, inclusive=False, totals_from_input=True)
     wm = F.greatest("_max_before", F.lit(latest_before).cast("long")) - delay_ms - 1
     return out.withColumn("watermark_ms", wm).drop("_max_before") \
         .withColumn("behind", F.coalesce(F.col(ms_col) <= F.col("watermark_ms"), F.lit(False)))
@@ -42,7 +42,7 @@ def marker_watermark_audit(df: DataFrame, is_marker: Column, ms_col: str = "ts_m
     """Punctuated watermark: advanced only by earlier marker rows, to their time - 1 ms."""
     w = _width(df, order_col, width, rows_per_bucket)
     out = scan.running(df, [], [order_col],
-                       {"watermark_ms": ("max", F.when(is_marker, F.col(ms_col) - 1))}, w, inclusive=False)
+                       {"watermark_ms": ("max", F.when(is_marker, F.col(ms_col) - 1))}, w, inclusive=False, totals_from_input=True)
     return out.withColumn("behind", F.coalesce(F.col(ms_col) <= F.col("watermark_ms"), F.lit(False)))
 
 
@@ -57,7 +57,7 @@ def union_watermark_audit(df: DataFrame, input_col: str, delays_ms: dict[str, in
     w = _width(df, order_col, width, rows_per_bucket)
     aggs = {f"_m_{i}": ("max", F.when(F.col(input_col) == name, F.col(ms_col) - delay - 1))
             for i, (name, delay) in enumerate(delays_ms.items())}
-    out = scan.running(df, [], [order_col], aggs, w, inclusive=False)
+    out = scan.running(df, [], [order_col], aggs, w, inclusive=False, totals_from_input=True)
     parts = [F.col(c) for c in aggs]
     all_seen = F.lit(True)
     for p in parts:

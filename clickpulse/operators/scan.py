@@ -114,7 +114,7 @@ def _combine(kind: str, carry: Column, within: Column) -> Column:
 def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
             aggs: dict[str, tuple[str, Column]], width: int,
             inclusive: bool = True, hot_rows: int | None = None, rows: int | None = None,
-            max_key_rows: int | None = None) -> DataFrame:
+            max_key_rows: int | None = None, totals_from_input: bool = False) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order_cols`` order.
 
     ``aggs`` maps an output name to ``(kind, expression)`` with kind one of sum, count,
@@ -130,6 +130,10 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     the totals need no second pass over the input. Totals are scanned per key (one row
     per key and bucket) and joined back to the windowed rows, which are already
     partitioned on the join key.
+
+    With ``totals_from_input``, an aggregate over the input gives the totals instead. It reads only the
+    columns it needs and combines rows before they move, which suits inputs read straight from
+    a table with more columns; the sorted rows are then needed once only.
     """
     keys = list(keys)
     order = [F.col(c) for c in order_cols]
@@ -143,12 +147,15 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    in_bucket = [_AGG[k](e).over(upto).alias(f"_i_{n}") for n, (k, e) in aggs.items()]
-    if not inclusive:
-        in_bucket += [_AGG[k](e).over(before).alias(f"_x_{n}") for n, (k, e) in aggs.items()]
-    win = d.select("*", *in_bucket, F.lead(F.lit(1)).over(w).isNull().alias("_scan_last"))
+    src = "_i_" if inclusive else "_x_"
+    in_bucket = {"_i_": upto, "_x_": before} if not (inclusive or totals_from_input) else {src: upto if inclusive else before}
+    win = d.select("*", *[_AGG[k](e).over(frame).alias(f"{p}{n}") for p, frame in in_bucket.items() for n, (k, e) in aggs.items()],
+                   *([] if totals_from_input else [F.lead(F.lit(1)).over(w).isNull().alias("_scan_last")]))
 
-    totals = win.where("_scan_last").select(*part, *[F.col(f"_i_{n}").alias(f"_t_{n}") for n in aggs])
+    if totals_from_input:
+        totals = d.groupBy(*part).agg(*[_AGG[k](e).alias(f"_t_{n}") for n, (k, e) in aggs.items()])
+    else:
+        totals = win.where("_scan_last").select(*part, *[F.col(f"_i_{n}").alias(f"_t_{n}") for n in aggs])
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*part, *[
         (F.sum if k == "count" else _AGG[k])(F.col(f"_t_{n}")).over(earlier).alias(f"_c_{n}")
@@ -156,7 +163,6 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     ])
     # Both sides are keyed on exactly the window's partition columns: no new shuffle of rows.
     joined = win.join(carry, on=part, how="left")
-    src = "_i_" if inclusive else "_x_"
     return joined.select(
         *[c for c in df.columns],
         *[_combine(k, F.col(f"_c_{n}"), F.col(f"{src}{n}")).alias(n) for n, (k, _) in aggs.items()],

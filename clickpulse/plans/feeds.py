@@ -10,7 +10,8 @@ from clickpulse.functions.text import trim_ws
 from clickpulse.sinks.delivery import with_chunk_ids
 from clickpulse.sources import click_lines as lines
 from clickpulse.sources import tables, text
-from clickpulse.plans.common import sql_trim
+from clickpulse.plans.common import CLEAN_CLICKS_CTE, clicks, sql_trim
+from clickpulse.streaming import jobs
 
 
 def parsed_click_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,3 +134,41 @@ def buffered_click_delivery(spark: SparkSession, base_dir: str, size: int = 10)
     :func:`clickpulse.sinks.delivery.deliver_in_chunks`."""
     df = tables.page_clicks(spark, base_dir, "seq", "user_name", "url", "ts_ms")
     return with_chunk_ids(df, size)
+
+
+def clean_click_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each click of the click log and the raw feed once, with the number of rows of either that delivered it.
+
+    :func:`load_clean_clicks` writes it by day, and the rejected rows to a quarantine.
+    """
+    log = clicks(spark, base_dir, with_ts=False).select("user_name", "url", "ts_ms", F.lit(1).alias("log"), F.lit(0).alias("feed"))
+    feed = lines.valid_clicks(parsed_click_lines(spark, base_dir)).select("user_name", "url", "ts_ms", F.lit(0), F.lit(1))
+    return log.union(feed).groupBy("user_name", "url", "ts_ms").agg(F.sum("log").alias("log_rows"), F.sum("feed").alias("feed_rows"))
+
+
+def rejected_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of both feeds that are no clicks: feed, id and reason."""
+    log = tables.page_clicks(spark, base_dir, "seq", "user_name", "url")
+    missing = F.coalesce(trim_ws("user_name") == "", F.lit(True)) | F.coalesce(trim_ws("url") == "", F.lit(True))
+    bad = lines.invalid_lines(parsed_click_lines(spark, base_dir))
+    return log.where(missing).select(F.lit("log").alias("feed"), F.col("seq").alias("id"), F.lit("empty_field").alias("reason")).union(
+        bad.select(F.lit("feed"), "line_id", "reason"))
+
+
+def load_clean_clicks(spark: SparkSession, base_dir: str, table_path: str, quarantine_path: str, load_id: int) -> None:
+    """Write one load of :func:`clean_click_table`, partitioned by UTC date, and of :func:`rejected_clicks`.
+
+    A load that is already complete is left as it is, so a repeated run changes nothing. Read either with
+    :func:`clickpulse.streaming.jobs.read_batches`, where ``batch_id`` is the load.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("ts_ms") / 86_400_000).cast("int"))
+    in_years = F.col("ts_ms").between(-62_135_596_800_000, 253_402_300_799_999)  # the years 1 to 9999; other times have a null date
+    jobs.write_batch_once(clean_click_table(spark, base_dir).withColumn("date", F.when(in_years, day)), table_path, load_id, partition_by=["date"])
+    jobs.write_batch_once(rejected_clicks(spark, base_dir), quarantine_path, load_id)
+
+
+CLEAN_CLICK_TABLE_SQL = f"""
+WITH {CLEAN_CLICKS_CTE},
+b AS (SELECT user_name, url, ts_ms, 1 AS l, 0 AS f FROM clicks UNION ALL SELECT user_name, url, ts_ms, 0, 1 FROM ({CLICK_LOG_INGEST_SQL}))
+SELECT user_name, url, ts_ms, CAST(sum(l) AS BIGINT) AS log_rows, CAST(sum(f) AS BIGINT) AS feed_rows FROM b GROUP BY 1, 2, 3
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -213,3 +215,33 @@ WITH {_CLASSES_CTE}
 SELECT url, {sql_ts('s')} AS window_start, {sql_ts('s + 10000')} AS window_end, count(*) AS cnt
 FROM m WHERE watermark_ms IS NULL OR watermark_ms < s + 9999 GROUP BY url, s
 """
+
+
+KEEP_PERCENT = ("50", "90", "95", "99", "99.9", "99.99", "100")
+
+
+def watermark_delay_choice(spark: SparkSession, base_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
+    """The delay a live job needs to keep a given percentage of all clicks, and the clicks it then loses.
+
+    A click's disorder is how far it lies behind the newest click before it. Clicks are counted per disorder,
+    and the counts added up in buckets of a minute of disorder.
+    """
+    arrived = tables.page_clicks(spark, base_dir, "seq", "ts_ms")
+    rows = arrived.count()
+    met = lateness.watermark_audit(arrived, 0, rows_per_bucket=rows_per_bucket)
+    counts = met.groupBy(F.greatest(F.col("watermark_ms") + 1 - F.col("ts_ms"), F.lit(0)).alias("delay_ms")).agg(F.count("*").alias("n"))
+    kept = scan.running(counts, [], ["delay_ms"], {"kept": ("sum", F.col("n"))}, 60_000)
+    choices = []
+    for percent in KEEP_PERCENT:
+        enough = F.col("kept") * 10_000 >= int(Decimal(percent) * 100) * rows
+        choices.append(F.struct(F.lit(percent).cast("decimal(5,2)").alias("keep_percent"), F.min(F.when(enough, F.col("delay_ms"))).alias("delay_ms"),
+                                (rows - F.min(F.when(enough, F.col("kept")))).alias("lost")))
+    return kept.agg(F.array(*choices).alias("choices")).select(F.inline("choices")).where("delay_ms IS NOT NULL")
+
+
+WATERMARK_DELAY_CHOICE_SQL = f"""
+WITH d AS (SELECT greatest(coalesce(max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - ts_ms, 0), 0) AS d FROM page_clicks),
+k AS (SELECT d, sum(count(*)) OVER (ORDER BY d) AS kept, sum(count(*)) OVER () AS n FROM d GROUP BY d)
+SELECT CAST(p AS DECIMAL(5,2)) AS keep_percent, min(d) AS delay_ms, CAST(max(n) - min(kept) AS BIGINT) AS lost
+FROM k JOIN (VALUES {', '.join(f'({p})' for p in KEEP_PERCENT)}) t(p) ON kept * 100 >= p * n GROUP BY p
+"""

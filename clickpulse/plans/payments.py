@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.functions.text import trim_ws
 from clickpulse.operators import joins
 from clickpulse.operators.clean import floor_to
 from clickpulse.operators.windows import HOUR_MS
-from clickpulse.plans.common import sql_floor, sql_ts
+from clickpulse.plans.common import CLEAN_CLICKS_CTE, clicks, sql_floor, sql_trim, sql_ts
 from clickpulse.sources import tables
 
 TOLERANCE_MS = 5000
@@ -102,3 +103,97 @@ SELECT {sql_ts(sql_floor('coalesce(app_ts_ms, provider_ts_ms)', 3600000))} AS wi
        count(*) AS n
 FROM r GROUP BY 1, 2
 """
+
+
+def order_settlement_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order id of the shop's orders and both payment logs, and whether to ship it, to chase it or to refund it.
+
+    ``state`` is ``settled``, ``unconfirmed`` (payments, none successful), ``unpaid`` or ``no_order``. One
+    aggregate over all three tables takes the place of joins. To put aside what needs
+    attention, give the rows to :func:`clickpulse.streaming.jobs.write_route_outputs` by ``state``.
+    """
+    success = F.coalesce(F.lower(trim_ws("status")) == "success", F.lit(False))
+    orders = tables.shop_orders(spark, base_dir, "order_id", F.struct("user_name", "ts_ms").alias("placed"))
+    app = tables.app_payments(spark, base_dir, "order_id", F.lit("app").alias("log"))
+    provider = tables.provider_payments(spark, base_dir, "order_id", F.lit("provider").alias("log"), F.when(success, F.col("ts_ms")).alias("confirmed"))
+    found = orders.unionByName(app, allowMissingColumns=True).unionByName(provider, allowMissingColumns=True).groupBy("order_id").agg(
+        F.min("placed").alias("placed"), F.count_if(F.col("log") == "app").alias("app_rows"), F.count_if(F.col("log") == "provider").alias("provider_rows"),
+        F.min("confirmed").alias("confirmed_ts_ms"))
+    state = (F.when(F.col("placed").isNull(), "no_order").when(F.col("confirmed_ts_ms").isNotNull(), "settled")
+             .when(F.col("app_rows") + F.col("provider_rows") > 0, "unconfirmed").otherwise("unpaid"))
+    return found.select("order_id", "placed.user_name", F.col("placed.ts_ms").alias("order_ts_ms"), "app_rows", "provider_rows", "confirmed_ts_ms", state.alias("state"))
+
+
+ORDER_SETTLEMENT_STATUS_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, user_name, ts_ms FROM shop_orders),
+a AS (SELECT order_id, count(*) AS n FROM app_payments GROUP BY 1),
+p AS (SELECT order_id, count(*) AS n, min(ts_ms) FILTER (WHERE lower({sql_trim('status')}) = 'success') AS ok FROM provider_payments GROUP BY 1),
+i AS (SELECT order_id FROM o UNION SELECT order_id FROM a UNION SELECT order_id FROM p)
+SELECT order_id, user_name, o.ts_ms AS order_ts_ms, coalesce(a.n, 0) AS app_rows, coalesce(p.n, 0) AS provider_rows, ok AS confirmed_ts_ms,
+       CASE WHEN o.order_id IS NULL THEN 'no_order' WHEN ok IS NOT NULL THEN 'settled'
+            WHEN a.n > 0 OR p.n > 0 THEN 'unconfirmed' ELSE 'unpaid' END AS state
+FROM i LEFT JOIN o USING (order_id) LEFT JOIN a USING (order_id) LEFT JOIN p USING (order_id)
+"""
+
+
+OUTAGE_WINDOW_MS = 300_000
+
+
+def successful_payments(provider: DataFrame, size_ms: int = OUTAGE_WINDOW_MS) -> DataFrame:
+    """Confirmed payments per window: start_ms, payments."""
+    return provider.where(F.lower(trim_ws("status")) == "success").groupBy(floor_to("ts_ms", size_ms).alias("start_ms")).agg(F.count("*").alias("payments"))
+
+
+def placed_orders(orders: DataFrame, size_ms: int = OUTAGE_WINDOW_MS) -> DataFrame:
+    """Each order with its window: start_ms, order_id."""
+    return orders.select(floor_to("ts_ms", size_ms).alias("start_ms"), "order_id").distinct()
+
+
+def user_visits(clean: DataFrame, size_ms: int = OUTAGE_WINDOW_MS) -> DataFrame:
+    """Clicks per window and user: start_ms, user_name, cnt."""
+    return clean.groupBy(floor_to("ts_ms", size_ms).alias("start_ms"), "user_name").agg(F.count("*").alias("cnt"))
+
+
+def shop_outage_watch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks, visitors, orders and payments per 5 minutes beside their mean over the 15 minutes before.
+
+    A standstill shows as rows of zeros, not as missing rows; :func:`standstills` picks them out.
+    """
+    return side_by_side(user_visits(clicks(spark, base_dir, with_ts=False)), placed_orders(tables.shop_orders(spark, base_dir, "order_id", "ts_ms")),
+                        successful_payments(tables.provider_payments(spark, base_dir, "status", "ts_ms")))
+
+
+def side_by_side(visits: DataFrame, orders: DataFrame, payments: DataFrame, size_ms: int = OUTAGE_WINDOW_MS, before: int = 3) -> DataFrame:
+    """The report of :func:`shop_outage_watch` from the partial results above.
+
+    Those of several micro-batches may be given together: counts of one key add up, and repeated orders count once.
+    """
+    per_user = visits.groupBy("start_ms", "user_name").agg(F.sum("cnt").alias("cnt"))
+    counts = [per_user.groupBy("start_ms").agg(F.sum("cnt").alias("clicks"), F.count("*").alias("visitors")),
+              orders.select("start_ms", "order_id").distinct().groupBy("start_ms").agg(F.count("*").alias("orders")), payments.select("start_ms", "payments")]
+    both = counts[0].unionByName(counts[1], allowMissingColumns=True).unionByName(counts[2], allowMissingColumns=True)
+    # each window also counts for the windows that look back at it
+    seen = both.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(before)))).withColumn("at", F.col("start_ms") + F.col("later") * size_ms)
+    zero = F.lit(0).cast("long")
+    now = [F.coalesce(F.sum(F.when(F.col("later") == 0, F.col(c))), zero).alias(c) for c in ("clicks", "visitors", "orders", "payments")]
+    earlier = [(F.coalesce(F.sum(F.when(F.col("later") > 0, F.col(c))), zero) / before).alias(f"{c}_before") for c in ("clicks", "orders", "payments")]
+    return seen.groupBy("at").agg(*now, *earlier).withColumn("at", F.timestamp_millis("at")).withColumnRenamed("at", "window_start")
+
+
+def standstills(watch: DataFrame) -> DataFrame:
+    """Windows without clicks, orders or payments where there were some shortly before."""
+    return watch.where(" OR ".join(f"({c} = 0 AND {c}_before > 0)" for c in ("clicks", "orders", "payments")))
+
+
+SHOP_OUTAGE_WATCH_SQL = f"""
+WITH {CLEAN_CLICKS_CTE},
+c AS (SELECT {sql_floor('ts_ms', 300000)} AS s, count(*) AS clicks, count(DISTINCT user_name) AS visitors FROM clicks GROUP BY 1),
+o AS (SELECT {sql_floor('ts_ms', 300000)} AS s, count(DISTINCT order_id) AS orders FROM shop_orders GROUP BY 1),
+p AS (SELECT {sql_floor('ts_ms', 300000)} AS s, count(*) AS payments FROM provider_payments WHERE lower({sql_trim('status')}) = 'success' GROUP BY 1),
+w AS (SELECT DISTINCT s + k * 300000 AS s FROM (SELECT s FROM c UNION SELECT s FROM o UNION SELECT s FROM p), range(0, 4) t(k)),
+f AS (SELECT s, coalesce(clicks, 0) AS clicks, coalesce(visitors, 0) AS visitors, coalesce(orders, 0) AS orders, coalesce(payments, 0) AS payments
+      FROM w LEFT JOIN c USING (s) LEFT JOIN o USING (s) LEFT JOIN p USING (s))
+SELECT {sql_ts('s')} AS window_start, clicks, visitors, orders, payments, coalesce(sum(clicks) OVER b, 0) / 3 AS clicks_before,
+       coalesce(sum(orders) OVER b, 0) / 3 AS orders_before, coalesce(sum(payments) OVER b, 0) / 3 AS payments_before
+FROM f WINDOW b AS (ORDER BY s RANGE BETWEEN 900000 PRECEDING AND 300000 PRECEDING)
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickpulse.operators.clean import clean_clicks
+from clickpulse.functions.text import trim_ws
+from clickpulse.operators.clean import clean_clicks, with_event_time
 from clickpulse.streaming import jobs
 
 RUNNING_SCHEMA = ("seq long, user_name string, cnt long, ts_sum decimal(38,0), url string, max_ts_ms long, min_ts_ms long, "
@@ -125,3 +126,48 @@ def wall_clock_followups(clicks: DataFrame, path: str, checkpoint: str, after_ms
     out = clean_clicks(clicks).select("seq", "user_name").groupBy("user_name").applyInPandasWithState(
         _wall_clock(after_ms), "kind string, user_name string, at_ms long, seq long", "due string", "append", GroupStateTimeout.ProcessingTimeTimeout)
     return jobs.start_append(out, path, checkpoint, trigger)
+
+
+def _reminders(wait_ms: int):
+    def remind(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """State: actions that the watermark has not passed yet, the carts since the last purchase, and the cart left last."""
+        waiting, items, left = json.loads(state.get[0]) if state.exists else ([], 0, None)
+        for frame in frames:
+            waiting += [list(action) for action in zip(frame["ts_ms"].tolist(), frame["seq"].tolist(), frame["action"])]
+        watermark = state.getCurrentWatermarkMs()
+        waiting.sort()
+        settled = sum(ts <= watermark for ts, _, _ in waiting)
+        rows = []
+        for ts, seq, action in waiting[:settled]:
+            if left and ts - left[0] > wait_ms:
+                rows.append(left)
+            items = items + 1 if action == "cart" else 0
+            left = [ts, seq, items] if action == "cart" else None
+        # whatever comes now is later than the watermark
+        if left and left[0] + wait_ms < watermark:
+            rows.append(left)
+            left = None
+        waiting = waiting[settled:]
+        due = [action[0] for action in waiting[:1]] + ([left[0] + wait_ms] if left else [])
+        if due or items:
+            state.update((json.dumps([waiting, items, left]),))
+        elif state.exists:
+            state.remove()
+        if due:
+            state.setTimeoutTimestamp(max(min(due), watermark + 1))
+        yield pd.DataFrame([(seq, key[0], ts, ts + wait_ms, n) for ts, seq, n in rows], columns=["seq", "user_name", "cart_ts_ms", "remind_ts_ms", "items"])
+
+    return remind
+
+
+def cart_reminders(actions: DataFrame, path: str, checkpoint: str, wait_ms: int = 1_800_000, delay: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
+    """Append a reminder for each cart that its user left for ``wait_ms``, once the watermark has passed that time.
+
+    Actions count in order of (ts_ms, seq), so each waits in state until the watermark, ``delay`` behind the newest
+    action, has passed it. A longer delay takes later actions into account but reminds later.
+    """
+    moves = actions.withColumn("action", F.lower(trim_ws("action"))).where("action IN ('cart', 'buy')")
+    rows = with_event_time(moves, delay=delay).select("seq", "user_name", "action", "ts_ms", "ts")
+    out = rows.groupBy("user_name").applyInPandasWithState(_reminders(wait_ms), "seq long, user_name string, cart_ts_ms long, remind_ts_ms long, items long",
+                                                           "held string", "append", GroupStateTimeout.EventTimeTimeout)
+    return jobs.start_append(out, path, checkpoint, trigger)

@@ -62,7 +62,12 @@ def read_backfilled(spark: SparkSession, counts_path: str, late_path: str, size_
 
 def keep_partials(clicks: DataFrame, partial: Callable[[DataFrame], DataFrame], table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Store ``partial(clean clicks)`` of every micro-batch once; a reader merges what :func:`jobs.read_batches` gives."""
-    return jobs.start_batches(clean_clicks(clicks), lambda batch, batch_id: jobs.write_batch_once(partial(batch), table_path, batch_id, checkpoint), checkpoint, trigger)
+    return keep_partials_of(clean_clicks(clicks), partial, table_path, checkpoint, trigger)
+
+
+def keep_partials_of(rows: DataFrame, partial: Callable[[DataFrame], DataFrame], table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """The same for orders, payments or other rows, which are taken as they are."""
+    return jobs.start_batches(rows, lambda batch, batch_id: jobs.write_batch_once(partial(batch), table_path, batch_id, checkpoint), checkpoint, trigger)
 
 
 def clicks_per(*keys: str, step_ms: int) -> Callable[[DataFrame], DataFrame]:

@@ -1,5 +1,6 @@
 import os
 import tempfile
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
@@ -57,6 +58,8 @@ def normalize(df: pd.DataFrame) -> pd.DataFrame:
             df[c] = s.astype("datetime64[us]")
         elif s.dtype == object and s.map(lambda v: type(v).__name__ == "date").any():
             df[c] = pd.to_datetime(s).astype("datetime64[us]")
+        elif s.dtype == object and s.map(lambda v: isinstance(v, Decimal) and v.as_tuple().exponent < 0).any():
+            df[c] = s.astype("float64")
         elif s.dtype == object:
             df[c] = s.map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, str) else v)
         elif str(s.dtype) in ("Int64", "int64", "int32", "Int32", "int16", "int8", "float64", "bool"):
