@@ -1,14 +1,14 @@
 """What users do one after another: visits, next pages, ways to an order, steps to a purchase.
 
-All of it rests on the scans of :mod:`clickpulse.operators.scan`, so that a user with a huge share of
-all rows is spread over tasks by time. Rows of a user count in order of ``ts_ms``, then ``seq``.
+A user with a huge share of all rows is spread over tasks by time, here or by the scans of
+:mod:`clickpulse.operators.scan`. Rows of a user count in order of ``ts_ms``, then ``seq``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.operators import scan
@@ -22,6 +22,17 @@ def _cuts(df: DataFrame, keys: list[str], rows_per_bucket: int) -> dict:
     return {"width": width, "hot_rows": rows_per_bucket, "rows": rows, "max_key_rows": most}
 
 
+def _busy_apart(rows: DataFrame, most: int, rows_per_bucket: int) -> tuple[DataFrame | None, DataFrame]:
+    """Rows of the users with more than ``rows_per_bucket`` of them, and all others. ``most`` is the largest number any user has.
+
+    Only the busy users' rows then need the longer way over stretches of time.
+    """
+    if most <= rows_per_bucket:
+        return None, rows
+    busy = F.broadcast(rows.groupBy("user_name").agg(F.count("*").alias("n")).where(F.col("n") > rows_per_bucket).select("user_name"))
+    return rows.join(busy, "user_name", "left_semi"), rows.join(busy, "user_name", "left_anti")
+
+
 def _with_orders(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     """Clicks and orders as one table of events; ``seq`` and ``url`` of orders are null."""
     return clicks.select("user_name", "ts_ms", F.lit(False).alias("is_order"), "seq", "url").unionByName(
@@ -40,13 +51,43 @@ def sessions(clicks: DataFrame, orders: DataFrame, gap_ms: int = GAP_MS, rows_pe
     ``orders`` has one row per order. An order belongs to the visit of the last click before it.
     """
     events = _with_orders(clicks, orders)
-    cuts, order = _cuts(events, ["user_name"], rows_per_bucket), ["ts_ms", "is_order", "seq"]
+    _, n, most = scan.bucket_stats(events, "ts_ms", rows_per_bucket, keys=["user_name"])
+    busy, others = _busy_apart(events, most, rows_per_bucket)
+    visits = _visits(_placed_in_order(others.repartition(scan.tasks_for(n), "user_name"), gap_ms))
+    return visits if busy is None else visits.unionByName(_visits(_placed_by_slot(busy, gap_ms)))
+
+
+def _placed_in_order(events: DataFrame, gap_ms: int) -> DataFrame:
+    """Add ``start_ts_ms``, the first click of the visit, by going through each user's events; orders outside of visits are left out."""
+    w = Window.partitionBy("user_name").orderBy("ts_ms", "is_order", "seq")
     clicked = F.when(~F.col("is_order"), F.col("ts_ms"))
-    timed = scan.running(events, ["user_name"], order, {"before_ms": ("max", clicked)}, inclusive=False, **cuts)
-    timed = timed.withColumn("apart", F.coalesce(F.col("ts_ms") - F.col("before_ms") > gap_ms, F.lit(True))).drop("before_ms")
-    placed = scan.running(timed, ["user_name"], order, {"start_ts_ms": ("max", F.when(F.col("apart"), clicked))}, **cuts)
+    timed = events.withColumn("before_ms", F.max(clicked).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    timed = timed.withColumn("apart", F.coalesce(F.col("ts_ms") - F.col("before_ms") > gap_ms, F.lit(True)))
+    return timed.withColumn("start_ts_ms", F.max(F.when(F.col("apart"), clicked)).over(w.rowsBetween(Window.unboundedPreceding, 0))).where("NOT (is_order AND apart)")
+
+
+def _placed_by_slot(events: DataFrame, gap_ms: int) -> DataFrame:
+    """The same without bringing the events of a user together.
+
+    Clicks in one slot of ``gap_ms`` are never apart, so the first and last click of each slot tell where visits begin.
+    """
+    slotted = events.withColumn("slot", F.floor(F.col("ts_ms") / (gap_ms + 1)))
+    clicked = F.when(~F.col("is_order"), F.col("ts_ms"))
+    slots = slotted.groupBy("user_name", "slot").agg(F.min(clicked).alias("first_ms"), F.max(clicked).alias("last_ms"))
+    w = Window.partitionBy("user_name").orderBy("slot")
+    before, upto = w.rowsBetween(Window.unboundedPreceding, -1), w.rowsBetween(Window.unboundedPreceding, 0)
+    slots = slots.withColumn("before_ms", F.max("last_ms").over(before))
+    opened = F.when(F.coalesce(F.col("first_ms") - F.col("before_ms") > gap_ms, F.lit(True)), F.col("first_ms"))
+    slots = slots.select("user_name", "slot", "first_ms", "before_ms", F.max(opened).over(upto).alias("slot_start"), F.max(opened).over(before).alias("start_before"))
+    # an order before the first click of its slot can only belong to the visit before that
+    start = (F.when(F.col("ts_ms") >= F.col("first_ms"), F.col("slot_start"))
+             .when(F.col("ts_ms") - F.col("before_ms") <= gap_ms, F.col("start_before")))
+    return slotted.join(slots, ["user_name", "slot"]).withColumn("start_ts_ms", start).where("start_ts_ms IS NOT NULL")
+
+
+def _visits(placed: DataFrame) -> DataFrame:
     first, last = first_and_last("url")
-    visits = placed.where("NOT (is_order AND apart)").groupBy("user_name", "start_ts_ms").agg(
+    visits = placed.groupBy("user_name", "start_ts_ms").agg(
         F.count_if(~F.col("is_order")).alias("clicks"), F.count_distinct("url").alias("urls"), first.alias("first"), last.alias("last"), F.count_if("is_order").alias("orders"))
     return visits.select("user_name", "start_ts_ms", F.col("last.ts_ms").alias("end_ts_ms"), "clicks", "urls",
                          F.col("first.url").alias("entry_url"), F.col("last.url").alias("exit_url"), "orders")
@@ -69,12 +110,33 @@ def journeys(clicks: DataFrame, orders: DataFrame, rows_per_bucket: int = scan.D
         F.col("first.url").alias("first_url"), F.col("first.ts_ms").alias("first_ts_ms"), F.col("last.url").alias("last_url"), F.col("last.ts_ms").alias("last_ts_ms"))
 
 
-def with_next(rows: DataFrame, value: str, within_ms: int = GAP_MS, rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``next``: ``value`` of the user's next row if that comes at most ``within_ms`` later, else null."""
-    back = rows.withColumn("back_ms", -F.col("ts_ms")).withColumn("back_seq", -F.col("seq"))
-    after = scan.previous_rows(back, ["user_name"], ["back_ms", "back_seq"], F.struct("ts_ms", value), 1, name="after", **_cuts(rows, ["user_name"], rows_per_bucket))
-    following = F.get("after", F.lit(0))
-    return after.withColumn("next", F.when(following["ts_ms"] - F.col("ts_ms") <= within_ms, following[value])).drop("back_ms", "back_seq", "after")
+def with_next(rows: DataFrame, value: str, within_ms: int = GAP_MS, rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET, once: bool = False) -> DataFrame:
+    """Add ``next``: ``value`` of the user's next row if that comes at most ``within_ms`` later, else null.
+
+    With ``once``, rows equal in user, ``value`` and time are first made one, with the smallest ``seq``; other columns are left out.
+    They meet where the user's rows are put in order, so that rows move once.
+    """
+    width, n, most = scan.bucket_stats(rows, "ts_ms", rows_per_bucket, keys=["user_name"])
+    busy, others = _busy_apart(rows, most, rows_per_bucket)
+    tasks = scan.tasks_for(n) if once else None
+    found = _with_after(others, ["user_name"], value, tasks)
+    if busy is not None:
+        stretch = ["user_name", "stretch"]
+        cut = busy.withColumn("stretch", F.floor(F.col("ts_ms") / width))
+        # the last row of a stretch is followed by the first of the user's next one
+        firsts = cut.groupBy(*stretch).agg(F.min(F.struct("ts_ms", "seq", value)).alias("first"))
+        later = F.lead("first").over(Window.partitionBy("user_name").orderBy("stretch"))
+        linked = _with_after(cut, stretch, value, tasks).join(firsts.select(*stretch, later.alias("later")), stretch)
+        after = F.coalesce("after", F.when(F.col("later").isNotNull(), F.struct("later.ts_ms", f"later.{value}")))
+        found = found.unionByName(linked.withColumn("after", after).drop("stretch", "later"))
+    return found.withColumn("next", F.when(F.col("after.ts_ms") - F.col("ts_ms") <= within_ms, F.col(f"after.{value}"))).drop("after")
+
+
+def _with_after(rows: DataFrame, keys: list[str], value: str, once_in: int | None) -> DataFrame:
+    """Add ``after``: time and ``value`` of the next row with the same ``keys``. Equal rows are first made one, in ``once_in`` tasks, if given."""
+    if once_in:
+        rows = rows.select(*keys, value, "ts_ms", "seq").repartition(once_in, *keys).groupBy(*keys, value, "ts_ms").agg(F.min("seq").alias("seq"))
+    return rows.withColumn("after", F.lead(F.struct("ts_ms", value)).over(Window.partitionBy(*keys).orderBy("ts_ms", "seq")))
 
 
 def steps_reached(actions: DataFrame, keys: list[str], steps: Sequence[str], rows_per_bucket: int = scan.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:

@@ -29,3 +29,10 @@ def test_pairs_of_a_click_come_together(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     order = [r.c for r in pairs]
     assert len(set(pairs)) == 6 and all(a == b for a, b in zip(order[::2], order[1::2]))
+
+
+def test_visits_of_a_busy_user_move_few_rows(spark):
+    orders = spark.createDataFrame([("o1", "guest", 5_000)], "order_id string, user_name string, ts_ms long")
+    found, plain = visits.sessions(_clicks(spark), orders, 20_000, rows_per_bucket=50), visits.sessions(_clicks(spark), orders, 20_000)
+    assert _plan(found).count("Exchange hashpartitioning") <= 12
+    assert sorted(found.collect()) == sorted(plain.collect())
