@@ -28,6 +28,11 @@ def _distinct_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return clicks(spark, base_dir, with_ts=False).groupBy("user_name", "url", "ts_ms").agg(F.min("seq").alias("seq"))
 
 
+def _moves(spark: SparkSession, base_dir: str, rows_per_bucket: int) -> DataFrame:
+    """Clicks with the page the user opened next. Clicks delivered more than once count once, as the first of them to arrive."""
+    return visits.with_next(clicks(spark, base_dir, with_ts=False), "url", rows_per_bucket=rows_per_bucket, once=True)
+
+
 def _utc_date(day: Column) -> Column:
     return F.date_from_unix_date(day.cast("int"))
 
@@ -68,7 +73,7 @@ FROM j GROUP BY 1, 2, 3
 
 def next_page_flows(spark: SparkSession, base_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
     """Per page, where visitors go next within half an hour; a null next page stands for those who leave."""
-    moves = visits.with_next(_distinct_clicks(spark, base_dir), "url", rows_per_bucket=rows_per_bucket)
+    moves = _moves(spark, base_dir, rows_per_bucket)
     flows = moves.groupBy("url", F.col("next").alias("next_url")).agg(F.count("*").alias("moves"))
     return flows.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("url")))
 

@@ -53,3 +53,11 @@ def test_large_partitions_are_held_by_several_tasks_by_expression(spark):
     placed = layout.custom_partition(_clicks(spark), F.col("seq") % 2, 2, rows_per_task=10)
     _check_tasks(placed, 2, most=30, apart=0)
     assert placed.where("part <> seq % 2").count() == 0
+
+
+def test_next_pages_of_clicks_delivered_twice_move_rows_once(spark):
+    clicks = _clicks(spark).unionByName(_clicks(spark).withColumn("seq", F.col("seq") + 1000))
+    found, cut = (visits.with_next(clicks, "url", 10_000, rows_per_bucket=n, once=True) for n in (1_000_000, 50))
+    assert _plan(found).count("Exchange") == 1
+    columns = ["seq", "user_name", "url", "ts_ms", "next"]
+    assert found.count() == 200 and sorted(found.select(columns).collect(), key=str) == sorted(cut.select(columns).collect(), key=str)
