@@ -61,3 +61,10 @@ def test_next_pages_of_clicks_delivered_twice_move_rows_once(spark):
     assert _plan(found).count("Exchange") == 1
     columns = ["seq", "user_name", "url", "ts_ms", "next"]
     assert found.count() == 200 and sorted(found.select(columns).collect(), key=str) == sorted(cut.select(columns).collect(), key=str)
+
+
+def test_search_terms_move_clicks_once(spark, scratch_dir):
+    _clicks(spark).withColumn("url", F.when(F.col("seq") % 5 == 0, "./search?q=Shoe").otherwise("./prod?id=1")).write.parquet(f"{scratch_dir}/page_clicks.parquet")
+    terms = search_terms(spark, scratch_dir)
+    assert len(re.findall(r"Exchange hashpartitioning\(user_name", _plan(terms))) == 1
+    assert [(r.term, r.searches) for r in terms.collect()] == [("shoe", 40)]
