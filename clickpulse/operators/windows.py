@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.operators import scan
 from clickpulse.operators.clean import floor_to
 
 HOUR_MS = 3_600_000
+# Length, in windows, of the blocks of time in which a user's clicks are put in order.
+BLOCK_WINDOWS = 60
 
 
 def _window_cols(w: str = "w"):
@@ -34,6 +37,13 @@ def _milliseconds(text: str) -> int:
     return int(n) * {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": HOUR_MS, "day": 24 * HOUR_MS}[unit.rstrip("s")]
 
 
+def _sliding(size: str, slide: str) -> tuple[int, int]:
+    size_ms, slide_ms = _milliseconds(size), _milliseconds(slide)
+    if size_ms % slide_ms:
+        raise ValueError("the window size must be a multiple of the slide")
+    return size_ms, slide_ms
+
+
 def slide_step_counts(df: DataFrame, keys: Sequence[str], size: str, slide: str, ts_col: str = "ts", cnt: str = "cnt") -> DataFrame:
     """Keys, window_start, window_end and ``cnt``: the rows of each slide step, once for each sliding
     window that covers the step.
@@ -41,9 +51,7 @@ def slide_step_counts(df: DataFrame, keys: Sequence[str], size: str, slide: str,
     Rows are counted per step first, so the copies for overlapping windows are of counts. ``size``
     must be a multiple of ``slide``. Sum ``cnt`` per window for its total.
     """
-    size_ms, slide_ms = _milliseconds(size), _milliseconds(slide)
-    if size_ms % slide_ms:
-        raise ValueError("the window size must be a multiple of the slide")
+    size_ms, slide_ms = _sliding(size, slide)
     steps = df.groupBy(floor_to(F.unix_millis(ts_col), slide_ms).alias("_step"), *keys).agg(F.count(F.lit(1)).alias(cnt))
     starts = F.explode(F.array(*[F.col("_step") - k * slide_ms for k in range(size_ms // slide_ms)]))
     spread = steps.select(*keys, starts.alias("_start"), cnt)
@@ -69,8 +77,8 @@ def window_uv(df: DataFrame, user_col: str, size: str, slide: str | None = None,
               ts_col: str = "ts") -> DataFrame:
     """Exact distinct users per window.
 
-    Spark plans the distinct as a two-level aggregate (window and user, then window),
-    so no window's user set is ever held in one row.
+    Spark plans the distinct of tumbling windows as a two-level aggregate (window and user, then
+    window), so no window's user set is ever held in one row. For sliding ones see :func:`pv_per_uv`.
     """
     if slide:
         steps = slide_step_counts(df, [user_col], size, slide, ts_col)
@@ -81,10 +89,29 @@ def window_uv(df: DataFrame, user_col: str, size: str, slide: str | None = None,
 
 
 def pv_per_uv(df: DataFrame, user_col: str, size: str, slide: str, ts_col: str = "ts") -> DataFrame:
-    """Clicks, distinct users and clicks per user in each sliding window."""
-    return (slide_step_counts(df, [user_col], size, slide, ts_col).groupBy("window_start", "window_end")
-            .agg(F.sum("cnt").alias("pv"), F.count_distinct(user_col).alias("uv"))
-            .withColumn("pv_per_uv", F.col("pv").cast("double") / F.col("uv")))
+    """Clicks, distinct users and clicks per user in each sliding window.
+
+    A click brings its user to those windows that hold it and not the user's click before it. So rows are
+    put in order once and never copied for each window; only counts per slide step are. Users are
+    cut into blocks of time, and each block also sees the clicks of one window length before it.
+    ``size`` must be a multiple of ``slide``. Rows without a user count as clicks only.
+    """
+    size_ms, slide_ms = _sliding(size, slide)
+    n, block_ms = F.lit(size_ms // slide_ms), BLOCK_WINDOWS * size_ms
+    step, block = floor_to(F.unix_millis(ts_col), slide_ms), F.floor(F.col("_step") / block_ms)
+    ahead = F.floor((F.col("_step") + size_ms) / block_ms)
+    rows = (df.select(F.col(user_col).alias("_user"), step.alias("_step"))
+            .select("_user", "_step", F.explode(F.when(ahead > block, F.array(block, ahead)).otherwise(F.array(block))).alias("_block"))
+            .repartition(scan.tasks_for(df.count()), "_user", "_block"))
+    before = F.lag("_step").over(Window.partitionBy("_user", "_block").orderBy("_step"))
+    new_in = F.when(F.col("_user").isNull(), 0).otherwise(F.least(F.coalesce((F.col("_step") - before) / slide_ms, n), n)).cast("int")
+    steps = (rows.withColumn("_new_in", new_in).where(block == F.col("_block"))
+             .groupBy("_step", "_new_in").agg(F.count(F.lit(1)).alias("_n")))
+    spread = steps.select("_step", "_new_in", "_n", F.explode(F.sequence(F.lit(0), n - 1)).alias("_k"))
+    return (spread.groupBy((F.col("_step") - F.col("_k") * slide_ms).alias("_start"))
+            .agg(F.sum("_n").alias("pv"), F.coalesce(F.sum(F.when(F.col("_k") < F.col("_new_in"), F.col("_n"))), F.lit(0)).alias("uv"))
+            .select(F.timestamp_millis("_start").alias("window_start"), F.timestamp_millis(F.col("_start") + size_ms).alias("window_end"),
+                    "pv", "uv", (F.col("pv").cast("double") / F.col("uv")).alias("pv_per_uv")))
 
 
 def cumulate_count(df: DataFrame, keys: Sequence[str], step_ms: int, size_ms: int,

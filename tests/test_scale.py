@@ -74,3 +74,17 @@ def test_large_partitions_are_held_by_several_tasks_at_random(spark):
     placed, small = (layout.random_partition(_clicks(spark), 4, 7, "seq", rows_per_task=n) for n in (10, 1000))
     _check_tasks(placed, 4, most=30, apart=40)
     assert sorted(placed.collect()) == sorted(small.collect())
+
+
+def _tasks(df) -> list[int]:
+    return [int(n) for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", _plan(df))]
+
+
+def test_views_per_visitor_spread_over_more_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 10)
+    clicks = _clicks(spark).withColumn("ts", F.timestamp_millis("ts_ms"))
+    found = windows.pv_per_uv(clicks, "user_name", "10 seconds", "2 seconds")
+    assert _tasks(found) == [21]
+    # blocks of time end every 600 s, within these clicks
+    plain = (clicks.groupBy(F.window("ts", "10 seconds", "2 seconds").alias("w")).agg(F.count("*").alias("pv"), F.count_distinct("user_name").alias("uv")).select("w.start", "pv", "uv"))
+    assert sorted(found.select("window_start", "pv", "uv").collect()) == sorted(plain.collect())
