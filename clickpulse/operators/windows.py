@@ -81,8 +81,7 @@ def window_uv(df: DataFrame, user_col: str, size: str, slide: str | None = None,
     window), so no window's user set is ever held in one row. For sliding ones see :func:`pv_per_uv`.
     """
     if slide:
-        steps = slide_step_counts(df, [user_col], size, slide, ts_col)
-        return steps.groupBy("window_start", "window_end").agg(F.count_distinct(user_col).alias("uv"))
+        return pv_per_uv(df, user_col, size, slide, ts_col).select("window_start", "window_end", "uv")
     return (df.groupBy(F.window(ts_col, size).alias("w"))
             .agg(F.count_distinct(user_col).alias("uv"))
             .select(*_window_cols(), "uv"))

@@ -88,3 +88,8 @@ def test_views_per_visitor_spread_over_more_tasks_as_rows_grow(spark, monkeypatc
     # blocks of time end every 600 s, within these clicks
     plain = (clicks.groupBy(F.window("ts", "10 seconds", "2 seconds").alias("w")).agg(F.count("*").alias("pv"), F.count_distinct("user_name").alias("uv")).select("w.start", "pv", "uv"))
     assert sorted(found.select("window_start", "pv", "uv").collect()) == sorted(plain.collect())
+
+
+def test_sliding_visitors_spread_over_more_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 10)
+    assert _tasks(windows.window_uv(_clicks(spark).withColumn("ts", F.timestamp_millis("ts_ms")), "user_name", "10 seconds", "5 seconds")) == [21]
