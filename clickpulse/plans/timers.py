@@ -166,26 +166,27 @@ def periodic_user_pv(spark: SparkSession, base_dir: str, period_ms: int = FOLLOW
     """Per user, lifetime click counts reported ``period_ms`` after a click that finds no
     report pending.
 
-    Each report depends on the one before. Clicks are counted per (user, millisecond),
-    laid out by user and sorted by time, and each task walks its users in one streaming
-    pass (``mapInPandas``) carrying only the unresolved clicks of the current user. Users with
-    more than ``rows_per_bucket`` such counts are cut into stretches of time. Each stretch tells, for
+    Each report depends on the one before. Clicks are laid out by user and sorted by time,
+    and each task walks its users in one streaming pass (``mapInPandas``) carrying only the
+    unresolved clicks of the current user. They are not counted per millisecond before: a user seldom
+    clicks twice in one, so the counts would take a task more memory than the sort. Users with more than
+    ``rows_per_bucket`` clicks are counted so, and cut into stretches of time. Each stretch tells, for
     every click at which the chain may take it up, which report it leaves pending; these short lists
     are linked per user, and then all stretches give their reports side by side.
     """
-    rows = clicks(spark, base_dir, with_ts=False)
-    per_ms = rows.groupBy("user_name", "ts_ms").agg(F.count(F.lit(1)).alias("n"))
+    rows = clicks(spark, base_dir, with_ts=False).select("user_name", "ts_ms")
     result = "user_name string, report_ts_ms long, cnt long"
 
     def walk(rows: DataFrame) -> DataFrame:
-        laid_out = rows.repartition("user_name").sortWithinPartitions("user_name", "ts_ms")
-        return laid_out.mapInPandas(lambda it: _periodic_scan(it, period_ms), result)
+        laid_out = rows.repartition(scan.tasks_for(total), "user_name").sortWithinPartitions("user_name", "ts_ms")
+        return laid_out.withColumn("n", F.lit(1).cast("long")).mapInPandas(lambda it: _periodic_scan(it, period_ms), result)
 
     width, total, top = scan.bucket_stats(rows, "ts_ms", rows_per_bucket, keys=["user_name"])
     if top <= rows_per_bucket:
-        return walk(per_ms)
-    cut = scan.with_buckets(per_ms, ["user_name"], "ts_ms", width, rows_per_bucket, total).withColumnRenamed(scan.BUCKET, "bucket")
-    whole, hot = cut.where(F.col("bucket") == scan.WHOLE).drop("bucket"), cut.where(F.col("bucket") != scan.WHOLE)
+        return walk(rows)
+    cut = scan.with_buckets(rows, ["user_name"], "ts_ms", width, rows_per_bucket, total).withColumnRenamed(scan.BUCKET, "bucket")
+    whole = cut.where(F.col("bucket") == scan.WHOLE).drop("bucket")
+    hot = cut.where(F.col("bucket") != scan.WHOLE).groupBy("user_name", "bucket", "ts_ms").agg(F.count(F.lit(1)).alias("n"))
     stretches = hot.groupBy("user_name", "bucket").applyInPandas(lambda b: _bucket_links(b, period_ms), "user_name string, bucket long, n long, starts array<long>, pending array<long>")
     links = stretches.groupBy("user_name").applyInPandas(_link, "user_name string, bucket long, pending long, before long, final boolean")
     reports = hot.join(links, ["user_name", "bucket"]).groupBy("user_name", "bucket").applyInPandas(lambda b: _bucket_reports(b, period_ms), result)

@@ -93,3 +93,9 @@ def test_views_per_visitor_spread_over_more_tasks_as_rows_grow(spark, monkeypatc
 def test_sliding_visitors_spread_over_more_tasks_as_rows_grow(spark, monkeypatch):
     monkeypatch.setattr(scan, "ROWS_PER_TASK", 10)
     assert _tasks(windows.window_uv(_clicks(spark).withColumn("ts", F.timestamp_millis("ts_ms")), "user_name", "10 seconds", "5 seconds")) == [21]
+
+
+def test_periodic_reports_spread_over_more_tasks_as_rows_grow(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(scan, "ROWS_PER_TASK", 10)
+    _clicks(spark).write.parquet(f"{scratch_dir}/page_clicks.parquet")
+    assert _tasks(timers.periodic_user_pv(spark, scratch_dir)) == [21]
