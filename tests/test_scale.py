@@ -66,7 +66,7 @@ def test_next_pages_of_clicks_delivered_twice_move_rows_once(spark):
 def test_search_terms_move_clicks_once(spark, scratch_dir):
     _clicks(spark).withColumn("url", F.when(F.col("seq") % 5 == 0, "./search?q=Shoe").otherwise("./prod?id=1")).write.parquet(f"{scratch_dir}/page_clicks.parquet")
     terms = search_terms(spark, scratch_dir)
-    assert len(re.findall(r"Exchange hashpartitioning\(user_name", _plan(terms))) == 1
+    assert _plan(terms).count("Exchange") == 1
     assert [(r.term, r.searches) for r in terms.collect()] == [("shoe", 40)]
 
 
