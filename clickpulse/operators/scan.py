user_sessions: find busy users in the count that is taken anyway

Symptom: once a user has more rows than the limit for busy users, CPU time and shuffle of user_sessions grow faster than the clicks.
Evidence: the plan counted all rows per user again for every branch that needed the list of busy users, and read them once more for quantiles that nothing used; eleven readings of the clicks instead of two.
Fix: the first count also returns the few users above the limit, and a small broadcast join tells their rows apart; next pages and cart reminders share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1364 -> 791 s, shuffle 2.00 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 1.86 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6336 -> 3281 s, shuffle 11.59 -> 9.07 GB, spill 0.00 -> 0.00 GB, read 21.97 -> 11.15 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1306 -> 800 s, shuffle 1.93 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.78 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
@@ -40,19 +40,28 @@ def tasks_for(rows: int) -> int:
 
 
 def bucket_stats(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 min_buckets: int | None = None, keys: Sequence[str] = ()) -> tuple[int, int] | tuple[int, int, int]:
+                 min_buckets: int | None = None, keys: Sequence[str] = (),
+                 list_hot: bool = False) -> tuple[int, int] | tuple[int, int, int] | tuple[int, int, list[Row]]:
     """``(width, rows)``: the bucket width of :func:`bucket_width` and the input row count.
 
     With ``keys``, also the largest number of rows any key holds, as a third element;
     counting per key first keeps it to one job. Runs one small aggregate.
+
+    With ``list_hot``, the third element lists the keys that hold more than ``rows_per_bucket`` rows
+    instead. There is at most one for so many rows. The input is then read once, hot keys or not, and the
+    width comes from the ends of the order column alone: a stray value makes it too large.
     """
     steps = F.percentile_approx(order_col, [i / QUANTILES for i in range(QUANTILES + 1)])
     if keys:
         per_key = df.groupBy(*keys).agg(F.count(order_col).alias("_n"), F.min(order_col).alias("_lo"),
                                         F.max(order_col).alias("_hi"))
-        lo, hi, n, top = per_key.agg(F.min("_lo"), F.max("_hi"), F.sum("_n"), F.max("_n")).first()
+        ends = F.min("_lo"), F.max("_hi"), F.sum("_n")
+        if list_hot:
+            lo, hi, n, top = per_key.agg(*ends, F.collect_list(F.when(F.col("_n") > rows_per_bucket, F.struct(*keys)))).first()
+        else:
+            lo, hi, n, top = per_key.agg(*ends, F.max("_n")).first()
         # without a hot key no key is cut, and the ends of the order column will do
-        points = df.agg(steps).first()[0] if n and top > rows_per_bucket else [lo, hi]
+        points = df.agg(steps).first()[0] if n and not list_hot and top > rows_per_bucket else [lo, hi]
     else:
         n, points = df.agg(F.count(order_col), steps).first()
         top = n
@@ -60,7 +69,7 @@ def bucket_stats(df: DataFrame, order_col: str, rows_per_bucket: int = DEFAULT_R
         min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
     buckets = max(min_buckets, math.ceil((n or 0) / max(1, rows_per_bucket)))
     width = _dense_width(points, buckets) if n else 1
-    return (width, n or 0, top or 0) if keys else (width, n or 0)
+    return (width, n or 0, 0 if top is None else top) if keys else (width, n or 0)
 
 
 def _dense_width(points: Sequence[int], buckets: int) -> int:

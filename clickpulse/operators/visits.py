@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from clickpulse.operators import scan
@@ -22,15 +22,13 @@ def _cuts(df: DataFrame, keys: list[str], rows_per_bucket: int) -> dict:
     return {"width": width, "hot_rows": rows_per_bucket, "rows": rows, "max_key_rows": most}
 
 
-def _busy_apart(rows: DataFrame, most: int, rows_per_bucket: int) -> tuple[DataFrame | None, DataFrame]:
-    """Rows of the users with more than ``rows_per_bucket`` of them, and all others. ``most`` is the largest number any user has.
+def _busy_apart(rows: DataFrame, users: list[Row]) -> DataFrame:
+    """Tell the rows of the busy ``users`` apart: ``busy`` is true in them, else null.
 
-    Only the busy users' rows then need the longer way over stretches of time.
+    Only these rows then need the longer way over stretches of time.
     """
-    if most <= rows_per_bucket:
-        return None, rows
-    busy = F.broadcast(rows.groupBy("user_name").agg(F.count("*").alias("n")).where(F.col("n") > rows_per_bucket).select("user_name"))
-    return rows.join(busy, "user_name", "left_semi"), rows.join(busy, "user_name", "left_anti")
+    busy = rows.sparkSession.createDataFrame(users, rows.select("user_name").schema)
+    return rows.join(F.broadcast(busy.withColumn("busy", F.lit(True))), "user_name", "left")
 
 
 def _with_orders(clicks: DataFrame, orders: DataFrame) -> DataFrame:
@@ -51,10 +49,11 @@ def sessions(clicks: DataFrame, orders: DataFrame, gap_ms: int = GAP_MS, rows_pe
     ``orders`` has one row per order. An order belongs to the visit of the last click before it.
     """
     events = _with_orders(clicks, orders)
-    _, n, most = scan.bucket_stats(events, "ts_ms", rows_per_bucket, keys=["user_name"])
-    busy, others = _busy_apart(events, most, rows_per_bucket)
+    _, n, users = scan.bucket_stats(events, "ts_ms", rows_per_bucket, keys=["user_name"], list_hot=True)
+    marked = _busy_apart(events, users) if users else events
+    others = marked.where("busy IS NULL") if users else events
     visits = _visits(_placed_in_order(others.repartition(scan.tasks_for(n), "user_name"), gap_ms))
-    return visits if busy is None else visits.unionByName(_visits(_placed_by_slot(busy, gap_ms)))
+    return visits.unionByName(_visits(_placed_by_slot(marked.where("busy"), gap_ms))) if users else visits
 
 
 def _placed_in_order(events: DataFrame, gap_ms: int) -> DataFrame:
@@ -116,13 +115,14 @@ def with_next(rows: DataFrame, value: str, within_ms: int = GAP_MS, rows_per_buc
     With ``once``, rows equal in user, ``value`` and time are first made one, with the smallest ``seq``; other columns are left out.
     They meet where the user's rows are put in order, so that rows move once.
     """
-    width, n, most = scan.bucket_stats(rows, "ts_ms", rows_per_bucket, keys=["user_name"])
-    busy, others = _busy_apart(rows, most, rows_per_bucket)
+    width, n, users = scan.bucket_stats(rows, "ts_ms", rows_per_bucket, keys=["user_name"], list_hot=True)
     tasks = scan.tasks_for(n) if once else None
-    found = _with_after(others, ["user_name"], value, tasks)
-    if busy is not None:
+    marked = _busy_apart(rows, users) if users else rows
+    found = _with_after(marked.where("busy IS NULL").drop("busy") if users else rows, ["user_name"], value, tasks)
+    if users:
+        # no stretch is longer than within_ms, so that a stray time doesn't leave a user in one
         stretch = ["user_name", "stretch"]
-        cut = busy.withColumn("stretch", F.floor(F.col("ts_ms") / width))
+        cut = marked.where("busy").drop("busy").withColumn("stretch", F.floor(F.col("ts_ms") / max(1, min(width, within_ms))))
         # the last row of a stretch is followed by the first of the user's next one
         firsts = cut.groupBy(*stretch).agg(F.min(F.struct("ts_ms", "seq", value)).alias("first"))
         later = F.lead("first").over(Window.partitionBy("user_name").orderBy("stretch"))

@@ -38,6 +38,22 @@ def test_visits_of_a_busy_user_move_few_rows(spark):
     assert sorted(found.collect()) == sorted(plain.collect())
 
 
+def test_visits_of_busy_users_read_clicks_three_times(spark):
+    # made-up clicks, some without a user and all delivered twice; three readings are for ordinary users, times and visits of busy ones
+    clicks = _clicks(spark).withColumn("user_name", F.when(F.col("seq") % 4 != 1, F.col("user_name")))
+    clicks = clicks.select(F.explode(F.array(F.lit(0), F.lit(1000))).alias("copy"), "*").withColumn("seq", F.col("seq") + F.col("copy")).drop("copy")
+    orders = spark.createDataFrame([("o1", "guest", 5_000), ("o2", "u3", 1)], "order_id string, user_name string, ts_ms long")
+    found, plain = (visits.sessions(clicks, orders, 5_000, rows_per_bucket=n) for n in (50, 1_000_000))
+    assert _plan(found).count("Range (") == 3
+    assert sorted(found.collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_hot_keys_come_with_the_count(spark):
+    _, n, hot = scan.bucket_stats(_clicks(spark), "ts_ms", 50, keys=["user_name"], list_hot=True)
+    assert (n, [r.user_name for r in hot]) == (200, ["guest"])
+    assert scan.bucket_stats(_clicks(spark, 0), "ts_ms", 50, keys=["user_name"], list_hot=True)[1:] == (0, [])
+
+
 def test_large_partitions_are_held_by_several_tasks_round_robin(spark):
     _check_tasks(layout.rebalance(_clicks(spark), 4, rows_per_task=10), 4, most=10, apart=1)
 
