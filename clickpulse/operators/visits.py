search_terms: find next pages of busy and other users in one pass

Symptom: once a user has more rows than the limit for busy users, CPU time of search_terms grows faster than the clicks.
Fix: only busy users' clicks get a stretch of time, and all clicks are put in order by user and stretch at once; three readings are left. The list of busy users comes from the first count since the commit before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 600 s, shuffle 1.58 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 1.43 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 285 -> 537 MB; at 6 GB of input CPU 3452 -> 2536 s, shuffle 9.01 -> 8.68 GB, spill 0.00 -> 0.00 GB, read 15.42 -> 8.57 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 773 -> 535 s, shuffle 1.49 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 1.37 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 285 -> 537 MB.

@@ -116,19 +116,20 @@ def with_next(rows: DataFrame, value: str, within_ms: int = GAP_MS, rows_per_buc
     They meet where the user's rows are put in order, so that rows move once.
     """
     width, n, users = scan.bucket_stats(rows, "ts_ms", rows_per_bucket, keys=["user_name"], list_hot=True)
-    tasks = scan.tasks_for(n) if once else None
-    marked = _busy_apart(rows, users) if users else rows
-    found = _with_after(marked.where("busy IS NULL").drop("busy") if users else rows, ["user_name"], value, tasks)
+    # stretches differ more in size than users do, so their tasks are planned for half the rows
+    tasks = scan.tasks_for(2 * n if users else n) if once else None
     if users:
-        # no stretch is longer than within_ms, so that a stray time doesn't leave a user in one
+        # only busy users have stretches; none is longer than within_ms, so that a stray time doesn't leave a user in one
         stretch = ["user_name", "stretch"]
-        cut = marked.where("busy").drop("busy").withColumn("stretch", F.floor(F.col("ts_ms") / max(1, min(width, within_ms))))
+        cut = _busy_apart(rows, users).withColumn("stretch", F.when(F.col("busy"), F.floor(F.col("ts_ms") / max(1, min(width, within_ms)))))
         # the last row of a stretch is followed by the first of the user's next one
-        firsts = cut.groupBy(*stretch).agg(F.min(F.struct("ts_ms", "seq", value)).alias("first"))
+        firsts = cut.where("busy").groupBy(*stretch).agg(F.min(F.struct("ts_ms", "seq", value)).alias("first"))
         later = F.lead("first").over(Window.partitionBy("user_name").orderBy("stretch"))
-        linked = _with_after(cut, stretch, value, tasks).join(firsts.select(*stretch, later.alias("later")), stretch)
+        linked = _with_after(cut.drop("busy"), stretch, value, tasks).join(firsts.select(*stretch, later.alias("later")), stretch, "left")
         after = F.coalesce("after", F.when(F.col("later").isNotNull(), F.struct("later.ts_ms", f"later.{value}")))
-        found = found.unionByName(linked.withColumn("after", after).drop("stretch", "later"))
+        found = linked.withColumn("after", after).drop("stretch", "later")
+    else:
+        found = _with_after(rows, ["user_name"], value, tasks)
     return found.withColumn("next", F.when(F.col("after.ts_ms") - F.col("ts_ms") <= within_ms, F.col(f"after.{value}"))).drop("after")
 
 

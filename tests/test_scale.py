@@ -79,6 +79,16 @@ def test_next_pages_of_clicks_delivered_twice_move_rows_once(spark):
     assert found.count() == 200 and sorted(found.select(columns).collect(), key=str) == sorted(cut.select(columns).collect(), key=str)
 
 
+def test_next_pages_of_busy_users_read_clicks_twice(spark):
+    # made-up clicks, some without a user, and one at a stray time far before all others
+    clicks = _clicks(spark).withColumn("user_name", F.when(F.col("seq") % 4 != 1, F.col("user_name"))).withColumn("ts_ms", F.when(F.col("seq") == 0, -10**12).otherwise(F.col("ts_ms")))
+    for once in (False, True):
+        found, plain = (visits.with_next(clicks, "url", 10_000, rows_per_bucket=n, once=once) for n in (50, 1_000_000))
+        assert _plan(found).count("Range (") == 2
+        columns = ["seq", "user_name", "url", "ts_ms", "next"]
+        assert found.count() == 200 and sorted(found.select(columns).collect(), key=str) == sorted(plain.select(columns).collect(), key=str)
+
+
 def test_search_terms_move_clicks_once(spark, scratch_dir):
     _clicks(spark).withColumn("url", F.when(F.col("seq") % 5 == 0, "./search?q=Shoe").otherwise("./prod?id=1")).write.parquet(f"{scratch_dir}/page_clicks.parquet")
     terms = search_terms(spark, scratch_dir)
